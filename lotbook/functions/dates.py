@@ -20,15 +20,17 @@ def trade_timestamp(date_text: Column | str, time_text: Column | str) -> Column:
     """
     d = F.replace(_col(date_text), F.lit(" 00:00:00"), F.lit(""))
     t = F.coalesce(_col(time_text), F.lit("00:00:00"))
-    t = F.when(t.rlike(r"^\d{2}:\d{2}$"), F.concat(t, F.lit(":00"))).otherwise(t)
+    t = F.when(F.length(t) == 5, F.concat(t, F.lit(":00"))).otherwise(t)
     text = F.concat_ws(" ", d, t)
-    ok = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
-    return F.when(ok, text.try_cast("timestamp_ntz"))
+    # Exactly "yyyy-MM-dd HH:mm:ss": 19 characters with the space and colons in place.
+    shaped = ((F.length(text) == 19) & (F.substring(text, 11, 1) == " ")
+              & (F.substring(text, 14, 1) == ":") & (F.substring(text, 17, 1) == ":"))
+    return F.when(shaped, text.try_cast("timestamp_ntz"))
 
 
 def expiry_date(text: Column | str) -> Column:
     """Statement expiry ``dd-MM-yyyy`` as a date; anything else is null."""
-    return F.try_to_date(_col(text), F.lit("dd-MM-yyyy"))
+    return F.try_to_date(_col(text), "dd-MM-yyyy")
 
 
 def expiry_timestamp(d: Column | str) -> Column:
@@ -42,7 +44,7 @@ def session_date(text: Column | str) -> Column:
 
     Only the first ten characters are read, so the offset never moves the day.
     """
-    return F.try_to_date(F.substring(_col(text), 1, 10), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.substring(_col(text), 1, 10), "yyyy-MM-dd")
 
 
 def financial_year(d: Column | str) -> Column:

@@ -13,9 +13,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters removed from both ends of a text: space, tab, LF, VT, FF and CR.
+WHITESPACE = " \t\n\x0b\x0c\r"
+
+
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space (tabs and line breaks too)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def slug(c: Column | str) -> Column:
@@ -52,12 +56,12 @@ def contract_name(company: Column | str, instrument_type: Column | str,
     stripped and upper-cased.
     """
     company, itype = _col(company), _col(instrument_type)
-    exp_txt = F.date_format(_col(expiry), "ddMMMyyyy")
+    kind = F.when(itype == "European Call", F.lit("CE")).when(itype == "European Put", F.lit("PE"))
+    option = F.concat(company, F.lit("-"), kind, F.lit("-"), strike_text(strike), F.lit("-"),
+                      F.date_format(_col(expiry), "ddMMMyyyy"))
+    name = F.when(kind.isNotNull(), option).otherwise(company)
+    return F.upper(strip_ws(name))
 
-    def option(code: str) -> Column:
-        return F.concat(company, F.lit(f"-{code}-"), strike_text(strike), F.lit("-"), exp_txt)
 
-    name = (F.when(itype == "European Call", option("CE"))
-             .when(itype == "European Put", option("PE"))
-             .otherwise(company))
-    return F.upper(strip_ws(name))
+def is_option(instrument_type: Column | str) -> Column:
+    return _col(instrument_type).isin("European Call", "European Put")

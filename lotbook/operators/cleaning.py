@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotbook.functions.text import is_option
 from lotbook.functions import (
     canonical_code,
     contract_name,
@@ -113,6 +114,7 @@ def normalize_trades(fills: DataFrame) -> DataFrame:
         F.col("date").alias("raw_date"),
         F.col("trade_time").alias("raw_time"),
         F.col("expiry").alias("raw_expiry"),
+        F.col("strike_price").alias("raw_strike"),
     )
 
 
@@ -123,29 +125,51 @@ NORMALIZED_COLUMNS = [
 ]
 
 
-def fill_errors(n: DataFrame) -> Column:
-    """Names of the validation rules a normalised fill breaks, in rule order."""
+def _rules() -> list[tuple[str, Column]]:
+    """Validation rules of a normalised fill, in reporting order.
+
+    The contract-name rule is stated on the name's parts (company, strike,
+    expiry) so the filter never has to rebuild the name itself.
+    """
     def blank(c: str) -> Column:
         return F.col(c).isNull() | (strip_ws(c) == "")
 
     raw_exp = F.col("raw_expiry")
-    rules = [
+    option = is_option("instrument_type")
+    no_name = F.when(option, F.col("company").isNull() | F.col("raw_strike").isNull()
+                     | F.col("expiry_date").isNull()).otherwise(blank("company"))
+    return [
         ("username", blank("username")),
-        ("scrip_name", blank("scrip_name")),
+        ("scrip_name", no_name),
         ("side", ~F.coalesce(F.col("side").isin(*SIDES), F.lit(False))),
         ("datetime", F.col("datetime").isNull()),
         ("expiry", raw_exp.isNotNull() & (strip_ws(raw_exp) != "") & F.col("expiry_date").isNull()),
         ("quantity", F.col("quantity").isNull() | (F.col("quantity") <= 0)),
         ("price", F.col("price").isNull() | (F.col("price") < 0)),
     ]
-    return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
+
+
+def error_mask() -> Column:
+    """Bit ``i`` set when rule ``i`` fails; 0 means the fill is valid."""
+    mask = F.lit(0)
+    for i, (_, cond) in enumerate(_rules()):
+        mask = mask + F.when(F.coalesce(cond, F.lit(True)), F.lit(1 << i)).otherwise(F.lit(0))
+    return mask
+
+
+def fill_errors(mask: Column) -> Column:
+    """Names of the validation rules a fill breaks, in rule order, from its mask."""
+    names = [F.when((mask.bitwiseAND(F.lit(1 << i))) != 0, F.array(F.lit(name))).otherwise(F.array())
+             for i, (name, _) in enumerate(_rules())]
+    return F.concat(*names).cast("array<string>")
 
 
 def split_valid(normalized: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid fills, rejects with their error lists)."""
-    tagged = normalized.withColumn("errors", fill_errors(normalized))
-    valid = tagged.filter(F.size("errors") == 0).drop("errors")
-    rejects = tagged.filter(F.size("errors") > 0)
+    tagged = normalized.withColumn("_mask", error_mask())
+    valid = tagged.filter(F.col("_mask") == 0).drop("_mask")
+    rejects = (tagged.filter(F.col("_mask") != 0)
+               .withColumn("errors", fill_errors(F.col("_mask"))).drop("_mask"))
     return valid, rejects
 
 
@@ -238,13 +262,27 @@ def _latest(df: DataFrame, keys: list[str], order: str) -> DataFrame:
 SLUG_SQL = (r"""regexp_replace(lower(regexp_replace(regexp_replace(regexp_replace({c},"""
             r"""'[!"#$%&''()*+,\-./:;<=>?@\[\\\]^`{{|}}~]', '', 'g'), '^\s+|\s+$', '', 'g'),"""
             r"""'[ \t\r\n]', '_', 'g')), '_+', '_', 'g')""")
-STRIP_SQL = r"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
+STRIP_SQL = "trim({c}, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
 
 
 def _strip(c: str) -> str:
     return STRIP_SQL.format(c=c)
 
 
+def ratio_sql(num: str, den: str, factor: int = 1, places: int = 2) -> str:
+    """Exact ``round(num * factor / den, places)``, half away from zero, as SQL.
+
+    DuckDB divides decimals in floating point, which loses exact ties such as
+    481.605; both operands are scaled to integers and divided exactly instead.
+    Null when ``den`` is 0.
+    """
+    n = f"CAST(CAST({num} AS DECIMAL(38,8)) * 100000000 AS HUGEINT)"
+    d = f"CAST(CAST({den} AS DECIMAL(38,8)) * 100000000 AS HUGEINT)"
+    scale = 10 ** places
+    q = (f"((abs({n}) * {2 * factor * scale} + abs({d})) // (2 * abs({d})))")
+    return (f"(CASE WHEN {d} <> 0 THEN CAST(sign({n}) * sign({d}) * {q} AS DOUBLE) / {scale} END)")
+
+
 INSTRUMENT_MASTER_SQL = f"""
 SELECT instrument_type, isin,
        CASE WHEN instrument_type = 'Mutual Fund' THEN upper({SLUG_SQL.format(c='scrip_name')})
@@ -331,7 +369,7 @@ resolved AS (
 consolidated AS (
   SELECT username, datetime, exchange, segment, symbol, scrip_name, side,
          CAST(round(CAST(price AS DECIMAL(18,6)), 2) AS DOUBLE) AS price, expiry_date,
-         CAST(round(sum(CAST(price AS DECIMAL(18,6)) * CAST(quantity AS DECIMAL(18,6))), 2) AS DOUBLE)
+         CAST(round(sum(CAST(price AS DECIMAL(38,6)) * CAST(quantity AS DECIMAL(18,6))), 2) AS DOUBLE)
            AS amount,
          CAST(round(sum(CAST(quantity AS DECIMAL(18,6))), 2) AS DOUBLE) AS quantity
   FROM resolved

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lotbook.functions import qty, round2
 from lotbook.functions.dates import expiry_timestamp
-from lotbook.operators.cleaning import LEDGER_SEGMENTS
+from lotbook.operators.cleaning import LEDGER_SEGMENTS, TRADES_CTE, ratio_sql
 from lotbook.operators.scan import carry_last, running_totals
 
 LOT_KEY = ("username", "scrip_name")
@@ -296,3 +296,86 @@ def realized_columns(p: DataFrame, lot_key: Sequence[str]) -> DataFrame:
         round2("close_amount_d").alias("close_amount"), "position",
         round2("pnl_d").alias("pnl_amount"),
         _pct("pnl_d", "open_amount_d").alias("pnl_percentage"))
+
+
+# ---------------------------------------------------------------- DuckDB oracles
+# The oracle pairs every buy with every overlapping sell of its key (an
+# interval join) instead of sweeping, so it checks the engine by a different
+# route.  It is quadratic per key and only meant for test-sized tables.
+
+def _ledger_cte(segments: str = "'EQ', 'MF'") -> str:
+    return TRADES_CTE + f""",
+lt AS (SELECT * FROM consolidated
+       WHERE segment IN ({segments}) AND datetime <= TIMESTAMP '2025-12-31 23:59:59'),
+sq AS (SELECT *, row_number() OVER (PARTITION BY username, scrip_name ORDER BY
+         datetime NULLS LAST, exchange NULLS LAST, segment NULLS LAST, symbol NULLS LAST,
+         side NULLS LAST, amount NULLS LAST, quantity NULLS LAST, price NULLS LAST,
+         expiry_date NULLS LAST) AS seq,
+       CAST(quantity AS DECIMAL(18,4)) AS q, CAST(price AS DECIMAL(18,4)) AS p FROM lt),
+iv AS (SELECT *, sum(q) OVER (PARTITION BY username, scrip_name, side ORDER BY seq
+                              ROWS UNBOUNDED PRECEDING) AS hi FROM sq),
+ivl AS (SELECT *, hi - q AS lo,
+               sum(CASE WHEN side = 'BUY' THEN q ELSE 0 END) OVER k AS bought,
+               sum(CASE WHEN side = 'SELL' THEN q ELSE 0 END) OVER k AS sold
+        FROM iv WINDOW k AS (PARTITION BY username, scrip_name)),
+pairs AS (
+  SELECT b.username, b.scrip_name,
+         CAST(least(b.hi, s.hi) - greatest(b.lo, s.lo) AS DECIMAL(18,4)) AS q,
+         CASE WHEN b.seq < s.seq THEN b ELSE s END AS o,
+         CASE WHEN b.seq < s.seq THEN s ELSE b END AS c
+  FROM ivl b JOIN ivl s ON b.username = s.username AND b.scrip_name = s.scrip_name
+   AND b.side = 'BUY' AND s.side = 'SELL' AND b.lo < s.hi AND s.lo < b.hi),
+priced AS (
+  SELECT *, CAST(CAST(q AS DECIMAL(38,4)) * o.p AS DECIMAL(28,8)) AS oa, CAST(CAST(q AS DECIMAL(38,4)) * c.p AS DECIMAL(28,8)) AS ca,
+         CASE WHEN c.side = 'SELL' THEN 'LONG' ELSE 'SHORT' END AS position,
+         CASE WHEN c.side = 'SELL' THEN CAST(CAST(q AS DECIMAL(38,4)) * c.p AS DECIMAL(28,8)) - CAST(CAST(q AS DECIMAL(38,4)) * o.p AS DECIMAL(28,8))
+              ELSE CAST(CAST(q AS DECIMAL(38,4)) * o.p AS DECIMAL(28,8)) - CAST(CAST(q AS DECIMAL(38,4)) * c.p AS DECIMAL(28,8)) END AS pnl
+  FROM pairs)"""
+
+
+SEQUENCE_TRADES_SQL = _ledger_cte() + """
+SELECT username, scrip_name, seq, datetime, exchange, segment, symbol, side, amount, quantity,
+       price, expiry_date FROM sq"""
+
+FIFO_MATCH_SQL = _ledger_cte() + """
+SELECT username, scrip_name, CAST(q AS DOUBLE) AS quantity, o.seq AS open_seq,
+       o.datetime AS open_datetime, o.side AS open_side, o.price AS open_price,
+       c.seq AS close_seq, c.datetime AS close_datetime, c.side AS close_side,
+       c.price AS close_price FROM pairs"""
+
+REALIZED_PNL_SQL = _ledger_cte() + f"""
+SELECT username, scrip_name, o.seq AS open_seq, c.seq AS close_seq, c.symbol AS symbol,
+       c.exchange AS exchange, c.segment AS segment, CAST(round(q, 2) AS DOUBLE) AS quantity,
+       o.datetime AS open_datetime, o.side AS open_side, o.price AS open_price,
+       CAST(round(oa, 2) AS DOUBLE) AS open_amount, c.datetime AS close_datetime,
+       c.side AS close_side, c.price AS close_price, CAST(round(ca, 2) AS DOUBLE) AS close_amount,
+       position, CAST(round(pnl, 2) AS DOUBLE) AS pnl_amount,
+       {ratio_sql("pnl", "oa", 100)} AS pnl_percentage
+FROM priced"""
+
+OPEN_LOTS_SQL = _ledger_cte() + """,
+kept AS (SELECT *, hi - greatest(lo, CASE WHEN side = 'BUY' THEN sold ELSE bought END) AS keep
+         FROM ivl)
+SELECT username, scrip_name, seq, symbol, exchange, segment, datetime, side,
+       CAST(round(keep, 2) AS DOUBLE) AS quantity, price,
+       CAST(round(CAST(keep AS DECIMAL(38,4)) * p, 2) AS DOUBLE) AS amount
+FROM kept WHERE keep > 0"""
+
+POSITION_HISTORY_SQL = _ledger_cte() + f""",
+cum AS (SELECT *, sum(CASE WHEN side = 'BUY' THEN q ELSE 0 END) OVER w AS cb,
+               sum(CASE WHEN side = 'SELL' THEN q ELSE 0 END) OVER w AS cs
+        FROM ivl WINDOW w AS (PARTITION BY username, scrip_name ORDER BY seq
+                              ROWS UNBOUNDED PRECEDING)),
+held AS (
+  SELECT t.username, t.scrip_name, t.seq, t.datetime, t.cb - t.cs AS hq,
+         sum(CASE WHEN i.side = 'BUY' THEN CAST(greatest(i.hi - greatest(i.lo, t.cs), 0) AS DECIMAL(38,4)) * i.p
+                  ELSE -CAST(greatest(i.hi - greatest(i.lo, t.cb), 0) AS DECIMAL(38,4)) * i.p END) AS cost
+  FROM cum t JOIN ivl i ON i.username = t.username AND i.scrip_name = t.scrip_name
+   AND i.seq <= t.seq
+  GROUP BY ALL),
+firsts AS (SELECT username, scrip_name, symbol, exchange, segment FROM sq WHERE seq = 1)
+SELECT h.username, h.scrip_name, h.seq, f.symbol, f.exchange, f.segment, h.datetime,
+       CAST(round(hq, 2) AS DOUBLE) AS holding_quantity,
+       CASE WHEN hq = 0 THEN 0.0 ELSE {ratio_sql("cost", "hq")} END AS avg_price,
+       CAST(round(cost, 2) AS DOUBLE) AS holding_amount
+FROM held h JOIN firsts f USING (username, scrip_name)"""

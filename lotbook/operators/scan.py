@@ -52,6 +52,9 @@ def running_totals(
     ``count_as`` adds the 1-based position in the key's order (and its total
     ``<count_as>_total`` with ``key_totals``).  ``first_of_key`` maps names to
     expressions taken from the key's first row.
+
+    Bucket totals are read off the same window pass as the running sums, so
+    the input is shuffled once and the per-bucket table reuses that exchange.
     """
     keys = list(keys)
     first_of_key = dict(first_of_key or {})
@@ -61,33 +64,32 @@ def running_totals(
 
     w_in = Window.partitionBy(*keys, "_bk").orderBy(*_sort(order))
     w_run = w_in.rowsBetween(_UNBOUNDED, Window.currentRow)
+    w_all = w_in.rowsBetween(_UNBOUNDED, Window.unboundedFollowing)
+    cols = [F.row_number().over(w_in).alias("_r_n"), F.count(F.lit(1)).over(w_all).alias("_b_n")]
     for name in sums:
-        b = b.withColumn("_r_" + name, F.sum("_v_" + name).over(w_run))
-    if count_as:
-        b = b.withColumn("_r_n", F.row_number().over(w_in))
-
-    aggs = [F.sum("_v_" + n).alias("_t_" + n) for n in sums]
-    aggs.append(F.count(F.lit(1)).alias("_t_n"))
+        cols += [F.sum("_v_" + name).over(w_run).alias("_r_" + name),
+                 F.sum("_v_" + name).over(w_all).alias("_b_" + name)]
     if first_of_key:
         first_row = F.struct(*[e.alias(n) for n, e in first_of_key.items()])
-        aggs.append(F.min_by(first_row, _rank(order)).alias("_first"))
-    totals = b.groupBy(*keys, "_bk").agg(*aggs)
-
-    w_prev = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(_UNBOUNDED, -1)
-    w_all = Window.partitionBy(*keys)
-    offs = [F.coalesce(F.sum("_t_" + n).over(w_prev), F.lit(0)).alias("_o_" + n) for n in sums]
-    offs.append(F.coalesce(F.sum("_t_n").over(w_prev), F.lit(0)).alias("_o_n"))
+        cols.append(F.first(first_row).over(w_run).alias("_b_first"))
+    b = b.select("*", *cols)
+
+    per_bucket = b.filter(F.col("_r_n") == 1).select(
+        *keys, "_bk", "_b_n", *["_b_" + n for n in sums], *(["_b_first"] if first_of_key else []))
+    w_key = Window.partitionBy(*keys).orderBy("_bk")
+    w_prev = w_key.rowsBetween(_UNBOUNDED, -1)
+    w_key_all = w_key.rowsBetween(_UNBOUNDED, Window.unboundedFollowing)
+    offs = [F.coalesce(F.sum("_b_" + n).over(w_prev), F.lit(0)).alias("_o_" + n) for n in sums]
+    offs.append(F.coalesce(F.sum("_b_n").over(w_prev), F.lit(0)).alias("_o_n"))
     if key_totals:
-        offs += [F.sum("_t_" + n).over(w_all).alias("_k_" + n) for n in sums]
-        offs.append(F.sum("_t_n").over(w_all).alias("_k_n"))
+        offs += [F.sum("_b_" + n).over(w_key_all).alias("_k_" + n) for n in sums]
+        offs.append(F.sum("_b_n").over(w_key_all).alias("_k_n"))
     if first_of_key:
-        w_first = Window.partitionBy(*keys).orderBy("_bk")
-        offs.append(F.first("_first").over(w_first.rowsBetween(_UNBOUNDED, Window.unboundedFollowing))
-                    .alias("_first"))
-    offsets = totals.select(*keys, "_bk", *offs)
+        offs.append(F.first("_b_first").over(w_key_all).alias("_first"))
+    offsets = per_bucket.select(*keys, "_bk", *offs)
 
-    out = b.join(offsets, keys + ["_bk"])
-    for name, expr in sums.items():
+    out = b.drop("_b_first").join(offsets, keys + ["_bk"])
+    for name in sums:
         out = out.withColumn(name, F.col("_o_" + name) + F.col("_r_" + name))
         if key_totals:
             out = out.withColumn(name + "_total", F.col("_k_" + name))
@@ -97,7 +99,7 @@ def running_totals(
             out = out.withColumn(count_as + "_total", F.col("_k_n").cast("bigint"))
     for name in first_of_key:
         out = out.withColumn(name, F.col("_first." + name))
-    helper = [c for c in out.columns if c.startswith(("_v_", "_r_", "_o_", "_k_", "_t_"))]
+    helper = [c for c in out.columns if c.startswith(("_v_", "_r_", "_o_", "_k_", "_b_"))]
     return out.drop("_bk", "_first", *helper)
 
 
@@ -112,28 +114,27 @@ def carry_last(
 
     The value of the current row counts.  Like :func:`running_totals` this runs
     per ``(key, bucket)``; a bucket's first rows take the last value of the
-    nearest earlier bucket that had one.  Each expression must be non-null
-    only on rows whose ``order`` position is unique within its bucket.
+    nearest earlier bucket that had one.
     """
     keys = list(keys)
     b = df.withColumn("_bk", bucket)
     for name, expr in carried.items():
         b = b.withColumn("_c_" + name, expr)
-    w_run = (Window.partitionBy(*keys, "_bk").orderBy(*_sort(order))
-             .rowsBetween(_UNBOUNDED, Window.currentRow))
-    rank = _rank(order)
-    lasts = []
+    w_in = Window.partitionBy(*keys, "_bk").orderBy(*_sort(order))
+    w_run = w_in.rowsBetween(_UNBOUNDED, Window.currentRow)
+    w_all = w_in.rowsBetween(_UNBOUNDED, Window.unboundedFollowing)
+    cols = [F.row_number().over(w_in).alias("_rn")]
     for name in carried:
-        b = b.withColumn("_in_" + name, F.last("_c_" + name, ignorenulls=True).over(w_run))
-        lasts.append(F.max_by(F.col("_c_" + name), F.when(F.col("_c_" + name).isNotNull(), rank))
-                     .alias("_l_" + name))
-    per_bucket = b.groupBy(*keys, "_bk").agg(*lasts)
+        cols += [F.last("_c_" + name, ignorenulls=True).over(w_run).alias("_in_" + name),
+                 F.last("_c_" + name, ignorenulls=True).over(w_all).alias("_bl_" + name)]
+    b = b.select("*", *cols)
+    per_bucket = b.filter(F.col("_rn") == 1).select(*keys, "_bk", *["_bl_" + n for n in carried])
     w_prev = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(_UNBOUNDED, -1)
     carry = per_bucket.select(
         *keys, "_bk",
-        *[F.last("_l_" + n, ignorenulls=True).over(w_prev).alias("_p_" + n) for n in carried])
+        *[F.last("_bl_" + n, ignorenulls=True).over(w_prev).alias("_p_" + n) for n in carried])
     out = b.join(carry, keys + ["_bk"])
     for name in carried:
         out = out.withColumn(name, F.coalesce(F.col("_in_" + name), F.col("_p_" + name)))
-    helper = [c for c in out.columns if c.startswith(("_c_", "_in_", "_p_"))]
-    return out.drop("_bk", *helper)
+    helper = [c for c in out.columns if c.startswith(("_c_", "_in_", "_p_", "_bl_"))]
+    return out.drop("_bk", "_rn", *helper)
