@@ -35,3 +35,25 @@ def money(c: Column | str) -> Column:
 def round2(c: Column | str) -> Column:
     """Round a decimal half away from zero to 2 places and return a double."""
     return F.round(_col(c), 2).cast("double")
+
+
+def cents(c: Column | str) -> Column:
+    """A 2-decimal double as an exact count of hundredths (long)."""
+    return F.rint(_col(c) * 100).cast("long")
+
+
+def cents_product(price: Column | str, quantity: Column | str) -> Column:
+    """``price x quantity`` of two 2-decimal values, rounded half away from zero.
+
+    Both factors become exact hundredths, so the product is an exact count of
+    ten-thousandths; rounding to cents is integer arithmetic.  The result is
+    a double with at most 2 decimals, null when a factor is null.
+    """
+    v = cents(price) * cents(quantity)
+    half = F.when(v < 0, F.lit(-50)).otherwise(F.lit(50))
+    return ((v + half) - ((v + half) % 100)) / F.lit(10000.0)
+
+
+def sum_cents(c: Column | str) -> Column:
+    """Exact sum of 2-decimal doubles, as a double; null when all are null."""
+    return F.sum(cents(c)) / F.lit(100.0)

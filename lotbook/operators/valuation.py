@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotbook.functions import financial_year, qty, round2
+from lotbook.functions import financial_year
+from lotbook.functions.money import cents, cents_product, sum_cents
 from lotbook.operators.ledger import DEFAULT_AS_OF, LOT_KEY
 from lotbook.operators.market import daily_bars
 
@@ -66,10 +67,10 @@ def value_holdings(daily: DataFrame, prices: DataFrame, as_of: str = DEFAULT_AS_
     """Daily positions valued at the symbol's latest bar on or before each day."""
     cal = bar_calendar(prices, as_of)
     joined = daily.join(cal, ["symbol", "date"], "left")
-    hq = qty("holding_quantity")
     amounts = []
     for c in OHLC:
-        amounts += [F.col(c + "_price"), round2(qty(c + "_price") * hq).alias(c + "_amount")]
+        amounts += [F.col(c + "_price"),
+                    cents_product(c + "_price", "holding_quantity").alias(c + "_amount")]
     return joined.select("username", "date", "scrip_name", "symbol", "exchange", "segment",
                          "holding_quantity", "avg_price", "holding_amount", *amounts)
 
@@ -77,7 +78,7 @@ def value_holdings(daily: DataFrame, prices: DataFrame, as_of: str = DEFAULT_AS_
 def portfolio_trend(valued: DataFrame) -> DataFrame:
     """Daily cost (``holding``) and OHLC market value per account."""
     def total(c: str):
-        return round2(F.coalesce(F.sum(F.col(c).cast("decimal(20,2)")), F.lit(0)))
+        return F.coalesce(sum_cents(c), F.lit(0.0))
     return valued.groupBy("username", "date").agg(
         total("holding_amount").alias("holding"),
         *[total(c + "_amount").alias(c) for c in OHLC])
@@ -90,7 +91,7 @@ def dividend_income(daily: DataFrame, events: DataFrame) -> DataFrame:
     """
     divs = events.filter(F.col("event") == "DIVIDENDS").select("symbol", "date", "value")
     joined = daily.join(divs, ["symbol", "date"])
-    amount = round2(qty("value") * qty("holding_quantity"))
+    amount = cents_product("value", "holding_quantity")
     return (joined.select("username", financial_year("date").alias("financial_year"), "date",
                           "segment", "symbol", amount.alias("dividend_amount"))
             .filter(F.col("dividend_amount") != 0))
@@ -105,9 +106,10 @@ def unrealized_pnl(lots: DataFrame, closes: DataFrame, signed: bool = False) ->
     c = closes.select("symbol", "close_price")
     joined = lots.join(c, "symbol", "left")
     sign = F.when(F.col("side") == "SELL", F.lit(-1)).otherwise(F.lit(1)) if signed else F.lit(1)
-    close_amt = qty("close_price") * qty("quantity") * sign
-    amount = qty("amount") * sign
+    close_amt = cents_product("close_price", "quantity") * sign
+    amount = F.col("amount") * sign
+    pnl = (cents(close_amt) - cents(amount)) / F.lit(100.0)
     return joined.select(
         "username", "scrip_name", "seq", "symbol", "exchange", "segment", "datetime", "side",
-        "quantity", "price", round2(amount).alias("amount"), "close_price",
-        round2(close_amt).alias("close_amount"), round2(close_amt - amount).alias("pnl_amount"))
+        "quantity", "price", amount.alias("amount"), "close_price",
+        close_amt.alias("close_amount"), pnl.alias("pnl_amount"))

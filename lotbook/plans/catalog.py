@@ -8,13 +8,17 @@ below :func:`lotbook.plans.context.output_root`.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotbook.operators import charges, cleaning, ledger, market, ranges, reports, valuation
+from lotbook.operators import (charges, cleaning, forecast, ledger, market, ranges, reports,
+                               valuation)
 from lotbook.operators.ledger import realized_columns
 from lotbook.plans import jobs
-from lotbook.plans.context import ALL_SEGMENTS, Inputs, new_run_dir
+from lotbook.plans.context import ALL_SEGMENTS, Inputs, checkpointed, new_run_dir
+from lotbook.sources import landing, workbooks
 
 
 # ---------------------------------------------------------------- silver
@@ -338,3 +342,112 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def nest_records(spark: SparkSession, root: str) -> DataFrame:
     """Each account's trend as one date-ordered record array."""
     return reports.nest_records(portfolio_trend(spark, root))
+
+
+# ---------------------------------------------------------------- forecasting
+
+def _series(i: Inputs) -> DataFrame:
+    return forecast.unrealized_series(_valued(i), i.as_of)
+
+
+def unrealized_series(spark: SparkSession, root: str) -> DataFrame:
+    """Daily unrealised gain per account and for all accounts, last two years."""
+    return _series(Inputs(spark, root))
+
+
+def series_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Summary statistics with exact quartiles of each unrealised gain series."""
+    return forecast.series_profile(_series(Inputs(spark, root)))
+
+
+def approx_series_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per-account statistics of daily portfolio gain with approximate quartiles."""
+    return forecast.approx_series_profile(portfolio_trend(spark, root))
+
+
+def minmax_scale(spark: SparkSession, root: str) -> DataFrame:
+    """Each series scaled to the unit interval with its bounds."""
+    return forecast.minmax_scale(_series(Inputs(spark, root)))
+
+
+def time_split(spark: SparkSession, root: str) -> DataFrame:
+    """Each scaled series split 80/20 by time."""
+    return forecast.time_split(minmax_scale(spark, root))
+
+
+def lag_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Supervised windows of 60 lags and the next value."""
+    return forecast.lag_windows(time_split(spark, root))
+
+
+def _model_inputs(spark: SparkSession, root: str):
+    """Scaled series and their lag windows, stored once: the fit reads them repeatedly."""
+    scaled = checkpointed(minmax_scale(spark, root))
+    windows = checkpointed(forecast.lag_windows(forecast.time_split(scaled)))
+    return scaled, windows
+
+
+def forecast_fit(spark: SparkSession, root: str) -> DataFrame:
+    """The pooled next-day predictor: weights, intercept and training error."""
+    return forecast.forecast_fit(_model_inputs(spark, root)[1])
+
+
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """One-step test predictions of the pooled predictor in original units."""
+    scaled, windows = _model_inputs(spark, root)
+    return forecast.forecast_backtest(windows, scaled, forecast.fit_pooled(windows))
+
+
+def forecast_horizon(spark: SparkSession, root: str) -> DataFrame:
+    """Thirty-day recursive forecast of every long enough series."""
+    i = Inputs(spark, root)
+    scaled, windows = _model_inputs(spark, root)
+    return forecast.forecast_horizon(scaled, forecast.fit_pooled(windows), i.as_of)
+
+
+# ---------------------------------------------------------------- workbooks and landing
+
+def locate_trade_header(spark: SparkSession, root: str) -> DataFrame:
+    """Per workbook: trade sheet, header row, column names and data rows."""
+    return workbooks.locate_trade_header(Inputs(spark, root).table("statement_sheets"))
+
+
+def load_trade_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Raw statement rows parsed from workbooks; files without a header are reported."""
+    i = Inputs(spark, root)
+    sheets = i.table("statement_sheets")
+    out = new_run_dir(spark, "workbooks")
+    jobs.write(workbooks.locate_trade_header(sheets).filter(~F.col("ok")), out + "/unreadable")
+    rows = workbooks.load_trade_workbooks(sheets, i.table("name_changes"))
+    statement = F.regexp_extract("source_file", r"([^/]*)$", 1)
+    (rows.withColumn("statement", statement).write.mode("errorifexists")
+     .partitionBy("username", "statement").parquet(out + "/raw_trades"))
+    return rows
+
+
+def scan_landing_files(spark: SparkSession, root: str) -> DataFrame:
+    """Statement files newer than the cutoff with their row counts."""
+    return landing.scan_landing_files(Inputs(spark, root).fills)
+
+
+def scan_with_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Health of every landing file; unreadable files are rejected whole."""
+    i = Inputs(spark, root)
+    return landing.scan_with_rejects(i.fills, i.table("price_bars"), i.table("instruments"))
+
+
+# ---------------------------------------------------------------- exports and full runs
+
+def export_user_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Write holdings, trend, P&L and dividend records per account as JSON."""
+    i = Inputs(spark, root)
+    marked = _marked(i)
+    datasets = {
+        "current_holding_data": marked.drop("seq"),
+        "holding_trands_data": valuation.portfolio_trend(_valued(i)).select(
+            "username", "date", "open", "high", "low", "close", "holding"),
+        "profit_loss_data": gold_slices(i),
+        "dividend_data": _dividends(i),
+    }
+    stamp = datetime.datetime.now().strftime("%Y-%m-%d %H:%M:%S")
+    return jobs.export_user_reports(datasets, new_run_dir(spark, "api"), stamp)

@@ -78,3 +78,26 @@ def output_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; nothing is ever written over."""
     return os.path.join(output_root(spark), job, f"run-{uuid.uuid4().hex[:12]}")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for ``DataFrame.checkpoint``.
+
+    Uses the context's folder, else the ``spark.checkpoint.dir`` setting, else
+    a folder below :func:`output_root`; it never picks a machine-local path
+    on its own.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    target = spark.conf.get("spark.checkpoint.dir", None) or os.path.join(output_root(spark),
+                                                                         "_checkpoints")
+    sc.setCheckpointDir(target)
+    return target
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

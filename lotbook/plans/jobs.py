@@ -62,3 +62,30 @@ def build_dividend_income(daily: DataFrame, events: DataFrame, out_dir: str) ->
     divs = valuation.dividend_income(daily, events)
     return write(divs, os.path.join(out_dir, "dividends"),
                  ["username", "financial_year", "date", "segment", "symbol"])
+
+
+# ---------------------------------------------------------------- exports
+
+def export_user_reports(datasets: dict[str, DataFrame], out_dir: str, load_time: str) -> DataFrame:
+    """Write each account's report datasets as JSON records with a load time.
+
+    Records land under ``<out_dir>/username=<u>/dataset=<d>/`` as JSON lines
+    sorted within each file, written by many tasks at once; no account's
+    document is ever assembled in one row.  Returns the record count per
+    account and dataset.
+    """
+    parts = []
+    for name, df in datasets.items():
+        cols = [c for c in df.columns if c != "username"]
+        rec = F.to_json(F.struct(*[F.col(c) for c in cols], F.lit(load_time).alias("load_timestamp")))
+        parts.append(df.select("username", F.lit(name).alias("dataset"), rec.alias("value"),
+                               F.struct(*[F.col(c) for c in cols]).alias("_order")))
+    allrecs = parts[0]
+    for p in parts[1:]:
+        allrecs = allrecs.unionByName(p, allowMissingColumns=True)
+    (allrecs.select("username", "dataset", "value", F.to_json("_order").alias("_o"))
+     .repartition("username", "dataset").sortWithinPartitions("username", "dataset", "_o")
+     .drop("_o").write.mode("errorifexists").partitionBy("username", "dataset").text(out_dir))
+    spark = allrecs.sparkSession
+    stored = spark.read.text(out_dir)
+    return stored.groupBy("username", "dataset").agg(F.count(F.lit(1)).alias("records"))
