@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lotbook.operators import (charges, cleaning, forecast, ledger, market, ranges, reports,
                                valuation)
 from lotbook.operators.ledger import realized_columns
-from lotbook.plans import jobs
+from lotbook.plans import jobs, layers
 from lotbook.plans.context import ALL_SEGMENTS, Inputs, checkpointed, new_run_dir
 from lotbook.sources import landing, workbooks
 
@@ -451,3 +451,8 @@ def export_user_reports(spark: SparkSession, root: str) -> DataFrame:
     }
     stamp = datetime.datetime.now().strftime("%Y-%m-%d %H:%M:%S")
     return jobs.export_user_reports(datasets, new_run_dir(spark, "api"), stamp)
+
+
+def run_all_layers(spark: SparkSession, root: str) -> DataFrame:
+    """Every layer from raw tables to reports, stored in a new run folder."""
+    return layers.run_all_layers(spark, root, new_run_dir(spark, "layers"))
