@@ -15,7 +15,7 @@ so no step sorts a whole lot key in one task and nothing loops per trade.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -165,10 +165,15 @@ class Ledger:
 
     def __init__(self, trades: DataFrame, lot_key: Sequence[str] = LOT_KEY,
                  expire: bool = False, as_of: str = DEFAULT_AS_OF,
-                 quantity_bucket: float = QUANTITY_BUCKET):
+                 quantity_bucket: float = QUANTITY_BUCKET,
+                 store: Callable[[DataFrame], DataFrame] | None = None):
+        """``store`` materialises the sequenced trades (for example
+        ``DataFrame.checkpoint``); slices, lots and positions all read them,
+        so storing them once keeps each output from replaying the sequence."""
         self.lot_key = list(lot_key)
         self.as_of = as_of
-        self.sequenced = sequence(trades, self.lot_key)
+        seq = sequence(trades, self.lot_key)
+        self.sequenced = store(seq) if store else seq
         self.expiries = expiry_trades(self.sequenced, self.lot_key, as_of) if expire else None
         self.slices = match_slices(_events(self.sequenced, self.lot_key, self.expiries),
                                    self.lot_key, quantity_bucket)
@@ -284,8 +289,11 @@ def _pct(num: str, den: str) -> Column:
     return F.when(F.col(den) != 0, F.round(F.col(num) * 100 / F.col(den), 2)).cast("double")
 
 
-def realized_columns(p: DataFrame, lot_key: Sequence[str]) -> DataFrame:
-    """Rounded, double-typed realised P&L rows; names come from the closing trade."""
+def realized_columns(p: DataFrame, lot_key: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
+    """Rounded, double-typed realised P&L rows; names come from the closing trade.
+
+    ``extra`` columns of ``p`` are kept at the end.
+    """
     rest = [F.col("_c_" + c).alias(c) for c in _other_names(lot_key)]
     return p.select(
         *lot_key, "open_seq", "close_seq", *rest,
@@ -295,7 +303,7 @@ def realized_columns(p: DataFrame, lot_key: Sequence[str]) -> DataFrame:
         F.col("close_price_d").cast("double").alias("close_price"),
         round2("close_amount_d").alias("close_amount"), "position",
         round2("pnl_d").alias("pnl_amount"),
-        _pct("pnl_d", "open_amount_d").alias("pnl_percentage"))
+        _pct("pnl_d", "open_amount_d").alias("pnl_percentage"), *extra)
 
 
 # ---------------------------------------------------------------- DuckDB oracles

@@ -72,11 +72,21 @@ def path_columns(bars: DataFrame, fills: DataFrame) -> DataFrame:
     return b.unionByName(s)
 
 
+# Sort value standing in for a missing price when repeated bars are ranked.
+MISSING_RANK = -1.0e308
+
+
 def daily_bars(prices: DataFrame) -> DataFrame:
-    """One bar per symbol and date: rows with a close, the largest close wins."""
+    """One bar per symbol and date: rows with a close, the largest close wins.
+
+    Repeated bars with the same close are ranked further by high, low and
+    open (a missing value ranks lowest), so the pick never depends on order.
+    """
+    rank = F.struct(F.col("close"), *[F.coalesce(F.col(c), F.lit(MISSING_RANK))
+                                      for c in ("high", "low", "open")])
     bar = F.struct(*[F.col(c) for c in ("open", "high", "low", "close")])
     picked = (prices.filter(F.col("close").isNotNull())
-              .groupBy("symbol", "date").agg(F.max_by(bar, F.col("close")).alias("bar")))
+              .groupBy("symbol", "date").agg(F.max_by(bar, rank).alias("bar")))
     return picked.select("symbol", "date", *[F.col("bar." + c).alias(c) for c in
                                              ("open", "high", "low", "close")])
 

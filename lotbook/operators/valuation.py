@@ -113,3 +113,61 @@ def unrealized_pnl(lots: DataFrame, closes: DataFrame, signed: bool = False) ->
         "username", "scrip_name", "seq", "symbol", "exchange", "segment", "datetime", "side",
         "quantity", "price", amount.alias("amount"), "close_price",
         close_amt.alias("close_amount"), pnl.alias("pnl_amount"))
+
+
+# ---------------------------------------------------------------- DuckDB oracles
+# Positions come from the ledger oracle; prices are attached with DuckDB's
+# ASOF join rather than by spreading bars over the calendar.
+
+def _valuation_sql() -> str:
+    from lotbook.operators.ledger import POSITION_HISTORY_SQL
+    from lotbook.operators.market import LOAD_PRICE_BARS_SQL
+    return f"""
+WITH ph AS ({POSITION_HISTORY_SQL}),
+eod AS (
+  SELECT username, scrip_name, CAST(datetime AS DATE) AS date,
+         arg_max(symbol, seq) AS symbol, arg_max(exchange, seq) AS exchange,
+         arg_max(segment, seq) AS segment, arg_max(holding_quantity, seq) AS holding_quantity,
+         arg_max(avg_price, seq) AS avg_price, arg_max(holding_amount, seq) AS holding_amount
+  FROM ph GROUP BY ALL),
+spans AS (
+  SELECT *, coalesce(lead(date) OVER (PARTITION BY username, scrip_name ORDER BY date)
+                     - INTERVAL 1 DAY, DATE '2025-12-31') AS until
+  FROM eod WHERE date <= DATE '2025-12-31'),
+daily AS (
+  SELECT username, scrip_name, CAST(d AS DATE) AS date, symbol, exchange, segment,
+         holding_quantity, avg_price, holding_amount
+  FROM spans, LATERAL unnest(generate_series(date, until, INTERVAL 1 DAY)) AS g(d)
+  WHERE holding_quantity <> 0 AND until >= date),
+bars AS (
+  SELECT symbol, date, bar.open AS open, bar.high AS high, bar.low AS low, bar.close AS close
+  FROM (SELECT symbol, date,
+               arg_max({{'open': open, 'high': high, 'low': low, 'close': close}},
+                       (close, coalesce(high, -1e308), coalesce(low, -1e308),
+                        coalesce(open, -1e308))) AS bar
+        FROM ({LOAD_PRICE_BARS_SQL}) WHERE close IS NOT NULL AND date <= DATE '2025-12-31'
+        GROUP BY symbol, date)),
+valued AS (
+  SELECT d.username, d.date, d.scrip_name, d.symbol, d.exchange, d.segment, d.holding_quantity,
+         d.avg_price, d.holding_amount,
+         b.open AS open_price,
+         CAST(round(CAST(b.open AS DECIMAL(18,2)) * CAST(d.holding_quantity AS DECIMAL(18,2)), 2) AS DOUBLE) AS open_amount,
+         b.high AS high_price,
+         CAST(round(CAST(b.high AS DECIMAL(18,2)) * CAST(d.holding_quantity AS DECIMAL(18,2)), 2) AS DOUBLE) AS high_amount,
+         b.low AS low_price,
+         CAST(round(CAST(b.low AS DECIMAL(18,2)) * CAST(d.holding_quantity AS DECIMAL(18,2)), 2) AS DOUBLE) AS low_amount,
+         b.close AS close_price,
+         CAST(round(CAST(b.close AS DECIMAL(18,2)) * CAST(d.holding_quantity AS DECIMAL(18,2)), 2) AS DOUBLE) AS close_amount
+  FROM daily d ASOF LEFT JOIN bars b ON d.symbol = b.symbol AND d.date >= b.date)"""
+
+
+VALUE_HOLDINGS_SQL = _valuation_sql() + "\nSELECT * FROM valued"
+DAILY_POSITIONS_SQL = _valuation_sql() + "\nSELECT * FROM daily"
+PORTFOLIO_TREND_SQL = _valuation_sql() + """
+SELECT username, date,
+       CAST(coalesce(sum(CAST(holding_amount AS DECIMAL(24,2))), 0) AS DOUBLE) AS holding,
+       CAST(coalesce(sum(CAST(open_amount AS DECIMAL(24,2))), 0) AS DOUBLE) AS open,
+       CAST(coalesce(sum(CAST(high_amount AS DECIMAL(24,2))), 0) AS DOUBLE) AS high,
+       CAST(coalesce(sum(CAST(low_amount AS DECIMAL(24,2))), 0) AS DOUBLE) AS low,
+       CAST(coalesce(sum(CAST(close_amount AS DECIMAL(24,2))), 0) AS DOUBLE) AS close
+FROM valued GROUP BY username, date"""

@@ -122,11 +122,8 @@ def expire_positions(spark: SparkSession, root: str) -> DataFrame:
 def fo_realized_pnl(spark: SparkSession, root: str) -> DataFrame:
     """Realised P&L and charges across equities, funds and derivatives."""
     led = Inputs(spark, root).ledger(segments=ALL_SEGMENTS, expire=True)
-    priced = charges.add_charges(led.priced_slices())
-    r = realized_columns(priced, led.lot_key).join(
-        priced.select("username", "scrip_name", "open_seq", "close_seq",
-                      F.col("total").alias("brokerage")),
-        ["username", "scrip_name", "open_seq", "close_seq"])
+    priced = charges.add_charges(led.priced_slices()).withColumn("brokerage", F.col("total"))
+    r = realized_columns(priced, led.lot_key, extra=["brokerage"])
     return r.select("username", "scrip_name", "open_seq", "close_seq", "segment", "quantity",
                     "open_datetime", "open_side", "open_price", "close_datetime", "close_side",
                     "close_price", "position", "pnl_amount", "brokerage")
@@ -150,10 +147,8 @@ def ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def gold_slices(i: Inputs) -> DataFrame:
     """Realised P&L with each slice's total charges as ``brokerage``."""
     led = i.default_ledger
-    priced = charges.add_charges(led.priced_slices())
-    r = realized_columns(priced, led.lot_key)
-    tot = priced.select(*led.lot_key, "open_seq", "close_seq", F.col("total").alias("brokerage"))
-    return r.join(tot, [*led.lot_key, "open_seq", "close_seq"])
+    priced = charges.add_charges(led.priced_slices()).withColumn("brokerage", F.col("total"))
+    return realized_columns(priced, led.lot_key, extra=["brokerage"])
 
 
 def build_portfolio_gold(spark: SparkSession, root: str) -> DataFrame:
@@ -195,9 +190,10 @@ def latest_close(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- valuation
 
 def _daily(i: Inputs) -> DataFrame:
+    """Calendar-dense positions from stored end-of-day rows (one per key and trading day)."""
     led = i.default_ledger
-    return valuation.daily_positions(valuation.end_of_day(led.position_history()), led.lot_key,
-                                     i.as_of)
+    eod = checkpointed(valuation.end_of_day(led.position_history()))
+    return valuation.daily_positions(eod, led.lot_key, i.as_of)
 
 
 def _valued(i: Inputs) -> DataFrame:

@@ -45,7 +45,8 @@ class Inputs:
 
     @cached_property
     def trades(self) -> DataFrame:
-        return self.trade_build.trades
+        """The consolidated trades, stored once: every ledger branch reads them."""
+        return checkpointed(self.trade_build.trades)
 
     @cached_property
     def prices(self) -> DataFrame:
@@ -57,7 +58,7 @@ class Inputs:
 
     def ledger(self, segments=cleaning.LEDGER_SEGMENTS, lot_key=LOT_KEY, expire=False) -> Ledger:
         return Ledger(ledger_trades(self.trades, segments, self.as_of), lot_key,
-                      expire=expire, as_of=self.as_of)
+                      expire=expire, as_of=self.as_of, store=checkpointed)
 
     @cached_property
     def default_ledger(self) -> Ledger:
@@ -98,6 +99,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Store ``df`` as Parquet in the shared checkpoint folder and read it back.
+
+    One job computes and writes the table (``DataFrame.checkpoint`` would run
+    the plan a second time for its write); later reads get column pruning and
+    filter pushdown, and a lost executor only costs re-reading files.
+    """
+    spark = df.sparkSession
+    path = os.path.join(ensure_checkpoint_dir(spark), f"table-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -43,14 +43,13 @@ def build_portfolio_gold(ledger: Ledger, prices: DataFrame, symbols: DataFrame,
     """
     gold = GoldTables(out_dir)
     priced = add_charges(ledger.priced_slices(), exchange_charges)
-    totals = priced.select(*ledger.lot_key, "open_seq", "close_seq", F.col("total").alias("brokerage"))
-    realized = realized_columns(priced, ledger.lot_key).join(
-        totals, [*ledger.lot_key, "open_seq", "close_seq"])
+    realized = realized_columns(priced.withColumn("brokerage", F.col("total")), ledger.lot_key,
+                                extra=["brokerage"])
     stored = write(realized, gold.path("realized_pnl"), ["username", "close_datetime"])
     write(ledger.open_lots(), gold.path("open_lots"), ["username", "segment", "exchange"])
-    positions = ledger.position_history()
-    daily = valuation.daily_positions(valuation.end_of_day(positions, ledger.lot_key),
-                                      ledger.lot_key, ledger.as_of)
+    eod = write(valuation.end_of_day(ledger.position_history(), ledger.lot_key),
+                gold.path("end_of_day"))
+    daily = valuation.daily_positions(eod, ledger.lot_key, ledger.as_of)
     held = write(valuation.value_holdings(daily, prices, ledger.as_of), gold.path("daily_holdings"),
                  ["username", "date"])
     write(ranges.attach_isin(ranges.holding_ranges(held), symbols), gold.path("holding_ranges"))

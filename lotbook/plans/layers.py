@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotbook.operators import charges, cleaning, market, ranges, reports, valuation
 from lotbook.operators.ledger import LOT_KEY, Ledger, ledger_trades, realized_columns
+from lotbook.plans.context import checkpointed
 from lotbook.sources import workbooks
 from lotbook.sources.tables import read_table
 
@@ -69,12 +70,13 @@ def run_all_layers(spark: SparkSession, root: str, out_dir: str,
         return {"trades": b.trades, "rejected_fills": b.rejects, "unresolved_fills": b.unresolved}
 
     def gold_layer() -> dict[str, DataFrame]:
-        led = Ledger(ledger_trades(store.read("trades"), as_of=as_of), LOT_KEY, as_of=as_of)
+        led = Ledger(ledger_trades(store.read("trades"), as_of=as_of), LOT_KEY, as_of=as_of,
+                     store=checkpointed)
         priced = charges.add_charges(led.priced_slices())
-        realized = realized_columns(priced, LOT_KEY).join(
-            priced.select(*LOT_KEY, "open_seq", "close_seq", priced["total"].alias("brokerage")),
-            [*LOT_KEY, "open_seq", "close_seq"])
-        daily = valuation.daily_positions(valuation.end_of_day(led.position_history()), LOT_KEY, as_of)
+        realized = realized_columns(priced.withColumn("brokerage", priced["total"]), LOT_KEY,
+                                    extra=["brokerage"])
+        eod = checkpointed(valuation.end_of_day(led.position_history()))
+        daily = valuation.daily_positions(eod, LOT_KEY, as_of)
         return {"realized_pnl": realized, "open_lots": led.open_lots(),
                 "daily_holdings": valuation.value_holdings(daily, store.read("prices"), as_of)}
 

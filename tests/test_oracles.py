@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from lotbook.operators import charges, cleaning, ledger, market, ranges
+from lotbook.operators import charges, cleaning, ledger, market, ranges, reports, valuation
 from lotbook.plans import catalog
 from tests.compare import duck, mismatches
 
@@ -31,6 +31,14 @@ CASES = {
     "latest_close": (catalog.latest_close, market.LATEST_CLOSE_SQL),
     "path_columns": (catalog.path_columns, market.PATH_COLUMNS_SQL),
     "month_spine": (catalog.month_spine, ranges.MONTH_SPINE_SQL),
+    "pnl_summary": (catalog.pnl_summary, reports.PNL_SUMMARY_SQL),
+    "portfolio_trend": (catalog.portfolio_trend, valuation.PORTFOLIO_TREND_SQL),
+}
+
+# Calendar-dense outputs are large; they are compared on the smallest table set.
+LARGE = {
+    "daily_positions": (catalog.daily_positions, valuation.DAILY_POSITIONS_SQL),
+    "value_holdings": (catalog.value_holdings, valuation.VALUE_HOLDINGS_SQL),
 }
 
 
@@ -41,3 +49,11 @@ def test_matches_reference_sql(spark, data_dir, name, folder):
     query, sql = CASES[name]
     bad = mismatches(query(spark, root), duck(root), sql)
     assert not bad, bad
+
+
+@pytest.mark.parametrize("name", sorted(LARGE))
+def test_large_outputs_match_reference_sql(spark, data_dir, name):
+    root = os.path.join(data_dir, "sf0.001")
+    query, sql = LARGE[name]
+    bad = mismatches(query(spark, root), duck(root), sql)
+    assert not bad, bad
