@@ -251,7 +251,7 @@ def filter_segments(trades: DataFrame, segments=LEDGER_SEGMENTS) -> DataFrame:
 
 
 # ---------------------------------------------------------------- DuckDB oracles
-# Reference SQL over the raw tables (registered as views under their names),
+# DuckDB SQL over the raw tables (registered as views under their names),
 # used by the tests to check the Spark plans above.
 
 SLUG_SQL = (r"""regexp_replace(lower(regexp_replace(regexp_replace(regexp_replace({c},"""

@@ -1,4 +1,4 @@
-"""Whole-table queries against DuckDB reference SQL on the sample tables."""
+"""Whole-table queries against independent DuckDB SQL on the sample tables."""
 
 from __future__ import annotations
 
@@ -44,7 +44,7 @@ LARGE = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_dir, name, folder):
+def test_matches_duckdb_sql(spark, data_dir, name, folder):
     root = os.path.join(data_dir, folder)
     query, sql = CASES[name]
     bad = mismatches(query(spark, root), duck(root), sql)
@@ -52,7 +52,7 @@ def test_matches_reference_sql(spark, data_dir, name, folder):
 
 
 @pytest.mark.parametrize("name", sorted(LARGE))
-def test_large_outputs_match_reference_sql(spark, data_dir, name):
+def test_large_outputs_match_duckdb_sql(spark, data_dir, name):
     root = os.path.join(data_dir, "sf0.001")
     query, sql = LARGE[name]
     bad = mismatches(query(spark, root), duck(root), sql)
