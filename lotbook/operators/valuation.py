@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lotbook.functions import financial_year
 from lotbook.functions.money import cents, cents_product, sum_cents
 from lotbook.operators.ledger import DEFAULT_AS_OF, LOT_KEY
-from lotbook.operators.market import daily_bars
+from lotbook.operators.market import EXTRACT_CORPORATE_EVENTS_SQL, daily_bars
 
 POSITION_COLUMNS = ("symbol", "exchange", "segment", "holding_quantity", "avg_price",
                     "holding_amount")
@@ -171,3 +171,16 @@ SELECT username, date,
        CAST(coalesce(sum(CAST(low_amount AS DECIMAL(24,2))), 0) AS DOUBLE) AS low,
        CAST(coalesce(sum(CAST(close_amount AS DECIMAL(24,2))), 0) AS DOUBLE) AS close
 FROM valued GROUP BY username, date"""
+
+DIVIDEND_INCOME_SQL = _valuation_sql() + f""",
+ev AS ({EXTRACT_CORPORATE_EVENTS_SQL}),
+divs AS (
+  SELECT d.username, d.date, d.segment, d.symbol,
+         CAST(round(CAST(e.value AS DECIMAL(18,2)) * CAST(d.holding_quantity AS DECIMAL(18,2)), 2)
+              AS DOUBLE) AS dividend_amount,
+         year(d.date - INTERVAL 3 MONTH) AS fy
+  FROM daily d JOIN ev e ON d.symbol = e.symbol AND d.date = e.date
+  WHERE e.event = 'DIVIDENDS')
+SELECT username, 'FY' || fy || '-' || lpad(CAST((fy + 1) % 100 AS VARCHAR), 2, '0') AS financial_year,
+       date, segment, symbol, dividend_amount
+FROM divs WHERE dividend_amount <> 0"""

@@ -33,6 +33,7 @@ CASES = {
     "month_spine": (catalog.month_spine, ranges.MONTH_SPINE_SQL),
     "pnl_summary": (catalog.pnl_summary, reports.PNL_SUMMARY_SQL),
     "portfolio_trend": (catalog.portfolio_trend, valuation.PORTFOLIO_TREND_SQL),
+    "build_dividend_income": (catalog.build_dividend_income, valuation.DIVIDEND_INCOME_SQL),
 }
 
 # Calendar-dense outputs are large; they are compared on the smallest table set.
