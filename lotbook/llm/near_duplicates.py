@@ -44,7 +44,7 @@ def shingle_sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[pa.RecordBa
         starts, ends, counts = textcols.words(data, offsets)
         hashes, owner = textcols.windows(textcols.span_hashes(data, starts, ends), counts, size)
         cuts = np.searchsorted(owner, np.arange(1, rows.num_rows))
-        yield rows, [np.unique(part) for part in np.split(hashes, cuts)]
+        yield rows, [textcols.distinct(part) for part in np.split(hashes, cuts)]
 
 
 @lru_cache

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotbook.llm.mixing import mix_sources
 from lotbook.llm.near_duplicates import near_duplicates
+from lotbook.llm.packing import pack_documents
+from lotbook.llm.quality import rate_quality
 from lotbook.llm.repeated_spans import remove_repeated_spans
 
 
@@ -17,3 +20,19 @@ def repeated_string_removal(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur again."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     return remove_repeated_spans(docs, 200).drop("kept")
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Text counts and the quality verdict of every document."""
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    return rate_quality(docs).drop("text")
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Place of every document's pieces in training sequences of 4,096 tokens."""
+    return pack_documents(spark.read.parquet(f"{root}/documents.parquet"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a mix of 1.5 times the corpus takes."""
+    return mix_sources(spark.read.parquet(f"{root}/documents.parquet"))

@@ -8,16 +8,18 @@ bounds the temporary arrays; only a single longer row exceeds that.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -46,11 +48,17 @@ class _Table:
         return cls.up, cls.down
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order."""
+    ordered = np.sort(values)
+    return ordered[np.concatenate(([True], ordered[1:] != ordered[:-1]))] if len(ordered) else ordered
+
+
 def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(bytes, row offsets) of a binary column; a null row is empty."""
+    """(bytes, row offsets) of a string or binary column; a null row is empty."""
     if column.null_count:
-        column = column.fill_null(b"")
-    wide = pa.types.is_large_binary(column.type)
+        column = column.fill_null("" if "string" in str(column.type) else b"")
+    wide = str(column.type).startswith("large")
     offsets = np.frombuffer(column.buffers()[1], np.int64 if wide else np.int32)
     offsets = offsets[column.offset : column.offset + len(column) + 1].astype(np.int64)
     data = column.buffers()[2]
@@ -80,7 +88,7 @@ def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(starts, ends, word offsets per row) of runs of bytes other than ASCII white space."""
-    inside = ~_SPACE[data]
+    inside = ~SPACE[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     edges = offsets[:-1][offsets[:-1] < len(data)]
@@ -123,3 +131,24 @@ def windows(hashes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndar
         out[offsets[row]] = total & _MASK
     keep[offsets[short]] = True
     return mix(out[keep]), rows[keep]
+
+
+def extended(frame: DataFrame, added: str, compute: Callable[[pa.RecordBatch], list[pa.Array]]) -> DataFrame:
+    """``frame`` with the columns of the DDL string ``added``, computed batch by batch.
+
+    ``compute`` gets a record batch of at most about BLOCK_BYTES of ``text`` (or
+    one row) and returns the new columns.  Columns of ``frame`` that have an
+    added name, in any case, are replaced.
+    """
+    names = [field.name for field in StructType.fromDDL(added).fields]
+    taken = {name.lower() for name in names}
+    kept = [c for c in frame.columns if c.lower() not in taken]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, _, _ in blocks(batch, "text"):
+                columns = [rows.column(c) for c in kept] + compute(rows)
+                yield pa.RecordBatch.from_arrays(columns, [*kept, *names])
+
+    fields = [frame.schema[c] for c in kept] + StructType.fromDDL(added).fields
+    return frame.mapInArrow(run, StructType(fields))
