@@ -19,7 +19,7 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def repeated_string_removal(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur again."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    return remove_repeated_spans(docs, 200).drop("kept")
+    return remove_repeated_spans(docs, 200).drop("text")
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:

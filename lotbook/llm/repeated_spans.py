@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lotbook.llm import textcols
 from lotbook.llm.induced_sort import suffix_order
@@ -168,20 +169,24 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def remove_repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     """Every row of ``docs`` with its text less all strings of ``length`` bytes that occur again.
 
-    All occurrences go, judged on the texts as given.  Adds n_bytes, n_removed,
-    n_spans and kept_sha256 (of the remaining bytes) and replaces ``text`` by
-    what is left as binary ``kept``; a null text counts as empty.  Rows without doc_id keep their
-    text.  Other columns pass through, except those of these names.
+    All occurrences go, judged on the texts as given.  ``text`` holds what is
+    left, without bytes of characters that a cut went through; n_bytes,
+    n_removed, n_spans and kept_sha256 (of all remaining bytes) are added.  A
+    null text counts as empty.  Rows without doc_id keep their text.  Other
+    columns pass through, except those that have an added name.
     """
-    added = ["kept", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
-    others = [c for c in docs.columns if c not in ("text", *added)]
-    whole = docs.select(*others, F.col("text").cast("binary").alias("text"))
-    marked = whole.join(repeated_spans(docs, length).hint("shuffle_hash"), "doc_id", "left")
+    added = ["text", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    others = [c for c in docs.columns if c.lower() not in added]
+    whole = docs.select(*others, F.col("text").cast("binary").alias("__text"))
+    spans = repeated_spans(docs, length).select(
+        F.col("doc_id").alias("__id"), F.col("starts").alias("__starts"), F.col("ends").alias("__ends")
+    )
+    marked = whole.join(spans.hint("shuffle_hash"), F.col("doc_id") == F.col("__id"), "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left = []
-            for text, starts, ends in zip(*(batch.column(c) for c in ("text", "starts", "ends"))):
+            for text, starts, ends in zip(*(batch.column(c) for c in ("__text", "__starts", "__ends"))):
                 text = text.as_py() or b""
                 removed = n = 0
                 kept = text
@@ -190,11 +195,14 @@ def remove_repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
                     removed, n = int((high - low).sum()), len(low)
                     bounds = np.concatenate(([0], np.column_stack((low, high)).ravel(), [len(text)]))
                     kept = b"".join(text[a:b] for a, b in bounds.reshape(-1, 2))
-                left.append((kept, len(text), removed, n, hashlib.sha256(kept).hexdigest()))
-            kinds = (pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.string())
+                digest = hashlib.sha256(kept).hexdigest()
+                if removed:
+                    kept = kept.decode("utf-8", "ignore").encode()
+                left.append((kept, len(text), removed, n, digest))
+            kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string())
             new = [pa.array([x[k] for x in left], kind) for k, kind in enumerate(kinds)]
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in others] + new, [*others, *added])
 
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in whole.select(*others).schema.fields]
-    schema = ", ".join([*fields, "kept binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string"])
-    return marked.select(*others, "text", "starts", "ends").mapInArrow(cut, schema)
+    new = "text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    schema = StructType([docs.schema[c] for c in others] + StructType.fromDDL(new).fields)
+    return marked.select(*others, "__text", "__starts", "__ends").mapInArrow(cut, schema)
