@@ -125,6 +125,7 @@ def _induce(
         if not len(items) and own.start == own.stop:
             continue
         # Runs of one character: the suffix with r more of them comes in round r.
+        items = items.astype(np.int64)
         back = items - 1
         more = (back >= 0) & (text[back] == text[items]) if len(items) else np.zeros(0, bool)
         if more.any():
@@ -178,8 +179,10 @@ def _with_runs(
         parts.append((chars[source], np.full(len(source), rounds), own, shared))
         more = (own >= 1) & (text[own - 1] == text[own])
     key, level, items, common = (np.concatenate(x) for x in zip(*parts))
+    if chars[0] == chars[-1]:
+        return items, common
     turn = np.lexsort((level, key))
-    return items[turn].astype(np.int32), common[turn]
+    return items[turn], common[turn]
 
 
 def suffix_order(text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

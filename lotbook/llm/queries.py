@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotbook.llm.mixing import mix_sources
 from lotbook.llm.near_duplicates import near_duplicates
+from lotbook.llm.nearest import top_inner_products
 from lotbook.llm.packing import pack_documents
 from lotbook.llm.quality import rate_quality
 from lotbook.llm.repeated_spans import remove_repeated_spans
+from lotbook.llm.site_text import extract_main_text
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -36,3 +38,13 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document a mix of 1.5 times the corpus takes."""
     return mix_sources(spark.read.parquet(f"{root}/documents.parquet"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_main_text(spark.read.parquet(f"{root}/pages.parquet"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten vectors with the highest inner product for every hundredth vector."""
+    return top_inner_products(spark.read.parquet(f"{root}/embeddings.parquet"))

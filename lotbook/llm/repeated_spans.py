@@ -110,9 +110,17 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
 
     schema = "anchor long, piece long, doc_id long, first int, count int"
     found = texts.mapInArrow(find, schema)
-    again = found.groupBy("anchor").count().where("count > 1").select("anchor")
-    found = stored(found.join(again, "anchor", "left_semi"), "anchors")
-    distinct = found.groupBy("anchor", "piece").agg(
+    again = found.groupBy("anchor").agg(
+        F.count("*").alias("places"), (F.min("piece") < F.max("piece")).alias("varied")
+    )
+    found = stored(found.join(again.where("places > 1").drop("places"), "anchor"), "anchors")
+    # Around an anchor that looks the same everywhere, all is repeated and there is nothing to sort.
+    same = found.where("not varied").select(
+        "doc_id", F.array(F.struct(F.col("first").alias("start"), F.expr(f"first + count + {length - 1}").alias("end")))
+        .alias("spans")
+    )
+    varied = found.where("varied")
+    distinct = varied.groupBy("anchor", "piece").agg(
         F.min(F.struct("doc_id", "first", "count")).alias("at"), F.count("*").alias("copies")
     )
     wanted = distinct.groupBy("at.doc_id").agg(
@@ -124,7 +132,7 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
         .select("text", F.explode("pieces").alias("piece"))
         .select("piece.anchor", "piece.piece", "piece.count", "piece.copies", cut.alias("text"))
     )
-    shards = max(1, found.count() * 2 * length // SHARD_BYTES)
+    shards = max(1, distinct.count() * 3 * length // 2 // SHARD_BYTES)
 
     def sort_shard(shard: pa.Table) -> pa.Table:
         data, offsets = textcols.flat(shard["text"].combine_chunks())
@@ -150,8 +158,9 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
         (x["starts"] + F.col("first")).alias("start"), (x["ends"] + F.col("first")).alias("end")
     ))
     return (
-        found.join(spans, ["anchor", "piece"])
+        varied.join(spans, ["anchor", "piece"])
         .select("doc_id", shifted.alias("spans"))
+        .union(same)
         .groupBy("doc_id")
         .agg(F.flatten(F.collect_list("spans")).alias("spans"))
         .select("doc_id", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends"))
