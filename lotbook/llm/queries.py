@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lotbook.llm.language import identify_languages
+from lotbook.llm.language_model import score_texts
 from lotbook.llm.mixing import mix_sources
 from lotbook.llm.near_duplicates import near_duplicates
 from lotbook.llm.nearest import top_inner_products
@@ -11,6 +14,7 @@ from lotbook.llm.packing import pack_documents
 from lotbook.llm.quality import rate_quality
 from lotbook.llm.repeated_spans import remove_repeated_spans
 from lotbook.llm.site_text import extract_main_text
+from lotbook.llm.warc import archive_pages
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -48,3 +52,20 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten vectors with the highest inner product for every hundredth vector."""
     return top_inner_products(spark.read.parquet(f"{root}/embeddings.parquet"))
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """What the web archives written from all pages hold, read back in capture order."""
+    captures = archive_pages(spark.read.parquet(f"{root}/pages.parquet"))
+    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document; a quarter of them, by a checksum of doc_id, is held out from learning."""
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    return identify_languages(docs, F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score of every document under a word-pair model of all documents."""
+    return score_texts(spark.read.parquet(f"{root}/documents.parquet"))
