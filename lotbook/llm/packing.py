@@ -21,6 +21,7 @@ from lotbook.llm.storage import stored
 from lotbook.llm.tokens import vocabulary, word_encoder
 
 SHARD_PIECES = 50_000
+GIVERS, PASSES = 16, 20
 
 
 def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
@@ -60,26 +61,29 @@ def _exchange(giver: list[int], taker: list[int], lengths: list[int], room: int)
 
 
 def empty_bins(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
-    """Fewer bins for the same pieces where exchanges can empty one."""
+    """Fewer bins for the same pieces where exchanges can empty one.
+
+    The GIVERS emptiest bins give to all fuller ones, in up to PASSES passes.
+    """
     fewest = -(-sum(lengths) // capacity)
     fill = [sum(lengths[i] for i in b) for b in bins]
-    while len(bins) > fewest:
-        giver = min(range(len(bins)), key=fill.__getitem__)
+    for _ in range(PASSES):
+        order = sorted((i for i in range(len(bins)) if fill[i] < capacity), key=fill.__getitem__)
         moved = False
-        for taker in sorted(range(len(bins)), key=lambda i: -fill[i]):
-            while taker != giver and capacity > fill[taker] >= fill[giver] > 0:
-                gain, gift, back = _exchange(bins[giver], bins[taker], lengths, capacity - fill[taker])
-                if not gain:
-                    break
-                bins[taker] = [i for i in bins[taker] if i not in back] + gift
-                bins[giver] = [i for i in bins[giver] if i not in gift] + back
-                fill[taker] += gain
-                fill[giver] -= gain
-                moved = True
-        if not bins[giver]:
-            del bins[giver], fill[giver]
-        elif not moved:
+        for giver in order[:GIVERS] if len(bins) > fewest else []:
+            for taker in reversed(order):
+                while taker != giver and capacity > fill[taker] >= fill[giver] > 0:
+                    gain, gift, back = _exchange(bins[giver], bins[taker], lengths, capacity - fill[taker])
+                    if not gain:
+                        break
+                    bins[taker] = [i for i in bins[taker] if i not in back] + gift
+                    bins[giver] = [i for i in bins[giver] if i not in gift] + back
+                    fill[taker] += gain
+                    fill[giver] -= gain
+                    moved = True
+        if not moved:
             break
+        bins, fill = [b for b in bins if b], [f for f in fill if f]
     return bins
 
 
