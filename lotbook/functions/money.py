@@ -37,6 +37,21 @@ def round2(c: Column | str) -> Column:
     return F.round(_col(c), 2).cast("double")
 
 
+def ratio2(num: Column, den: Column, factor: int = 1) -> Column:
+    """``num * factor / den`` rounded once, half away from zero, to 2 places, as a double.
+
+    Both are decimals of up to 8 places.  A decimal quotient would already be
+    rounded to a few places, so the rounding is done on whole remainders.
+    Null when ``den`` is 0.
+    """
+    n, d = num.cast("decimal(30,8)"), den.cast("decimal(30,8)")
+    top = F.abs(n) * F.lit(200 * factor) + F.abs(d)
+    bottom = F.abs(d) * F.lit(2)
+    whole = ((top - top % bottom) / bottom).cast("decimal(20,0)")
+    value = (whole / F.lit(100)).cast("double") * F.signum(n.cast("double")) * F.signum(d.cast("double"))
+    return F.when(d != 0, value + F.lit(0.0))
+
+
 def cents(c: Column | str) -> Column:
     """A 2-decimal double as an exact count of hundredths (long)."""
     return F.rint(_col(c) * 100).cast("long")

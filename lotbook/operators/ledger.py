@@ -21,9 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.functions import qty, round2
+from lotbook.functions.money import ratio2
 from lotbook.functions.dates import expiry_timestamp
 from lotbook.operators.cleaning import LEDGER_SEGMENTS, TRADES_CTE, ratio_sql
-from lotbook.operators.scan import carry_last, running_totals
+from lotbook.operators.scan import carry_last, join_keys, running_totals
 
 LOT_KEY = ("username", "scrip_name")
 # Replay order within a lot key; ties are broken by every trade column.
@@ -46,8 +47,9 @@ def ledger_trades(trades: DataFrame, segments: Sequence[str] = LEDGER_SEGMENTS,
     return trades.filter(F.col("segment").isin(*segments) & (F.col("datetime") <= as_of_ts(as_of)))
 
 
-def _order() -> list[Column]:
-    return [F.col(c) for c in TRADE_ORDER]
+def _order(lot_key: Sequence[str]) -> list[Column]:
+    """Replay order; a name that is not in the key breaks the last ties."""
+    return [F.col(c) for c in (*TRADE_ORDER, *(c for c in ("scrip_name",) if c not in lot_key))]
 
 
 def sequence(trades: DataFrame, lot_key: Sequence[str] = LOT_KEY) -> DataFrame:
@@ -62,7 +64,7 @@ def sequence(trades: DataFrame, lot_key: Sequence[str] = LOT_KEY) -> DataFrame:
     buy = F.col("side") == "BUY"
     zero = F.lit(0).cast("decimal(18,4)")
     out = running_totals(
-        t, list(lot_key), F.to_date("datetime"), _order(),
+        t, list(lot_key), F.to_date("datetime"), _order(lot_key),
         sums={"cum_buy": F.when(buy, F.col("q")).otherwise(zero),
               "cum_sell": F.when(~buy, F.col("q")).otherwise(zero)},
         count_as="seq", key_totals=True,
@@ -236,7 +238,7 @@ class Ledger:
         """
         pnl = (self.priced_slices().groupBy(*self.lot_key, F.col("close_seq").alias("seq"))
                .agg(F.sum("pnl_d").alias("pnl_at")))
-        s = self.sequenced.join(pnl, self.lot_key + ["seq"], "left")
+        s = join_keys(self.sequenced, pnl, self.lot_key + ["seq"], "left")
         sign = F.when(F.col("side") == "BUY", F.lit(1)).otherwise(F.lit(-1))
         zero = F.lit(0).cast("decimal(28,8)")
         run = running_totals(
@@ -244,11 +246,11 @@ class Ledger:
             sums={"hq": F.col("q") * sign,
                   "cost": (F.col("q") * qty("price") * sign).cast("decimal(28,8)")
                   + F.coalesce(F.col("pnl_at"), zero)})
-        avg = F.when(F.col("hq") == 0, F.lit(0)).otherwise(F.col("cost") / F.col("hq"))
+        avg = F.when(F.col("hq") == 0, F.lit(0.0)).otherwise(ratio2(F.col("cost"), F.col("hq")))
         return run.select(
             *self.lot_key, "seq", F.col("first_symbol").alias("symbol"),
             F.col("first_exchange").alias("exchange"), F.col("first_segment").alias("segment"),
-            "datetime", round2("hq").alias("holding_quantity"), round2(avg).alias("avg_price"),
+            "datetime", round2("hq").alias("holding_quantity"), avg.alias("avg_price"),
             round2("cost").alias("holding_amount"))
 
     def expired_slices(self) -> DataFrame:
@@ -272,8 +274,9 @@ class Ledger:
             .alias("open_signed"))
         last = (self.position_history().groupBy(*keys)
                 .agg(F.max_by("holding_quantity", "seq").alias("last_quantity")))
-        out = (totals.join(matched, keys, "left").join(lots, keys, "left").join(last, keys, "left")
-               .select(*keys, "bought", "sold",
+        for part in (matched, lots, last):
+            totals = join_keys(totals, part, keys, "left")
+        out = (totals.select(*keys, "bought", "sold",
                        F.coalesce(F.col("matched").cast("double"), F.lit(0.0)).alias("matched"),
                        F.coalesce("open_quantity", F.lit(0.0)).alias("open_quantity"),
                        F.coalesce("open_signed", F.lit(0.0)).alias("open_signed"),
@@ -286,7 +289,7 @@ class Ledger:
 
 
 def _pct(num: str, den: str) -> Column:
-    return F.when(F.col(den) != 0, F.round(F.col(num) * 100 / F.col(den), 2)).cast("double")
+    return ratio2(F.col(num), F.col(den), 100)
 
 
 def realized_columns(p: DataFrame, lot_key: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:

@@ -107,15 +107,9 @@ def write_price_partitions(prices: DataFrame, store: str) -> DataFrame:
     overwrite); other stored partitions keep their files.  Returns the row
     count written per symbol and month.
     """
-    spark = prices.sparkSession
     monthly = prices.withColumn("month", F.trunc("date", "month"))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (monthly.repartition("symbol", "month").write.mode("overwrite")
-         .partitionBy("symbol", "month").parquet(store))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (monthly.repartition("symbol", "month").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("symbol", "month").parquet(store))
     return monthly.groupBy("symbol", "month").agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -5,13 +5,15 @@ so one account holding a third of all trades would serialise the job.  Here the
 rows of a key are cut into ordered buckets (a trade day, a range of the
 quantity axis): windows run per ``(key, bucket)``, a small table of per-bucket
 totals gives each bucket its offset, and one join on ``(key, bucket)`` adds
-it back.  The big table is shuffled once; only the per-bucket totals, whose
-size is bounded by buckets per key, are ordered per key.
+it back.  Only the per-bucket totals, whose size is bounded by buckets per key,
+are ordered per key.  A null in a key is a value like any other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +35,13 @@ def _rank(order: Sequence[Column | str]) -> Column:
     return F.struct(*[F.struct(c.isNull(), c) for c in _cols(order)])
 
 
+def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys``, null equal to null; the keys are those of ``left``."""
+    names = {k: "_same_" + k for k in keys}
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(n)) for k, n in names.items()))
+    return left.join(right.withColumnsRenamed(names), same, how).drop(*names.values())
+
+
 def running_totals(
     df: DataFrame,
     keys: Sequence[str],
@@ -53,8 +62,7 @@ def running_totals(
     ``<count_as>_total`` with ``key_totals``).  ``first_of_key`` maps names to
     expressions taken from the key's first row.
 
-    Bucket totals are read off the same window pass as the running sums, so
-    the input is shuffled once and the per-bucket table reuses that exchange.
+    Bucket totals are read off the same window pass as the running sums.
     """
     keys = list(keys)
     first_of_key = dict(first_of_key or {})
@@ -88,7 +96,7 @@ def running_totals(
         offs.append(F.first("_b_first").over(w_key_all).alias("_first"))
     offsets = per_bucket.select(*keys, "_bk", *offs)
 
-    out = b.drop("_b_first").join(offsets, keys + ["_bk"])
+    out = join_keys(b.drop("_b_first", "_b_n"), offsets, keys + ["_bk"])
     for name in sums:
         out = out.withColumn(name, F.col("_o_" + name) + F.col("_r_" + name))
         if key_totals:
@@ -133,7 +141,7 @@ def carry_last(
     carry = per_bucket.select(
         *keys, "_bk",
         *[F.last("_bl_" + n, ignorenulls=True).over(w_prev).alias("_p_" + n) for n in carried])
-    out = b.join(carry, keys + ["_bk"])
+    out = join_keys(b, carry, keys + ["_bk"])
     for name in carried:
         out = out.withColumn(name, F.coalesce(F.col("_in_" + name), F.col("_p_" + name)))
     helper = [c for c in out.columns if c.startswith(("_c_", "_in_", "_p_", "_bl_"))]

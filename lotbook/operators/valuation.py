@@ -1,17 +1,16 @@
 """Daily positions, valuation at market prices, dividends and unrealised P&L.
 
-Calendar expansion is the largest table of the system (lot keys times days),
-so flat spans are dropped before ``explode`` and the backward as-of join with
-prices is an equi-join: each daily bar is first spread over the calendar days
-until the symbol's next bar, which bounds that side by symbols times days and
-keeps every key's work independent of how many accounts hold the symbol.
+A position that does not change is one row: a span of days.  Ranges and
+dividends are read off the spans; only daily valuations expand them, lot keys
+times days being the largest table of the system, and only after the prices
+have been joined by symbol and month.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotbook.functions import financial_year
@@ -36,43 +35,76 @@ def end_of_day(positions: DataFrame, lot_key: Sequence[str] = LOT_KEY) -> DataFr
     return day.select(*lot_key, "date", *[F.col("r." + c).alias(c) for c in POSITION_COLUMNS])
 
 
-def daily_positions(eod: DataFrame, lot_key: Sequence[str] = LOT_KEY,
-                    as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Calendar-dense positions, carried forward, non-zero days only.
+def held_spans(eod: DataFrame, lot_key: Sequence[str] = LOT_KEY, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Spans of days ``start`` to ``end`` over which a lot key's position does not change.
 
     Each end-of-day row holds until the day before the key's next trading
-    day, or through ``as_of``; the window per key runs over trading days,
-    at most one row per calendar day.
+    day, or through ``as_of``; flat positions have no span.
     """
     w = Window.partitionBy(*lot_key).orderBy("date")
     end = F.coalesce(F.date_sub(F.lead("date").over(w), 1), _as_of_date(as_of))
-    spans = (eod.filter(F.col("date") <= _as_of_date(as_of))
-             .withColumn("_end", end)
-             .filter((F.col("holding_quantity") != 0) & (F.col("_end") >= F.col("date"))))
-    days = spans.withColumn("date", F.explode(F.sequence("date", "_end")))
-    return days.select(*lot_key, "date", *POSITION_COLUMNS)
+    return (eod.filter(F.col("date") <= _as_of_date(as_of))
+            .select(*lot_key, F.col("date").alias("start"), end.alias("end"), *POSITION_COLUMNS)
+            .filter((F.col("holding_quantity") != 0) & (F.col("end") >= F.col("start"))))
 
 
-def bar_calendar(prices: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """For every symbol and calendar day from its first bar to ``as_of``, the latest bar."""
+def since(spans: DataFrame, day: Column) -> DataFrame:
+    """What is left of ``spans`` from ``day`` on."""
+    return spans.filter(F.col("end") >= day).withColumn("start", F.greatest("start", day))
+
+
+def last_days(spans: DataFrame) -> DataFrame:
+    """Of each account's spans, the last day on which it holds anything."""
+    last = spans.groupBy(F.col("username").alias("_user")).agg(F.max("end").alias("_last"))
+    same = (F.col("username") == F.col("_user")) & (F.col("end") == F.col("_last"))
+    return spans.join(last, same).withColumn("start", F.col("end")).drop("_user", "_last")
+
+
+def daily_positions(spans: DataFrame) -> DataFrame:
+    """Calendar-dense positions: one row per lot key and day held."""
+    keys = [c for c in spans.columns if c not in ("start", "end", *POSITION_COLUMNS)]
+    days = spans.withColumn("date", F.explode(F.sequence("start", "end")))
+    return days.select(*keys, "date", *POSITION_COLUMNS)
+
+
+def _by_month(spans: DataFrame) -> DataFrame:
+    """``spans`` cut at the ends of months, with the first day of each as ``month``."""
+    months = F.sequence(F.trunc("start", "month"), F.trunc("end", "month"), F.expr("INTERVAL 1 MONTH"))
+    return (spans.withColumn("month", F.explode(months))
+            .withColumn("start", F.greatest("start", "month"))
+            .withColumn("end", F.least("end", F.last_day("month"))))
+
+
+def bar_months(prices: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per symbol and month, the latest bar of every day from the symbol's first bar to ``as_of``.
+
+    ``bars`` maps the day of the month to the bar, so it has 31 entries at most.
+    """
     bars = daily_bars(prices).filter(F.col("date") <= _as_of_date(as_of))
     w = Window.partitionBy("symbol").orderBy("date")
     end = F.coalesce(F.date_sub(F.lead("date").over(w), 1), _as_of_date(as_of))
     spread = bars.withColumn("_end", end).withColumn("day", F.explode(F.sequence("date", "_end")))
-    return spread.select("symbol", F.col("day").alias("date"),
-                         *[F.col(c).alias(c + "_price") for c in OHLC])
+    entry = F.struct(F.dayofmonth("day").alias("day"), F.struct(*OHLC).alias("bar"))
+    return (spread.groupBy("symbol", F.trunc("day", "month").alias("month"))
+            .agg(F.map_from_entries(F.collect_list(entry)).alias("bars")))
+
 
+def value_holdings(spans: DataFrame, prices: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Each day of ``spans`` valued at the symbol's latest bar on or before it.
 
-def value_holdings(daily: DataFrame, prices: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Daily positions valued at the symbol's latest bar on or before each day."""
-    cal = bar_calendar(prices, as_of)
-    joined = daily.join(cal, ["symbol", "date"], "left")
+    Spans meet prices by symbol and month and become days afterwards, so a
+    month of an unchanged position crosses the network as one row.
+    """
+    joined = _by_month(spans).join(bar_months(prices, as_of), ["symbol", "month"], "left")
+    days = joined.withColumn("date", F.explode(F.sequence("start", "end")))
+    days = days.withColumn("_bar", F.try_element_at("bars", F.dayofmonth("date")))
+    days = days.withColumns({c + "_price": F.col("_bar." + c) for c in OHLC})
     amounts = []
     for c in OHLC:
         amounts += [F.col(c + "_price"),
                     cents_product(c + "_price", "holding_quantity").alias(c + "_amount")]
-    return joined.select("username", "date", "scrip_name", "symbol", "exchange", "segment",
-                         "holding_quantity", "avg_price", "holding_amount", *amounts)
+    return days.select("username", "date", "scrip_name", "symbol", "exchange", "segment",
+                       "holding_quantity", "avg_price", "holding_amount", *amounts)
 
 
 def portfolio_trend(valued: DataFrame) -> DataFrame:
@@ -84,13 +116,15 @@ def portfolio_trend(valued: DataFrame) -> DataFrame:
         *[total(c + "_amount").alias(c) for c in OHLC])
 
 
-def dividend_income(daily: DataFrame, events: DataFrame) -> DataFrame:
+def dividend_income(spans: DataFrame, events: DataFrame) -> DataFrame:
     """Cash dividends from the position held at the end of each dividend day.
 
     Short positions give negative amounts; zero amounts are dropped.
     """
-    divs = events.filter(F.col("event") == "DIVIDENDS").select("symbol", "date", "value")
-    joined = daily.join(divs, ["symbol", "date"])
+    divs = events.filter(F.col("event") == "DIVIDENDS").select(
+        "symbol", "date", "value", F.trunc("date", "month").alias("month"))
+    joined = _by_month(spans).join(divs, ["symbol", "month"]).filter(
+        F.col("date").between(F.col("start"), F.col("end")))
     amount = cents_product("value", "holding_quantity")
     return (joined.select("username", financial_year("date").alias("financial_year"), "date",
                           "segment", "symbol", amount.alias("dividend_amount"))

@@ -17,15 +17,20 @@ from lotbook.operators import (charges, cleaning, forecast, ledger, market, rang
                                valuation)
 from lotbook.operators.ledger import realized_columns
 from lotbook.plans import jobs, layers
-from lotbook.plans.context import ALL_SEGMENTS, Inputs, checkpointed, new_run_dir
+from lotbook.plans.context import ALL_SEGMENTS, Inputs, checkpointed, new_run_dir, output_root
 from lotbook.sources import landing, workbooks
 
 
+def _kept(spark: SparkSession, table: str, df: DataFrame, sort: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as ``table`` of a new run and return the stored rows."""
+    return jobs.write(df, f"{new_run_dir(spark, table)}/{table}", sort)
+
+
 # ---------------------------------------------------------------- silver
 
 def load_instrument_master(spark: SparkSession, root: str) -> DataFrame:
-    """Clean instrument table with canonical codes and fund symbols."""
-    return Inputs(spark, root).symbols
+    """Clean instrument table with canonical codes and fund symbols, written as the symbols table."""
+    return _kept(spark, "symbols", Inputs(spark, root).symbols)
 
 
 def normalize_trades(spark: SparkSession, root: str) -> DataFrame:
@@ -48,11 +53,13 @@ def rename_companies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_symbols(spark: SparkSession, root: str) -> DataFrame:
-    """Every normalised fill with its instrument symbol, or flagged unresolved."""
+    """Every normalised fill with its instrument symbol; unresolved ones are also written as rejects."""
     i = Inputs(spark, root)
-    r = cleaning.resolve_symbols(cleaning.normalize_trades(i.fills), i.symbols)
-    return r.select("username", "datetime", "scrip_code", "scrip_name", "side", "quantity",
-                    "price", "symbol", "resolved")
+    r = checkpointed(cleaning.resolve_symbols(cleaning.normalize_trades(i.fills), i.symbols).select(
+        "username", "datetime", "scrip_code", "scrip_name", "side", "quantity", "price", "symbol",
+        "resolved"))
+    _kept(spark, "unresolved_fills", r.filter(~F.col("resolved")))
+    return r
 
 
 def consolidate_fills(spark: SparkSession, root: str) -> DataFrame:
@@ -91,8 +98,8 @@ def fifo_match(spark: SparkSession, root: str) -> DataFrame:
 
 
 def open_lots(spark: SparkSession, root: str) -> DataFrame:
-    """Unmatched remainders of trades: the current holdings by lot."""
-    return Inputs(spark, root).default_ledger.open_lots()
+    """Unmatched remainders of trades, written as the current holdings table."""
+    return _kept(spark, "open_lots", Inputs(spark, root).default_ledger.open_lots())
 
 
 def position_history(spark: SparkSession, root: str) -> DataFrame:
@@ -161,13 +168,13 @@ def build_portfolio_gold(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- market data
 
 def load_price_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Daily prices keyed by symbol and session date."""
-    return Inputs(spark, root).prices
+    """Daily prices keyed by symbol and session date, written as the prices table."""
+    return _kept(spark, "prices", Inputs(spark, root).prices)
 
 
 def extract_corporate_events(spark: SparkSession, root: str) -> DataFrame:
-    """Dividends, splits and capital gains as one row per symbol, day and kind."""
-    return Inputs(spark, root).events
+    """Dividends, splits and capital gains as one row per symbol, day and kind; written too."""
+    return _kept(spark, "corporate_events", Inputs(spark, root).events)
 
 
 def path_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -177,9 +184,8 @@ def path_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_price_partitions(spark: SparkSession, root: str) -> DataFrame:
-    """Prices stored by symbol and month; returns rows written per partition."""
-    i = Inputs(spark, root)
-    return market.write_price_partitions(i.prices, new_run_dir(spark, "prices") + "/prices")
+    """Prices kept by symbol and month from run to run; returns rows written per partition."""
+    return market.write_price_partitions(Inputs(spark, root).prices, f"{output_root(spark)}/price_store")
 
 
 def latest_close(spark: SparkSession, root: str) -> DataFrame:
@@ -189,15 +195,15 @@ def latest_close(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- valuation
 
-def _daily(i: Inputs) -> DataFrame:
-    """Calendar-dense positions from stored end-of-day rows (one per key and trading day)."""
+def _spans(i: Inputs) -> DataFrame:
+    """Spans of unchanged positions from stored end-of-day rows (one per key and trading day)."""
     led = i.default_ledger
     eod = checkpointed(valuation.end_of_day(led.position_history()))
-    return valuation.daily_positions(eod, led.lot_key, i.as_of)
+    return valuation.held_spans(eod, led.lot_key, i.as_of)
 
 
 def _valued(i: Inputs) -> DataFrame:
-    return valuation.value_holdings(_daily(i), i.prices, i.as_of)
+    return valuation.value_holdings(_spans(i), i.prices, i.as_of)
 
 
 def _marked(i: Inputs, signed: bool = False) -> DataFrame:
@@ -212,12 +218,12 @@ def end_of_day(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_positions(spark: SparkSession, root: str) -> DataFrame:
     """Calendar-dense non-zero daily positions per lot key."""
-    return _daily(Inputs(spark, root))
+    return valuation.daily_positions(_spans(Inputs(spark, root)))
 
 
 def value_holdings(spark: SparkSession, root: str) -> DataFrame:
     """Daily positions valued at the latest bar on or before each day."""
-    return _valued(Inputs(spark, root))
+    return _kept(spark, "daily_holdings", _valued(Inputs(spark, root)), ["username", "date"])
 
 
 def unrealized_pnl(spark: SparkSession, root: str) -> DataFrame:
@@ -233,29 +239,29 @@ def portfolio_trend(spark: SparkSession, root: str) -> DataFrame:
 def build_dividend_income(spark: SparkSession, root: str) -> DataFrame:
     """The dividend job: writes and returns dividends from end-of-day holdings."""
     i = Inputs(spark, root)
-    return jobs.build_dividend_income(_daily(i), i.events, new_run_dir(spark, "dividends"))
+    return jobs.build_dividend_income(_spans(i), i.events, new_run_dir(spark, "dividends"))
 
 
 def _dividends(i: Inputs) -> DataFrame:
-    return valuation.dividend_income(_daily(i), i.events)
+    return valuation.dividend_income(_spans(i), i.events)
 
 
 def holding_ranges(spark: SparkSession, root: str) -> DataFrame:
     """First and last held day per instrument across accounts."""
-    return ranges.holding_ranges(_daily(Inputs(spark, root)))
+    return ranges.holding_ranges(_spans(Inputs(spark, root)))
 
 
 def attach_isin(spark: SparkSession, root: str) -> DataFrame:
     """Holding ranges with the instrument's ISIN; also written for the price refresh."""
     i = Inputs(spark, root)
-    r = ranges.attach_isin(ranges.holding_ranges(_daily(i)), i.symbols)
+    r = ranges.attach_isin(ranges.holding_ranges(_spans(i)), i.symbols)
     return jobs.write(r, new_run_dir(spark, "ranges") + "/holding_ranges")
 
 
 def merge_ranges(spark: SparkSession, root: str) -> DataFrame:
     """Stored and current holding ranges merged per instrument."""
     i = Inputs(spark, root)
-    current = ranges.attach_isin(ranges.holding_ranges(_daily(i)), i.symbols)
+    current = ranges.attach_isin(ranges.holding_ranges(_spans(i)), i.symbols)
     return ranges.merge_ranges(i.table("prior_ranges"), current)
 
 
@@ -273,7 +279,7 @@ def price_coverage(spark: SparkSession, root: str) -> DataFrame:
 def refresh_price_plan(spark: SparkSession, root: str) -> DataFrame:
     """Symbol-months to download; the merged ranges are written for the next run."""
     i = Inputs(spark, root)
-    current = ranges.attach_isin(ranges.holding_ranges(_daily(i)), i.symbols)
+    current = ranges.attach_isin(ranges.holding_ranges(_spans(i)), i.symbols)
     merged = jobs.write(ranges.merge_ranges(i.table("prior_ranges"), current),
                         new_run_dir(spark, "ranges") + "/merged_ranges")
     files = market.path_columns(i.table("price_bars"), i.fills)
@@ -332,7 +338,9 @@ def charges_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Each account's latest cost, value, P&L and return."""
-    return reports.latest_snapshot(portfolio_trend(spark, root))
+    i = Inputs(spark, root)
+    last = valuation.value_holdings(valuation.last_days(_spans(i)), i.prices, i.as_of)
+    return reports.latest_snapshot(valuation.portfolio_trend(last))
 
 
 def nest_records(spark: SparkSession, root: str) -> DataFrame:
@@ -343,7 +351,9 @@ def nest_records(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- forecasting
 
 def _series(i: Inputs) -> DataFrame:
-    return forecast.unrealized_series(_valued(i), i.as_of)
+    first = F.date_sub(F.lit(i.as_of[:10]).cast("date"), forecast.HISTORY_DAYS - 1)
+    recent = valuation.since(checkpointed(_spans(i)), first)
+    return forecast.unrealized_series(valuation.value_holdings(recent, i.prices, i.as_of), i.as_of)
 
 
 def unrealized_series(spark: SparkSession, root: str) -> DataFrame:

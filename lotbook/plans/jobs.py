@@ -18,8 +18,11 @@ from lotbook.operators.ledger import Ledger, realized_columns
 
 
 def write(df: DataFrame, path: str, sort: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at a new ``path`` and return the stored table."""
-    out = df.sortWithinPartitions(*sort) if sort else df
+    """Write ``df`` as Parquet at a new ``path`` and return the stored table.
+
+    With ``sort`` the whole table is in order: files follow each other by range.
+    """
+    out = df.repartitionByRange(*sort).sortWithinPartitions(*sort) if sort else df
     out.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -49,16 +52,16 @@ def build_portfolio_gold(ledger: Ledger, prices: DataFrame, symbols: DataFrame,
     write(ledger.open_lots(), gold.path("open_lots"), ["username", "segment", "exchange"])
     eod = write(valuation.end_of_day(ledger.position_history(), ledger.lot_key),
                 gold.path("end_of_day"))
-    daily = valuation.daily_positions(eod, ledger.lot_key, ledger.as_of)
-    held = write(valuation.value_holdings(daily, prices, ledger.as_of), gold.path("daily_holdings"),
-                 ["username", "date"])
-    write(ranges.attach_isin(ranges.holding_ranges(held), symbols), gold.path("holding_ranges"))
+    spans = valuation.held_spans(eod, ledger.lot_key, ledger.as_of)
+    write(valuation.value_holdings(spans, prices, ledger.as_of), gold.path("daily_holdings"),
+          ["username", "date"])
+    write(ranges.attach_isin(ranges.holding_ranges(spans), symbols), gold.path("holding_ranges"))
     return stored
 
 
-def build_dividend_income(daily: DataFrame, events: DataFrame, out_dir: str) -> DataFrame:
+def build_dividend_income(spans: DataFrame, events: DataFrame, out_dir: str) -> DataFrame:
     """Write and return the dividends earned from end-of-day holdings."""
-    divs = valuation.dividend_income(daily, events)
+    divs = valuation.dividend_income(spans, events)
     return write(divs, os.path.join(out_dir, "dividends"),
                  ["username", "financial_year", "date", "segment", "symbol"])
 

@@ -76,14 +76,14 @@ def run_all_layers(spark: SparkSession, root: str, out_dir: str,
         realized = realized_columns(priced.withColumn("brokerage", priced["total"]), LOT_KEY,
                                     extra=["brokerage"])
         eod = checkpointed(valuation.end_of_day(led.position_history()))
-        daily = valuation.daily_positions(eod, LOT_KEY, as_of)
-        return {"realized_pnl": realized, "open_lots": led.open_lots(),
-                "daily_holdings": valuation.value_holdings(daily, store.read("prices"), as_of)}
+        spans = valuation.held_spans(eod, LOT_KEY, as_of)
+        return {"realized_pnl": realized, "open_lots": led.open_lots(), "held_spans": spans,
+                "daily_holdings": valuation.value_holdings(spans, store.read("prices"), as_of)}
 
     def report_layer() -> dict[str, DataFrame]:
         closes = market.latest_close(store.read("prices"), as_of)
         marked = valuation.unrealized_pnl(store.read("open_lots"), closes)
-        divs = valuation.dividend_income(store.read("daily_holdings"), store.read("corporate_events"))
+        divs = valuation.dividend_income(store.read("held_spans"), store.read("corporate_events"))
         return {"dividends": divs,
                 "holdings_report": reports.holdings_report(marked, as_of),
                 "pnl_report": reports.pnl_report(store.read("realized_pnl")),
@@ -91,7 +91,7 @@ def run_all_layers(spark: SparkSession, root: str, out_dir: str,
                 "current_holding": marked}
 
     def refresh_layer() -> dict[str, DataFrame]:
-        current = ranges.attach_isin(ranges.holding_ranges(store.read("daily_holdings")),
+        current = ranges.attach_isin(ranges.holding_ranges(store.read("held_spans")),
                                      store.read("symbols"))
         merged = ranges.merge_ranges(raw("prior_ranges"), current)
         files = market.path_columns(raw("price_bars"), raw("trade_fills"))
@@ -130,7 +130,7 @@ LAYER_TABLES = {
     "workbooks": ("workbook_trades",),
     "trades": ("trades", "rejected_fills", "unresolved_fills"),
     "prices": ("prices", "corporate_events"),
-    "gold": ("realized_pnl", "open_lots", "daily_holdings"),
+    "gold": ("realized_pnl", "open_lots", "held_spans", "daily_holdings"),
     "reports": ("dividends", "holdings_report", "pnl_report", "portfolio_trend", "current_holding"),
     "refresh": ("holding_ranges", "refresh_plan"),
 }

@@ -23,9 +23,9 @@ def test_saturday_uses_friday_close_with_new_quantity(spark):
     fri, sat = dt.datetime(2024, 1, 5, 10), dt.datetime(2024, 1, 6, 10)
     t = trades(spark, [("BUY", 5, 9, fri), ("BUY", 3, 11, sat)])
     led = Ledger(t)
-    daily = valuation.daily_positions(valuation.end_of_day(led.position_history()), as_of="2024-01-08")
+    spans = valuation.held_spans(valuation.end_of_day(led.position_history()), as_of="2024-01-08")
     prices = market.load_price_bars(bars(spark, [("2024-01-05", 10.0, 0.0)]))
-    rows = {r.date: r for r in valuation.value_holdings(daily, prices, "2024-01-08").collect()}
+    rows = {r.date: r for r in valuation.value_holdings(spans, prices, "2024-01-08").collect()}
     assert sorted(rows) == [dt.date(2024, 1, d) for d in (5, 6, 7, 8)]
     assert rows[dt.date(2024, 1, 5)].close_amount == 50.0
     assert rows[dt.date(2024, 1, 6)].close_amount == 80.0
@@ -36,10 +36,10 @@ def test_no_price_before_first_bar_and_flat_spans_dropped(spark):
     t = trades(spark, [("BUY", 2, 10, dt.datetime(2024, 1, 1, 10)), ("SELL", 2, 12, dt.datetime(2024, 1, 2, 10)),
                        ("BUY", 1, 10, dt.datetime(2024, 1, 4, 10))])
     led = Ledger(t)
-    daily = valuation.daily_positions(valuation.end_of_day(led.position_history()), as_of="2024-01-05")
-    assert sorted(r.date.day for r in daily.collect()) == [1, 4, 5]
+    spans = valuation.held_spans(valuation.end_of_day(led.position_history()), as_of="2024-01-05")
+    assert sorted(r.date.day for r in valuation.daily_positions(spans).collect()) == [1, 4, 5]
     prices = market.load_price_bars(bars(spark, [("2024-01-04", 10.0, 0.0)]))
-    rows = {r.date.day: r for r in valuation.value_holdings(daily, prices, "2024-01-05").collect()}
+    rows = {r.date.day: r for r in valuation.value_holdings(spans, prices, "2024-01-05").collect()}
     assert rows[1].close_price is None and rows[4].close_amount == 10.0 and rows[5].close_amount == 10.0
 
 
@@ -52,7 +52,7 @@ def test_two_closing_fills_in_one_second_leave_zero(spark):
 
 def test_dividend_uses_end_of_day_position(spark):
     t = trades(spark, [("BUY", 10, 100, dt.datetime(2024, 11, 20, 10))])
-    daily = valuation.daily_positions(valuation.end_of_day(Ledger(t).position_history()), as_of="2024-12-01")
+    spans = valuation.held_spans(valuation.end_of_day(Ledger(t).position_history()), as_of="2024-12-01")
     events = market.extract_corporate_events(bars(spark, [("2024-11-27", 100.0, 2.5), ("2024-11-28", 100.0, 0.004)]))
-    (row,) = valuation.dividend_income(daily, events).collect()
+    (row,) = valuation.dividend_income(spans, events).collect()
     assert (row.financial_year, row.dividend_amount, row.date) == ("FY2024-25", 25.0, dt.date(2024, 11, 27))
