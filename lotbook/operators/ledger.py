@@ -247,8 +247,9 @@ class Ledger:
                   "cost": (F.col("q") * qty("price") * sign).cast("decimal(28,8)")
                   + F.coalesce(F.col("pnl_at"), zero)})
         avg = F.when(F.col("hq") == 0, F.lit(0.0)).otherwise(ratio2(F.col("cost"), F.col("hq")))
+        symbol = [] if "symbol" in self.lot_key else [F.col("first_symbol").alias("symbol")]
         return run.select(
-            *self.lot_key, "seq", F.col("first_symbol").alias("symbol"),
+            *self.lot_key, "seq", *symbol,
             F.col("first_exchange").alias("exchange"), F.col("first_segment").alias("segment"),
             "datetime", round2("hq").alias("holding_quantity"), avg.alias("avg_price"),
             round2("cost").alias("holding_amount"))

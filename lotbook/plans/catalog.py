@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lotbook.operators import (charges, cleaning, forecast, ledger, market, ranges, reports,
                                valuation)
 from lotbook.operators.ledger import realized_columns
+from lotbook.operators.scan import join_keys
 from lotbook.plans import jobs, layers
 from lotbook.plans.context import ALL_SEGMENTS, Inputs, checkpointed, new_run_dir, output_root
 from lotbook.sources import landing, workbooks
@@ -121,6 +122,22 @@ def realized_pnl_by_symbol_key(spark: SparkSession, root: str) -> DataFrame:
                     "pnl_amount", "pnl_percentage")
 
 
+def holdings_by_symbol_key(spark: SparkSession, root: str) -> DataFrame:
+    """Open lots keyed by account and symbol, with the key's position after its last trade.
+
+    Two spellings of one security net together.  The position after every trade is written too.
+    """
+    key = ["username", "symbol"]
+    led = Inputs(spark, root).ledger(lot_key=tuple(key))
+    history = _kept(spark, "symbol_positions", led.position_history())
+    last = history.groupBy(*key).agg(
+        F.max_by(F.struct("holding_quantity", "holding_amount", "avg_price"), "seq").alias("last"))
+    lots = join_keys(led.open_lots(), last, key)
+    return lots.select("username", "symbol", "seq", "scrip_name", "exchange", "segment", "datetime", "side",
+                       "quantity", "price", "amount", F.col("last.holding_quantity").alias("position_quantity"),
+                       F.col("last.holding_amount").alias("position_amount"), F.col("last.avg_price").alias("avg_price"))
+
+
 def expire_positions(spark: SparkSession, root: str) -> DataFrame:
     """Slices that close derivative positions left open past expiry at price 0."""
     return Inputs(spark, root).ledger(segments=ALL_SEGMENTS, expire=True).expired_slices()
@@ -146,6 +163,21 @@ def trade_charges(spark: SparkSession, root: str) -> DataFrame:
     return charges.trade_charges(Inputs(spark, root).default_ledger.priced_slices())
 
 
+def realized_pnl_exchange_charges(spark: SparkSession, root: str) -> DataFrame:
+    """Realised P&L of every closed slice with its charges, exchange transaction charges included."""
+    led = Inputs(spark, root).default_ledger
+    charged = charges.add_charges(led.priced_slices(), exchange_charges=True)
+    r = realized_columns(charged, led.lot_key, extra=charges.CHARGE_NAMES)
+    return r.select("username", "scrip_name", "open_seq", "close_seq", "symbol", "exchange", "segment",
+                    "quantity", "open_datetime", "close_datetime", "pnl_amount", *charges.CHARGE_NAMES)
+
+
+def charges_by_product(spark: SparkSession, root: str, brokerage_type: str | None = None) -> DataFrame:
+    """Charges of every slice at the rates of its product, or of one chosen type."""
+    led = Inputs(spark, root).ledger(segments=ALL_SEGMENTS, expire=True)
+    return charges.charges_by_product(led.priced_slices(), brokerage_type)
+
+
 def ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per lot key checks that traded, matched and open quantities agree."""
     return Inputs(spark, root).default_ledger.reconciliation()
@@ -231,6 +263,11 @@ def unrealized_pnl(spark: SparkSession, root: str) -> DataFrame:
     return _marked(Inputs(spark, root))
 
 
+def unrealized_pnl_signed(spark: SparkSession, root: str) -> DataFrame:
+    """Open lots marked to the latest close, short lots negative."""
+    return _marked(Inputs(spark, root), signed=True)
+
+
 def portfolio_trend(spark: SparkSession, root: str) -> DataFrame:
     """Daily portfolio cost and market value per account."""
     return valuation.portfolio_trend(_valued(Inputs(spark, root)))
@@ -299,6 +336,17 @@ def holdings_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.holdings_summary(_marked(Inputs(spark, root)))
 
 
+def holdings_report_signed(spark: SparkSession, root: str) -> DataFrame:
+    """Net holdings per account and instrument, short lots negative."""
+    i = Inputs(spark, root)
+    return reports.holdings_report_signed(_marked(i, signed=True), i.as_of)
+
+
+def holdings_summary_signed(spark: SparkSession, root: str) -> DataFrame:
+    """Net cost, market value, P&L and return per account, short lots negative."""
+    return reports.holdings_summary_signed(_marked(Inputs(spark, root), signed=True))
+
+
 def pnl_report(spark: SparkSession, root: str) -> DataFrame:
     """Realised P&L per account and instrument with charges."""
     return reports.pnl_report(gold_slices(Inputs(spark, root)))
@@ -436,10 +484,19 @@ def scan_landing_files(spark: SparkSession, root: str) -> DataFrame:
     return landing.scan_landing_files(Inputs(spark, root).fills)
 
 
+def find_reissued_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Statement files of one account that repeat each other's fills."""
+    return landing.reissued_statements(Inputs(spark, root).fills)
+
+
 def scan_with_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Health of every landing file; unreadable files are rejected whole."""
+    """Log of every landing file; rows of files that can be read are written for the next step."""
     i = Inputs(spark, root)
-    return landing.scan_with_rejects(i.fills, i.table("price_bars"), i.table("instruments"))
+    tables = {"trade_fills": i.fills, "price_bars": i.table("price_bars"), "instruments": i.table("instruments")}
+    log = _kept(spark, "file_log", landing.scan_with_rejects(*tables.values()))
+    for name, rows in tables.items():
+        _kept(spark, f"accepted_{name}", landing.accepted_rows(rows, log, name))
+    return log
 
 
 # ---------------------------------------------------------------- exports and full runs
