@@ -9,6 +9,8 @@ account is combined map-side before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -225,11 +227,16 @@ class TradeBuild:
         self.unresolved = unresolved
 
 
-def build_trade_tables(fills: DataFrame, instruments: DataFrame,
-                       name_changes: DataFrame) -> TradeBuild:
-    """Raw fills to the consolidated trade table plus rejects and unresolved fills."""
+def build_trade_tables(fills: DataFrame, instruments: DataFrame, name_changes: DataFrame,
+                       store: Callable[[DataFrame], DataFrame] | None = None) -> TradeBuild:
+    """Raw fills to the consolidated trade table plus rejects and unresolved fills.
+
+    A job that writes all three passes ``store``, which keeps the normalised
+    fills, so they are cleaned once.
+    """
     renamed = rename_companies(fills, name_changes)
     normalized = normalize_trades(renamed)
+    normalized = store(normalized) if store else normalized
     valid, _ = split_valid(normalized)
     resolved = resolve_symbols(valid, load_instrument_master(instruments))
     trades = consolidate_fills(resolved.filter("resolved")).select(*TRADE_COLUMNS)

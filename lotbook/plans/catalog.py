@@ -74,7 +74,7 @@ def build_trades(spark: SparkSession, root: str) -> DataFrame:
     """The trade job: writes rejects, unresolved fills and the sorted trade table."""
     i = Inputs(spark, root)
     out = new_run_dir(spark, "trades")
-    b = i.trade_build
+    b = cleaning.build_trade_tables(i.fills, i.table("instruments"), i.table("name_changes"), checkpointed)
     jobs.write(b.rejects, out + "/rejected_fills")
     jobs.write(b.unresolved, out + "/unresolved_fills")
     return jobs.write(b.trades, out + "/trades", ["username", "datetime"])
@@ -467,15 +467,21 @@ def locate_trade_header(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_trade_workbooks(spark: SparkSession, root: str) -> DataFrame:
-    """Raw statement rows parsed from workbooks; files without a header are reported."""
+    """Raw statement rows parsed from workbooks; files without a header are reported.
+
+    Each statement is one stored partition: a later run replaces the statements
+    it loads and leaves all others as they are.
+    """
     i = Inputs(spark, root)
     sheets = i.table("statement_sheets")
     out = new_run_dir(spark, "workbooks")
     jobs.write(workbooks.locate_trade_header(sheets).filter(~F.col("ok")), out + "/unreadable")
-    rows = workbooks.load_trade_workbooks(sheets, i.table("name_changes"))
+    rows = checkpointed(workbooks.load_trade_workbooks(sheets, i.table("name_changes")))
     statement = F.regexp_extract("source_file", r"([^/]*)$", 1)
-    (rows.withColumn("statement", statement).write.mode("errorifexists")
-     .partitionBy("username", "statement").parquet(out + "/raw_trades"))
+    (rows.withColumn("account", F.col("username")).withColumn("statement", statement)
+     .repartition("account", "statement").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("account", "statement")
+     .parquet(f"{output_root(spark)}/raw_statements"))
     return rows
 
 
@@ -517,5 +523,5 @@ def export_user_reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_all_layers(spark: SparkSession, root: str) -> DataFrame:
-    """Every layer from raw tables to reports, stored in a new run folder."""
-    return layers.run_all_layers(spark, root, new_run_dir(spark, "layers"))
+    """Every layer from raw tables to reports; a stopped run of the same folder is taken up again."""
+    return layers.run_all_layers(spark, root, layers.open_run(spark, root, f"{output_root(spark)}/layers"))

@@ -10,6 +10,7 @@ removing anything an interrupted attempt left behind.
 from __future__ import annotations
 
 import datetime
+import hashlib
 import os
 import uuid
 from collections.abc import Callable
@@ -57,6 +58,18 @@ class LayerStore:
         df.write.mode("errorifexists").parquet(path)
 
 
+def open_run(spark: SparkSession, root: str, base: str) -> str:
+    """Folder below ``base`` of the first run over ``root`` that is not finished, or of a new one."""
+    name = hashlib.sha256(root.encode()).hexdigest()[:12]
+    number = 1
+    while True:
+        folder = os.path.join(base, f"{name}-{number}")
+        store = LayerStore(spark, folder)
+        if any(store.committed(table) is None for tables in LAYER_TABLES.values() for table in tables):
+            return folder
+        number += 1
+
+
 def run_all_layers(spark: SparkSession, root: str, out_dir: str,
                    as_of: str = "2025-12-31 23:59:59") -> DataFrame:
     """Run every layer in dependency order; return one row per stored table."""

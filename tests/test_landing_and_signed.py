@@ -8,6 +8,7 @@ import pytest
 
 from lotbook.operators import charges, reports, valuation
 from lotbook.operators.ledger import Ledger
+from lotbook.plans import layers
 from lotbook.sources import landing
 from tests.helpers import trades
 
@@ -68,3 +69,16 @@ def test_short_lots_gain_when_the_price_falls(spark):
     short = {r.symbol: r for r in reports.holdings_report_signed(marked).collect()}["ACME"]
     assert (short.quantity, short.cost, short.avg_price, short.market_value, short.pnl, short.pnl_pct) == (
         -10.0, -1000.0, 100.0, -900.0, 100.0, 10.0)
+
+
+def test_a_stopped_run_is_taken_up_again(spark, scratch_dir):
+    first = layers.open_run(spark, "/data", scratch_dir)
+    store = layers.LayerStore(spark, first)
+    tables = [table for names in layers.LAYER_TABLES.values() for table in names]
+    one = spark.range(1).coalesce(1)
+    for table in tables[:-1]:
+        store.write(table, one)
+    assert layers.open_run(spark, "/data", scratch_dir) == first
+    assert layers.open_run(spark, "/other", scratch_dir) != first
+    store.write(tables[-1], one)
+    assert layers.open_run(spark, "/data", scratch_dir) != first
