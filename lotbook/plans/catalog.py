@@ -512,11 +512,11 @@ def export_user_reports(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     marked = _marked(i)
     datasets = {
-        "current_holding_data": marked.drop("seq"),
-        "holding_trands_data": valuation.portfolio_trend(_valued(i)).select(
+        "holdings": marked.drop("seq"),
+        "trend": valuation.portfolio_trend(_valued(i)).select(
             "username", "date", "open", "high", "low", "close", "holding"),
-        "profit_loss_data": gold_slices(i),
-        "dividend_data": _dividends(i),
+        "profit_and_loss": gold_slices(i),
+        "dividends": _dividends(i),
     }
     stamp = datetime.datetime.now().strftime("%Y-%m-%d %H:%M:%S")
     return jobs.export_user_reports(datasets, new_run_dir(spark, "api"), stamp)

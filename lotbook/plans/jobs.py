@@ -17,6 +17,10 @@ from lotbook.operators.charges import add_charges
 from lotbook.operators.ledger import Ledger, realized_columns
 
 
+# Most records of one exported document.
+DOCUMENT_RECORDS = 100_000
+
+
 def write(df: DataFrame, path: str, sort: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at a new ``path`` and return the stored table.
 
@@ -69,25 +73,28 @@ def build_dividend_income(spans: DataFrame, events: DataFrame, out_dir: str) ->
 # ---------------------------------------------------------------- exports
 
 def export_user_reports(datasets: dict[str, DataFrame], out_dir: str, load_time: str) -> DataFrame:
-    """Write each account's report datasets as JSON records with a load time.
+    """Write one JSON document per account and dataset, each with the load time.
 
-    Records land under ``<out_dir>/username=<u>/dataset=<d>/`` as JSON lines
-    sorted within each file, written by many tasks at once; no account's
-    document is ever assembled in one row.  Returns the record count per
-    account and dataset.
+    Documents land as ``<out_dir>/username=<u>/dataset=<d>/``, one per file:
+    ``{"load_timestamp", "part", "parts", "data"}`` with the records in order.
+    An account with more than DOCUMENT_RECORDS records of a dataset gets several
+    numbered documents, so that no task holds a large account whole.  Returns
+    the record count per account and dataset.
     """
-    parts = []
+    documents = None
     for name, df in datasets.items():
         cols = [c for c in df.columns if c != "username"]
-        rec = F.to_json(F.struct(*[F.col(c) for c in cols], F.lit(load_time).alias("load_timestamp")))
-        parts.append(df.select("username", F.lit(name).alias("dataset"), rec.alias("value"),
-                               F.struct(*[F.col(c) for c in cols]).alias("_order")))
-    allrecs = parts[0]
-    for p in parts[1:]:
-        allrecs = allrecs.unionByName(p, allowMissingColumns=True)
-    (allrecs.select("username", "dataset", "value", F.to_json("_order").alias("_o"))
-     .repartition("username", "dataset").sortWithinPartitions("username", "dataset", "_o")
-     .drop("_o").write.mode("errorifexists").partitionBy("username", "dataset").text(out_dir))
-    spark = allrecs.sparkSession
-    stored = spark.read.text(out_dir)
-    return stored.groupBy("username", "dataset").agg(F.count(F.lit(1)).alias("records"))
+        sizes = df.groupBy(F.col("username").alias("_user")).agg(
+            F.ceil(F.count(F.lit(1)) / DOCUMENT_RECORDS).alias("parts"))
+        parted = df.join(sizes, F.col("username") == F.col("_user")).withColumn(
+            "part", F.pmod(F.xxhash64(*cols), "parts") + 1)
+        grouped = parted.groupBy("username", "part", "parts").agg(
+            F.array_sort(F.collect_list(F.struct(*cols))).alias("data"))
+        text = F.to_json(F.struct(F.lit(load_time).alias("load_timestamp"), "part", "parts", "data"))
+        own = grouped.select("username", F.lit(name).alias("dataset"), "part",
+                             F.size("data").alias("records"), text.alias("value"))
+        documents = own if documents is None else documents.union(own)
+    stored = write(documents, out_dir + "-documents")
+    (stored.drop("records").repartition("username", "dataset", "part").drop("part")
+     .write.mode("errorifexists").option("maxRecordsPerFile", 1).partitionBy("username", "dataset").text(out_dir))
+    return stored.groupBy("username", "dataset").agg(F.sum("records").alias("records"))
