@@ -18,9 +18,19 @@ from lotbook.llm.repeated_spans import remove_repeated_spans
 from lotbook.llm.storage import stored
 
 
+def _aside(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with its ``used`` columns and all others in one struct, where no added name can clash."""
+    return docs.select(*used, F.struct(*[c for c in docs.columns if c not in used]).alias("__others"))
+
+
+def _back(result: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
+    """The columns of ``docs`` from a result that started from ``_aside``."""
+    return result.select(*[F.col(c) if c in used else F.col("__others")[c].alias(c) for c in docs.columns])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality rules accept."""
-    return rate_quality(docs).where("kept").select(*docs.columns)
+    return _back(rate_quality(_aside(docs, "text")).where("kept"), docs, "text")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -37,10 +47,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
     ``n_chars`` follows the new text.  Documents of which nothing is left stay, empty.
     """
-    cut = remove_repeated_spans(docs)
+    cut = _back(remove_repeated_spans(_aside(docs, "doc_id", "text")), docs, "doc_id", "text")
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(*docs.columns)
+    return cut
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -113,7 +113,10 @@ def top_inner_products(vectors: DataFrame, k: int = 10, every: int = 100, scale:
     take no part, nor do rows without vec_id; rows that repeat id and vector
     count once; a shorter vector is filled up with zeros.
     """
-    finite = "embedding is not null and vec_id is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
+    finite = (
+        "embedding is not null and vec_id is not null and "
+        "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
+    )
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long"))
     rows = vectors.where(finite).select("vec_id", whole.alias("vector")).distinct()
     rows = stored(rows, "vectors")

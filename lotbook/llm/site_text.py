@@ -37,7 +37,17 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An open element of the value ends where the key starts.
-ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+ENDS = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "tr": {"tr", "td", "th"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "option": {"option"},
+}
+#: End tags of these, when stray, do not reach beyond the enclosing article or page.
+SMALL = INLINE | {"p", "li"}
 
 
 class Element:
@@ -75,7 +85,7 @@ def parse(html: str) -> Element:
                 if stack[depth].tag == tag:
                     del stack[depth:]
                     break
-                if stack[depth].tag in ("article", "main", "body") and tag in INLINE | {"p", "li"}:
+                if stack[depth].tag in ("article", "main", "body") and tag in SMALL:
                     break
             continue
         if tag in VOID:
@@ -88,7 +98,8 @@ def parse(html: str) -> Element:
                 break
             if stack[depth].tag not in INLINE and stack[depth].tag != "p":
                 break
-        element = Element(tag, _aside(tag, mark["rest"]) or (tag == "header" and not any(e.tag in ("article", "main") for e in stack)))
+        site_header = tag == "header" and not any(e.tag in ("article", "main") for e in stack)
+        element = Element(tag, site_header or _aside(tag, mark["rest"]))
         stack[-1].parts.append(element)
         stack.append(element)
     stack[-1].parts.append(html[at:] if not html[at:].startswith("<") else "")
