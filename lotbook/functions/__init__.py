@@ -11,7 +11,7 @@ from lotbook.functions.dates import (
     session_date,
     trade_timestamp,
 )
-from lotbook.functions.money import dec, money, qty, round2
+from lotbook.functions.money import dec, qty, round2
 from lotbook.functions.text import canonical_code, contract_name, slug, strip_ws
 
 __all__ = [
@@ -21,7 +21,6 @@ __all__ = [
     "expiry_date",
     "financial_year",
     "holding_days",
-    "money",
     "qty",
     "round2",
     "session_date",

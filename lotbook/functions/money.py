@@ -27,11 +27,6 @@ def qty(c: Column | str) -> Column:
     return _col(c).cast(QTY_TYPE)
 
 
-def money(c: Column | str) -> Column:
-    """Narrow a decimal product before it meets another factor."""
-    return _col(c).cast("decimal(28,8)")
-
-
 def round2(c: Column | str) -> Column:
     """Round a decimal half away from zero to 2 places and return a double."""
     return F.round(_col(c), 2).cast("double")

@@ -11,16 +11,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-RAW_TABLES = (
-    "trade_fills",
-    "instruments",
-    "price_bars",
-    "statement_sheets",
-    "name_changes",
-    "ticker_overrides",
-    "prior_ranges",
-)
-
 
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
