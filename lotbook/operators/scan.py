@@ -6,7 +6,8 @@ rows of a key are cut into ordered buckets (a trade day, a range of the
 quantity axis): windows run per ``(key, bucket)``, a small table of per-bucket
 totals gives each bucket its offset, and one join on ``(key, bucket)`` adds
 it back.  Only the per-bucket totals, whose size is bounded by buckets per key,
-are ordered per key.  A null in a key is a value like any other.
+are ordered per key.  Key and bucket travel as one struct: a null in it equals
+another null, and the join reuses the partitioning of the windows.
 """
 
 from __future__ import annotations
@@ -66,11 +67,11 @@ def running_totals(
     """
     keys = list(keys)
     first_of_key = dict(first_of_key or {})
-    b = df.withColumn("_bk", bucket)
+    b = df.withColumn("_bk", bucket).withColumn("_at", F.struct(*keys, "_bk"))
     for name, expr in sums.items():
         b = b.withColumn("_v_" + name, expr)
 
-    w_in = Window.partitionBy(*keys, "_bk").orderBy(*_sort(order))
+    w_in = Window.partitionBy("_at").orderBy(*_sort(order))
     w_run = w_in.rowsBetween(_UNBOUNDED, Window.currentRow)
     w_all = w_in.rowsBetween(_UNBOUNDED, Window.unboundedFollowing)
     cols = [F.row_number().over(w_in).alias("_r_n"), F.count(F.lit(1)).over(w_all).alias("_b_n")]
@@ -83,7 +84,7 @@ def running_totals(
     b = b.select("*", *cols)
 
     per_bucket = b.filter(F.col("_r_n") == 1).select(
-        *keys, "_bk", "_b_n", *["_b_" + n for n in sums], *(["_b_first"] if first_of_key else []))
+        *keys, "_bk", "_at", "_b_n", *["_b_" + n for n in sums], *(["_b_first"] if first_of_key else []))
     w_key = Window.partitionBy(*keys).orderBy("_bk")
     w_prev = w_key.rowsBetween(_UNBOUNDED, -1)
     w_key_all = w_key.rowsBetween(_UNBOUNDED, Window.unboundedFollowing)
@@ -94,9 +95,9 @@ def running_totals(
         offs.append(F.sum("_b_n").over(w_key_all).alias("_k_n"))
     if first_of_key:
         offs.append(F.first("_b_first").over(w_key_all).alias("_first"))
-    offsets = per_bucket.select(*keys, "_bk", *offs)
+    offsets = per_bucket.select("_at", *offs)
 
-    out = join_keys(b.drop("_b_first", "_b_n"), offsets, keys + ["_bk"])
+    out = b.drop("_b_first").join(offsets, "_at")
     for name in sums:
         out = out.withColumn(name, F.col("_o_" + name) + F.col("_r_" + name))
         if key_totals:
@@ -108,7 +109,7 @@ def running_totals(
     for name in first_of_key:
         out = out.withColumn(name, F.col("_first." + name))
     helper = [c for c in out.columns if c.startswith(("_v_", "_r_", "_o_", "_k_", "_b_"))]
-    return out.drop("_bk", "_first", *helper)
+    return out.drop("_bk", "_at", "_first", *helper)
 
 
 def carry_last(
@@ -125,10 +126,10 @@ def carry_last(
     nearest earlier bucket that had one.
     """
     keys = list(keys)
-    b = df.withColumn("_bk", bucket)
+    b = df.withColumn("_bk", bucket).withColumn("_at", F.struct(*keys, "_bk"))
     for name, expr in carried.items():
         b = b.withColumn("_c_" + name, expr)
-    w_in = Window.partitionBy(*keys, "_bk").orderBy(*_sort(order))
+    w_in = Window.partitionBy("_at").orderBy(*_sort(order))
     w_run = w_in.rowsBetween(_UNBOUNDED, Window.currentRow)
     w_all = w_in.rowsBetween(_UNBOUNDED, Window.unboundedFollowing)
     cols = [F.row_number().over(w_in).alias("_rn")]
@@ -136,13 +137,13 @@ def carry_last(
         cols += [F.last("_c_" + name, ignorenulls=True).over(w_run).alias("_in_" + name),
                  F.last("_c_" + name, ignorenulls=True).over(w_all).alias("_bl_" + name)]
     b = b.select("*", *cols)
-    per_bucket = b.filter(F.col("_rn") == 1).select(*keys, "_bk", *["_bl_" + n for n in carried])
+    per_bucket = b.filter(F.col("_rn") == 1).select(*keys, "_bk", "_at", *["_bl_" + n for n in carried])
     w_prev = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(_UNBOUNDED, -1)
     carry = per_bucket.select(
-        *keys, "_bk",
+        "_at",
         *[F.last("_bl_" + n, ignorenulls=True).over(w_prev).alias("_p_" + n) for n in carried])
-    out = join_keys(b, carry, keys + ["_bk"])
+    out = b.join(carry, "_at")
     for name in carried:
         out = out.withColumn(name, F.coalesce(F.col("_in_" + name), F.col("_p_" + name)))
     helper = [c for c in out.columns if c.startswith(("_c_", "_in_", "_p_", "_bl_"))]
-    return out.drop("_bk", "_rn", *helper)
+    return out.drop("_bk", "_at", "_rn", *helper)
