@@ -13,7 +13,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotbook.operators import (charges, cleaning, forecast, ledger, market, ranges, reports,
+from lotbook.operators import (charges, cleaning, conform, forecast, ledger, market, ranges, reports,
                                valuation)
 from lotbook.operators.ledger import realized_columns
 from lotbook.operators.scan import join_keys
@@ -485,6 +485,15 @@ def load_trade_workbooks(spark: SparkSession, root: str) -> DataFrame:
     return rows
 
 
+def conform_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed workbook rows in the declared statement schema; rows that fail a cast are written as rejects."""
+    i = Inputs(spark, root)
+    rows = workbooks.load_trade_workbooks(i.table("statement_sheets"), i.table("name_changes"))
+    fitting, rejects = conform.split_conformed(checkpointed(conform.conform(rows)))
+    _kept(spark, "statement_rejects", rejects)
+    return fitting
+
+
 def scan_landing_files(spark: SparkSession, root: str) -> DataFrame:
     """Statement files newer than the cutoff with their row counts."""
     return landing.scan_landing_files(Inputs(spark, root).fills)
