@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lotbook.llm import textcols
 from lotbook.llm.storage import stored
 
-GROUP_ROWS = 20_000
+GROUP_ROWS = 2_000
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
