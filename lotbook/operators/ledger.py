@@ -52,19 +52,20 @@ def _order(lot_key: Sequence[str]) -> list[Column]:
     return [F.col(c) for c in (*TRADE_ORDER, *(c for c in ("scrip_name",) if c not in lot_key))]
 
 
-def sequence(trades: DataFrame, lot_key: Sequence[str] = LOT_KEY) -> DataFrame:
+def sequence(trades: DataFrame, lot_key: Sequence[str] = LOT_KEY,
+             order: Sequence[Column] | None = None) -> DataFrame:
     """Number each key's trades (``seq``) and give each its unit interval.
 
     Adds ``q`` (decimal quantity), ``seq``, ``lo``/``hi`` on its own side's
     axis, the key totals ``bought``/``sold``/``n_trades`` and the first
     trade's ``first_symbol``, ``first_exchange``, ``first_segment`` and
-    ``first_expiry``.
+    ``first_expiry``.  ``order`` replaces the replay order; it must follow time.
     """
     t = trades.withColumn("q", qty("quantity"))
     buy = F.col("side") == "BUY"
     zero = F.lit(0).cast("decimal(18,4)")
     out = running_totals(
-        t, list(lot_key), F.to_date("datetime"), _order(lot_key),
+        t, list(lot_key), F.to_date("datetime"), order or _order(lot_key),
         sums={"cum_buy": F.when(buy, F.col("q")).otherwise(zero),
               "cum_sell": F.when(~buy, F.col("q")).otherwise(zero)},
         count_as="seq", key_totals=True,
@@ -92,6 +93,13 @@ def sequence_trades(trades: DataFrame, lot_key: Sequence[str] = LOT_KEY) -> Data
                     "side", "amount", "quantity", "price", "expiry_date")
 
 
+def unmatched(sequenced: DataFrame) -> DataFrame:
+    """Trades with units that no opposite trade closes or is closed by, their number as ``keep``."""
+    other_total = F.when(F.col("side") == "BUY", F.col("sold")).otherwise(F.col("bought"))
+    keep = (F.col("hi") - F.greatest(F.col("lo"), other_total)).cast("decimal(18,4)")
+    return sequenced.withColumn("keep", keep).filter(F.col("keep") > 0)
+
+
 def expiry_trades(seq: DataFrame, lot_key: Sequence[str], as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Synthetic closing trades for positions left open past their expiry.
 
@@ -219,12 +227,8 @@ class Ledger:
 
     # -- lots and positions ---------------------------------------------------
     def open_lots(self) -> DataFrame:
-        s = self.sequenced
-        other_total = F.when(F.col("side") == "BUY", F.col("sold")).otherwise(F.col("bought"))
-        keep = (F.col("hi") - F.greatest(F.col("lo"), other_total)).cast("decimal(18,4)")
         price = qty("price")
-        lots = s.withColumn("keep", keep).filter(F.col("keep") > 0)
-        return lots.select(
+        return unmatched(self.sequenced).select(
             *self.lot_key, "seq", *_other_names(self.lot_key), "exchange", "segment", "datetime", "side",
             round2("keep").alias("quantity"), F.col("price").alias("price"),
             round2(F.col("keep") * price).alias("amount"))

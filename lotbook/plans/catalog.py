@@ -13,13 +13,13 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotbook.operators import (charges, cleaning, conform, forecast, ledger, market, ranges, reports,
-                               valuation)
+from lotbook.operators import (charges, cleaning, conform, forecast, ledger, market, ranges, reconcile,
+                               reports, returns, splits, valuation)
 from lotbook.operators.ledger import realized_columns
 from lotbook.operators.scan import join_keys
 from lotbook.plans import jobs, layers
 from lotbook.plans.context import ALL_SEGMENTS, Inputs, checkpointed, new_run_dir, output_root
-from lotbook.sources import landing, workbooks
+from lotbook.sources import landing, symbol_files, workbooks
 
 
 def _kept(spark: SparkSession, table: str, df: DataFrame, sort: list[str] | None = None) -> DataFrame:
@@ -34,6 +34,11 @@ def load_instrument_master(spark: SparkSession, root: str) -> DataFrame:
     return _kept(spark, "symbols", Inputs(spark, root).symbols)
 
 
+def load_symbol_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Instrument master CSV files below ``folder`` as one raw symbols table, written too."""
+    return _kept(spark, "raw_symbols", symbol_files.read_symbol_files(spark, folder, checkpointed))
+
+
 def normalize_trades(spark: SparkSession, root: str) -> DataFrame:
     """Each raw fill normalised: timestamp, expiry, side, code, contract name, amount."""
     n = cleaning.normalize_trades(Inputs(spark, root).fills)
@@ -80,6 +85,37 @@ def build_trades(spark: SparkSession, root: str) -> DataFrame:
     return jobs.write(b.trades, out + "/trades", ["username", "datetime"])
 
 
+def build_trades_from_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """The trade job over workbooks and stored fills; a workbook replaces the stored fills of its file.
+
+    Writes unreadable workbooks, rows that fail a cast, rejected and unresolved
+    fills and the sorted trade table.
+    """
+    i = Inputs(spark, root)
+    out = new_run_dir(spark, "workbook_trades")
+    sheets = i.table("statement_sheets").unionByName(i.table("account_sheets"))
+    found = checkpointed(workbooks.locate_trade_header(sheets))
+    jobs.write(found.filter(~F.col("ok")), out + "/unreadable_workbooks")
+    lines = checkpointed(conform.conform(workbooks.statement_lines(sheets), places=None))
+    fitting, failed = conform.split_conformed(lines)
+    jobs.write(failed, out + "/statement_rejects")
+    fills = reconcile.replace_statements(i.fills, fitting, found.filter("ok"))
+    b = cleaning.build_trade_tables(fills, i.table("instruments"), i.table("name_changes"), checkpointed)
+    jobs.write(b.rejects, out + "/rejected_fills")
+    jobs.write(b.unresolved, out + "/unresolved_fills")
+    return jobs.write(b.trades, out + "/trades", ["username", "datetime"])
+
+
+def reconcile_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of every account workbook matched with the fills stored for it; the others are written."""
+    i = Inputs(spark, root)
+    sheets = i.table("account_sheets")
+    compared = checkpointed(reconcile.compare_lines(workbooks.statement_lines(sheets), i.fills))
+    files = sheets.select(F.col("file_path").alias("source_file")).distinct()
+    _kept(spark, "unmatched_lines", reconcile.unmatched_lines(compared, files))
+    return reconcile.reconcile_files(compared, files)
+
+
 def filter_segments(spark: SparkSession, root: str) -> DataFrame:
     """Trades of the segments the ledger handles by default (EQ, MF)."""
     return cleaning.filter_segments(Inputs(spark, root).trades)
@@ -268,6 +304,22 @@ def unrealized_pnl_signed(spark: SparkSession, root: str) -> DataFrame:
     return _marked(Inputs(spark, root), signed=True)
 
 
+def split_adjusted_holdings(spark: SparkSession, root: str) -> DataFrame:
+    """Open lots of accounts that held shares over a stock split, in today's shares and marked to market."""
+    i = Inputs(spark, root)
+    bars = i.table("split_bars")
+    trades = cleaning.build_trades(i.table("split_fills"), i.table("instruments"), i.table("name_changes"))
+    lots = splits.split_adjusted_lots(trades, splits.stock_splits(bars, i.as_of), i.as_of)
+    return valuation.unrealized_pnl(lots, market.latest_close(market.load_price_bars(bars), i.as_of), signed=True)
+
+
+def annualized_return(spark: SparkSession, root: str) -> DataFrame:
+    """Money-weighted yearly return of each account over trades, dividends and current holdings."""
+    i = Inputs(spark, root)
+    return returns.annualized_return(ledger.ledger_trades(i.trades, as_of=i.as_of), _dividends(i),
+                                     _marked(i, signed=True), i.as_of)
+
+
 def portfolio_trend(spark: SparkSession, root: str) -> DataFrame:
     """Daily portfolio cost and market value per account."""
     return valuation.portfolio_trend(_valued(Inputs(spark, root)))

@@ -17,7 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotbook.operators import charges, cleaning, market, ranges, reports, valuation
+from lotbook.operators import charges, cleaning, conform, market, ranges, reconcile, reports, valuation
 from lotbook.operators.ledger import LOT_KEY, Ledger, ledger_trades, realized_columns
 from lotbook.plans.context import checkpointed
 from lotbook.sources import workbooks
@@ -79,7 +79,9 @@ def run_all_layers(spark: SparkSession, root: str, out_dir: str,
         return read_table(spark, root, name)
 
     def trades_layer() -> dict[str, DataFrame]:
-        b = cleaning.build_trade_tables(raw("trade_fills"), raw("instruments"), raw("name_changes"))
+        lines, _ = conform.split_conformed(store.read("workbook_lines"))
+        fills = reconcile.replace_statements(raw("trade_fills"), lines, store.read("workbook_files").filter("ok"))
+        b = cleaning.build_trade_tables(fills, raw("instruments"), raw("name_changes"))
         return {"trades": b.trades, "rejected_fills": b.rejects, "unresolved_fills": b.unresolved}
 
     def gold_layer() -> dict[str, DataFrame]:
@@ -114,8 +116,9 @@ def run_all_layers(spark: SparkSession, root: str, out_dir: str,
 
     plan: list[tuple[str, Callable[[], dict[str, DataFrame]]]] = [
         ("symbols", lambda: {"symbols": cleaning.load_instrument_master(raw("instruments"))}),
-        ("workbooks", lambda: {"workbook_trades": workbooks.load_trade_workbooks(
-            raw("statement_sheets"), raw("name_changes"))}),
+        ("workbooks", lambda: {
+            "workbook_files": workbooks.locate_trade_header(raw("statement_sheets")),
+            "workbook_lines": conform.conform(workbooks.statement_lines(raw("statement_sheets")), places=None)}),
         ("trades", trades_layer),
         ("prices", lambda: {"prices": market.load_price_bars(raw("price_bars")),
                             "corporate_events": market.extract_corporate_events(raw("price_bars"))}),
@@ -140,7 +143,7 @@ def run_all_layers(spark: SparkSession, root: str, out_dir: str,
 
 LAYER_TABLES = {
     "symbols": ("symbols",),
-    "workbooks": ("workbook_trades",),
+    "workbooks": ("workbook_files", "workbook_lines"),
     "trades": ("trades", "rejected_fills", "unresolved_fills"),
     "prices": ("prices", "corporate_events"),
     "gold": ("realized_pnl", "open_lots", "held_spans", "daily_holdings"),
