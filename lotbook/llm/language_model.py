@@ -5,9 +5,11 @@ scores its count over that of its first word; any other falls back to ``backoff`
 times the share of its second word.  Pair counts are a table partitioned by the
 hash of the pair, joined to the pairs of each document and summed per document.
 
-Words with a share of the corpus below ``least_share`` are one class, so there
-are at most 1 / ``least_share`` others: that bounds the only table that every
-task gets.
+Every word has its own count.  Those with a share of the corpus of at least
+``least_share``, at most 1 / ``least_share`` words, are a table that every task
+gets.  Occurrences of the others are dealt out by word, with their neighbours:
+all pairs with such a word are then in its group, where words and pairs are
+counted and scored together, and no group is large.
 """
 
 from __future__ import annotations
@@ -38,13 +40,17 @@ def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Vocabulary:
-    """Frequent words in the order of their hashes, numbered from 1; 0 is every other word."""
+    """Frequent words in the order of their hashes, numbered from 1.
+
+    0 is every other word.  Its count is the total, a share whose logarithm is
+    0: such words are scored where they are counted.
+    """
 
     def __init__(self, hashes: np.ndarray, counts: np.ndarray, total: int):
         turn = np.argsort(hashes)
         self.hashes = hashes[turn]
-        self.counts = np.concatenate(([max(total - int(counts.sum()), 1)], counts[turn]))
-        self.total = total
+        self.counts = np.concatenate(([max(total, 1)], counts[turn]))
+        self.total = max(total, 1)
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
         if not len(self.hashes):
@@ -53,6 +59,38 @@ class Vocabulary:
         return np.where(self.hashes[at] == hashes, at + 1, 0)
 
 
+def _sharing(*keys: np.ndarray) -> np.ndarray:
+    """For each entry, how many have the same keys."""
+    turn = np.lexsort(keys)
+    new = np.ones(len(turn), bool)
+    new[1:] = np.any([key[turn[1:]] != key[turn[:-1]] for key in keys], axis=0)
+    group = np.cumsum(new) - 1
+    sizes = np.empty(len(turn), np.int64)
+    sizes[turn] = np.bincount(group)[group]
+    return sizes
+
+
+def rare_scores(
+    vocabulary: Vocabulary, word: np.ndarray, before: np.ndarray, after: np.ndarray, backoff: float, least_count: int
+) -> np.ndarray:
+    """What each occurrence of a rare word adds to its text's score, given all occurrences of these words.
+
+    ``before`` and ``after`` are the neighbours: numbers of frequent words,
+    hashes of rare ones, 0 for none.  That is the logarithm of the word's share,
+    and for each repeated pair what it gains over backing off.  Of a pair of
+    rare words, the first word's group adds only that word's count.
+    """
+    own = np.log(_sharing(word))
+    score = own - np.log(vocabulary.total)
+    for other, leads in ((before, True), (after, False)):
+        pair = _sharing(other, word)
+        frequent = (other > 0) & (other < len(vocabulary.counts))
+        others = np.log(vocabulary.counts[np.where(frequent, other, 0)]) * frequent
+        gain = np.log(pair) - others + np.log(vocabulary.total / backoff)
+        score += np.where((other != 0) & (pair >= least_count), np.where(frequent | leads, gain, 0) - own, 0)
+    return score
+
+
 def corpus_vocabulary(texts: DataFrame, least_share: float) -> Vocabulary:
     """Counts of all words with at least ``least_share`` of the corpus."""
 
@@ -76,7 +114,9 @@ def score_texts(
 
     ``log_score`` sums the natural logarithms of all words' scores, the first by
     its share alone, and ``mean_score`` is that per word.  Counts come from all
-    texts.  Null, empty and blank texts have 0 words, log_score 0 and no mean.
+    texts.  A pair that comes fewer than ``least_count`` times backs off: seen
+    once, it is known from the scored text alone, and unique words in a row
+    would each be certain.  ``least_share`` does not change the scores.  Null, empty and blank texts have 0 words, log_score 0 and no mean.
     Rows that share a doc_id are scored as one document and returned once;
     other columns are ignored.
     """
@@ -87,7 +127,7 @@ def score_texts(
 
     def fallback(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = shared.value
-        share = np.log(words.counts / max(words.total, 1))
+        share = np.log(words.counts / words.total)
         for batch in batches:
             for rows, data, offsets in textcols.blocks(batch, "text"):
                 hashes, cuts = _word_hashes(data, offsets)
@@ -124,14 +164,53 @@ def score_texts(
             better = np.log(n / words.counts[first]) - np.log(backoff * words.counts[second] / words.total)
             yield pa.RecordBatch.from_arrays([batch.column("pair"), pa.array(better)], ["pair", "gain"])
 
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = shared.value
+        for batch in batches:
+            for rows, data, offsets in textcols.blocks(batch, "text"):
+                hashes, cuts = _word_hashes(data, offsets)
+                number = words.numbers(hashes)
+                key = np.where(number > 0, number, hashes)
+                row = np.repeat(np.arange(rows.num_rows), np.diff(cuts))
+                joined = row[1:] == row[:-1]
+                before = np.concatenate(([0], np.where(joined, key[:-1], 0)))
+                after = np.concatenate((np.where(joined, key[1:], 0), [0]))
+                at = np.flatnonzero(number == 0)
+                ids = rows.column("doc_id").take(pa.array(row[at]))
+                yield pa.RecordBatch.from_arrays(
+                    [ids, *(pa.array(c[at]) for c in (key, before, after))], ["doc_id", "word", "before", "after"]
+                )
+
+    def score_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def scored(part: pa.Table) -> Iterator[pa.RecordBatch]:
+            columns = (part[c].to_numpy() for c in ("word", "before", "after"))
+            score = rare_scores(shared.value, *columns, backoff, least_count)
+            yield from pa.table({"doc_id": part["doc_id"], "score": pa.array(score)}).to_batches()
+
+        waiting: list[pa.RecordBatch] = []  # from the start of a word whose end is not here yet
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            word = batch.column("word").to_numpy()
+            last = int(np.searchsorted(word, word[-1]))
+            if last or (waiting and waiting[-1].column("word")[-1].as_py() != word[-1]):
+                yield from scored(pa.Table.from_batches([*waiting, batch.slice(0, last)]))
+                waiting = []
+            waiting.append(batch.slice(last))
+        if waiting:
+            yield from scored(pa.Table.from_batches(waiting))
+
     exploded = texts.mapInArrow(pairs, "doc_id long, pair long, n int")
     counts = exploded.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
     gains = counts.mapInArrow(gain, "pair long, gain double")
     raised = exploded.join(gains, "pair").groupBy("doc_id").agg(F.sum(F.col("n") * F.col("gain")).alias("score"))
     base = texts.mapInArrow(fallback, "doc_id long, n_words long, score double")
-    both = base.unionByName(raised.withColumn("n_words", F.lit(0).cast("long")))
+    by_word = texts.mapInArrow(rare, "doc_id long, word long, before long, after long").repartition("word")
+    rest = by_word.sortWithinPartitions("word").mapInArrow(score_rare, "doc_id long, score double")
+    added = raised.unionByName(rest).withColumn("n_words", F.lit(0).cast("long"))
     return (
-        both.groupBy("doc_id")
+        base.unionByName(added)
+        .groupBy("doc_id")
         .agg(F.sum("n_words").alias("n_words"), F.sum("score").alias("log_score"))
         .withColumn("mean_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
     )

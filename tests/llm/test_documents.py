@@ -171,6 +171,24 @@ def test_scores_back_off_to_single_words(spark):
     assert (found[3].n_words, found[4].n_words, found[3].mean_score) == (0, 0, None)
 
 
+@pytest.mark.parametrize("least_share", [1e-6, 0.02, 0.1, 1.0])
+def test_every_word_is_scored_by_its_own_count(spark, least_share):
+    rng = random.Random(6)
+    texts = [rng.choices("abcdefghijklmnopqrst", [2.0**-k for k in range(20)], k=rng.randrange(30)) for _ in range(40)]
+    texts += [["x", "x", "x", "y"], ["y", "x", "x"], ["once"]]
+    single = Counter(w for t in texts for w in t)
+    double = Counter(p for t in texts for p in zip(t, t[1:]))
+    total = sum(single.values())
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.log_score for r in score_texts(docs, least_share=least_share).collect()}
+    for i, text in enumerate(texts):
+        score = np.log(single[text[0]] / total) if text else 0
+        for pair in zip(text, text[1:]):
+            seen = double[pair]
+            score += np.log(seen / single[pair[0]] if seen > 1 else 0.4 * single[pair[1]] / total)
+        assert found[i] == pytest.approx(score)
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for operator in (
