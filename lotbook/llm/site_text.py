@@ -1,8 +1,8 @@
 """Main text of web pages, without what a site repeats on its pages.
 
-Every element's subtree gets a hash.  Spark counts on how many pages of a host
-each subtree occurs; those on many pages are the site's template and are
-deleted.  Elements that are never article text, by tag, role or class, go too.
+Every element's subtree outside articles gets a hash.  Spark counts on how many
+different pages of a host each subtree occurs; those on a large share of them
+are the site's template and are deleted.  Elements that are never article text, by tag, role or class, go too.
 """
 
 from __future__ import annotations
@@ -106,11 +106,11 @@ def parse(html: str) -> Element:
     return root
 
 
-def subtree_hashes(root: Element) -> dict[int, Element]:
-    """Hash of tag and content of every block element that may be template.
+def subtree_hashes(root: Element) -> tuple[int, dict[int, Element]]:
+    """Hash of the page's content, and of tag and content of every block element that may be template.
 
-    Headings and paragraphs of an article are its text, on however many pages
-    they are, and have none; nor has anything that holds an article.
+    What is in an article is its text, on however many pages it is, and has
+    none; nor has anything that holds an article.
     """
     found: dict[int, Element] = {}
     order: list[tuple[Element, bool]] = []
@@ -132,15 +132,14 @@ def subtree_hashes(root: Element) -> dict[int, Element]:
                 state.update(own.to_bytes(8, "little"))
                 holds = holds or inner
         hashes[id(element)] = state.intdigest(), holds
-        text = article and element.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre")
-        if not (holds or text or element.aside or element.tag in INLINE):
+        if not (holds or article or element.aside or element.tag in INLINE):
             found[state.intdigest() - (1 << 63)] = element
-    return found
+    return hashes[id(root)][0] - (1 << 63), found
 
 
 def main_text(root: Element, template: set[int]) -> str:
     """Blocks of text, one per line; of a page with articles, only what is in them."""
-    dropped = {id(e) for h, e in subtree_hashes(root).items() if h in template} if template else set()
+    dropped = {id(e) for h, e in subtree_hashes(root)[1].items() if h in template} if template else set()
     blocks: list[tuple[bool, list[str]]] = [(False, [])]
     stack: list[tuple[object, bool]] = [(root, False)]
     while stack:
@@ -168,10 +167,12 @@ def host_of(url: str | None) -> str:
         return ""
 
 
-def extract_main_text(pages: DataFrame, least_pages: int = 10) -> DataFrame:
+def extract_main_text(pages: DataFrame, least_share: float = 0.5, least_pages: int = 3) -> DataFrame:
     """(page_id, url, text, n_chars) for every row of ``pages`` (page_id, url, html).
 
-    A subtree on ``least_pages`` pages of its host or more is template.  White
+    A subtree outside articles is template if it is on ``least_share`` of its
+    host's pages and on ``least_pages`` of them at least, where pages with equal
+    content count as one.  White
     space inside a block becomes one space, character references are decoded,
     blocks are joined by line feeds.  A null, empty or text-free page has an
     empty text.  Rows that share a page_id share their template parts; other
@@ -181,19 +182,34 @@ def extract_main_text(pages: DataFrame, least_pages: int = 10) -> DataFrame:
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, hosts, hashes = [], [], []
+            ids, hosts, contents, hashes = [], [], [], []
             for page, url, html in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "html"))):
-                own = list(subtree_hashes(parse(html or "")))
+                content, found = subtree_hashes(parse(html or ""))
+                own = [None, *found]  # None stands for the page itself
                 ids += [page] * len(own)
                 hosts += [host_of(url)] * len(own)
+                contents += [content] * len(own)
                 hashes += own
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(hosts, pa.string()), pa.array(hashes, pa.int64())],
-                ["page_id", "host", "subtree"],
+                [
+                    pa.array(ids, pa.int64()),
+                    pa.array(hosts, pa.string()),
+                    pa.array(contents, pa.int64()),
+                    pa.array(hashes, pa.int64()),
+                ],
+                ["page_id", "host", "content", "subtree"],
             )
 
-    subtrees = pages.mapInArrow(outline, "page_id long, host string, subtree long")
-    template = subtrees.groupBy("host", "subtree").count().where(F.col("count") >= least_pages)
+    subtrees = pages.mapInArrow(outline, "page_id long, host string, content long, subtree long")
+    places = subtrees.select("host", "content", "subtree").distinct().groupBy("host", "subtree").count()
+    places = places.where(F.col("count") >= least_pages)
+    hosts = places.where("subtree is null").select("host", F.col("count").alias("host_pages"))
+    template = (
+        places.where("subtree is not null")
+        .join(hosts, "host")
+        .where(F.col("count") >= least_share * F.col("host_pages"))
+        .select("host", "subtree")
+    )
     marked = (
         subtrees.join(template, ["host", "subtree"])
         .groupBy(F.col("page_id").alias("its_page"))

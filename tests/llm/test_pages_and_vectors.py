@@ -27,6 +27,20 @@ def test_template_of_a_host_goes(spark):
     assert (found[100].text, found[101].text, found[102].n_chars) == ("Same box", "", 0)
 
 
+def test_only_what_most_pages_of_a_host_share_is_template(spark):
+    def texts(htmls: list[str]) -> list[str]:
+        pages = [(i, "http://h.example/", html) for i, html in enumerate(htmls)]
+        found = extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+        return [r.text for r in sorted(found)]
+
+    recipes = [f"<article><ul><li>Salt</li><li>Spice {i}</li></ul></article>" for i in range(12)]
+    assert texts(recipes) == [f"Salt\nSpice {i}" for i in range(12)]
+    few = [f"<div>{'<div>Salt</div>' if i < 10 else ''}<div>Own {i}</div></div>" for i in range(30)]
+    assert texts(few)[0] == "Salt\nOwn 0"
+    assert texts(["<div>One page</div>"] * 12) == ["One page"] * 12
+    assert texts([f"<div>Box</div><div>Own {i}</div>" for i in range(4)]) == [f"Own {i}" for i in range(4)]
+
+
 def test_archives_give_back_every_page(spark):
     rng = random.Random(3)
     long = "x\r\n\r\ny\r\n" * 30
