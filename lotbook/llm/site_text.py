@@ -22,15 +22,21 @@ MARKUP = re.compile(
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:[^>"']|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+>""",
     re.I | re.S,
 )
-LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+LABEL = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Elements that are never article text.
 ASIDE_TAGS = frozenset("nav footer aside form button select dialog head menu object canvas".split())
-#: Words in class, id or role of elements that are never article text.
-ASIDE_WORDS = frozenset(
-    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent contentinfo "
-    "cookie cookies disqus footer menu navbar navigation nav newsletter notice popup promo related replies search "
-    "share sharing sidebar social sponsored subscribe toolbar widget".split()
+#: Class names, ids and roles of elements that are not article text.
+ASIDE_NAMES = frozenset(
+    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs consent contentinfo "
+    "cookie cookies footer menu navbar navigation nav newsletter notice popup promo related search "
+    "share sharing sidebar social sponsored subscribe toolbar widget cookie-banner cookie-notice main-nav nav-menu "
+    "related-articles related-posts share-buttons site-footer site-nav social-links social-share widget-area".split()
 )
+#: As ASIDE_NAMES, for readers' comments, which may be articles of their own.
+COMMENT_NAMES = frozenset("comment comments comment-list comments-area disqus replies".split())
+ALL_NAMES = ASIDE_NAMES | COMMENT_NAMES
+#: Elements that are article text whatever they are called.
+TEXT_TAGS = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike "
     "strong sub sup time tt u var wbr".split()
@@ -51,20 +57,20 @@ SMALL = INLINE | {"p", "li"}
 
 
 class Element:
-    """An element with its children in order: elements and texts."""
+    """An element with its children in order: elements and texts.
 
-    __slots__ = ("tag", "aside", "parts")
+    ``named`` says that it is an aside by its names alone, so not if it holds an article.
+    """
 
-    def __init__(self, tag: str, aside: bool):
-        self.tag, self.aside, self.parts = tag, aside, []
+    __slots__ = ("tag", "aside", "named", "parts")
 
+    def __init__(self, tag: str, aside: bool, named: bool = False):
+        self.tag, self.aside, self.named, self.parts = tag, aside or named, named, []
 
-def _aside(tag: str, rest: str) -> bool:
-    if tag in ASIDE_TAGS:
-        return True
-    return any(
-        word in ASIDE_WORDS for label in LABEL.findall(rest) for word in re.split(r"[^a-z]+", label.lower())
-    )
+
+def _names(rest: str) -> set[str]:
+    """Class names, ids and roles in a tag, in lower case."""
+    return {name for label in LABEL.findall(rest) for name in label.strip("\"'").lower().split()}
 
 
 def parse(html: str) -> Element:
@@ -72,6 +78,7 @@ def parse(html: str) -> Element:
     root = Element("", False)
     stack = [root]
     at = 0
+    articles = False
     for mark in MARKUP.finditer(html):
         if mark.start() > at:
             stack[-1].parts.append(html[at : mark.start()])
@@ -99,7 +106,15 @@ def parse(html: str) -> Element:
             if stack[depth].tag not in INLINE and stack[depth].tag != "p":
                 break
         site_header = tag == "header" and not any(e.tag in ("article", "main") for e in stack)
-        element = Element(tag, site_header or _aside(tag, mark["rest"]))
+        names = set() if tag in TEXT_TAGS else _names(mark["rest"])
+        comments = articles and not names.isdisjoint(COMMENT_NAMES)
+        named = not comments and not names.isdisjoint(ALL_NAMES)
+        element = Element(tag, site_header or tag in ASIDE_TAGS or comments, named)
+        if tag in ("article", "main"):
+            for holder in stack:
+                if holder.named:
+                    holder.aside = holder.tag in ASIDE_TAGS
+            articles = articles or tag == "article"
         stack[-1].parts.append(element)
         stack.append(element)
     stack[-1].parts.append(html[at:] if not html[at:].startswith("<") else "")

@@ -19,6 +19,20 @@ def test_main_text_of_an_article():
     assert main_text(parse(html), set()) == "Head & line\nOne two\nThree four"
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        '<body class="right-sidebar"><p>Text</p></body>',
+        '<body class="sidebar"><article class="post comments"><p>Text</p></article></body>',
+        '<div class="widget"><article>Text</article></div><div class="comments"><article>first!</article></div>',
+        '<article><h2 id="related">Text</h2><div class="big sidebar">no</div></article>',
+        '<div id="social-effects" data-role="menu">Text</div>',
+    ],
+)
+def test_names_of_asides_do_not_remove_articles(html):
+    assert main_text(parse(html), set()) == "Text"
+
+
 def test_template_of_a_host_goes(spark):
     pages = [(i, f"http://h.example/{i}", f"<div><div>Same box</div><div>Own text {i}</div></div>") for i in range(12)]
     pages += [(100, "http://other.example/", "<div>Same box</div>"), (101, None, None), (102, "http://[", "")]
