@@ -8,9 +8,11 @@ tuples of position and common-prefix length with the entry before, so the
 common prefixes come out with the order and no second pass over the text is
 needed.  The small problem is solved by the same routine, recursively.
 
-The queue and all other long arrays are mapped from unnamed temporary files
-once they exceed ``MEMORY_BYTES``: they are written and read front to back per
-character, which suits a disk, and vanish with the process.
+The queue, its output and the text are mapped from unnamed temporary files once
+they exceed ``MEMORY_BYTES``: they are written and read front to back per
+character, which suits a disk, and vanish with the process.  Run lengths, type
+flags and the final order stay in memory, so a text must be a part of a corpus
+of bounded size.
 """
 
 from __future__ import annotations

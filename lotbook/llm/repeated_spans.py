@@ -5,7 +5,8 @@ hash among its short substrings.  Equal strings hold equal anchors, so text
 around anchors that occur once cannot repeat and is never moved.  What lies
 around the others is dealt out by anchor and its suffixes are sorted by
 external induced sorting; neighbours with a common prefix of ``length`` bytes
-are the repeated strings.
+are the repeated strings.  An anchor in very many places would make one sort
+grow with the corpus; the strings around it are dealt out and counted one by one.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from lotbook.llm.storage import stored
 
 ANCHOR_BYTES = 48
 SHARD_BYTES = 4 << 20
+#: Places of an anchor beyond which what lies around it is not sorted in one task.
+CROWD = 10_000
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -82,6 +85,31 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def crowded_spans(texts: DataFrame, crowded: np.ndarray, length: int) -> DataFrame:
+    """(doc_id, spans): each string of ``length`` bytes with one of the ``crowded`` anchors that occurs again."""
+    shared = texts.sparkSession.sparkContext.broadcast(crowded)
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, offsets in textcols.blocks(batch, "text"):
+                hashes, first, count, row = anchors(data, offsets, length)
+                at = np.flatnonzero(np.isin(hashes.view(np.int64), shared.value))
+                first, count, row = first[at], count[at], row[at]
+                start = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+                row = np.repeat(row, count)
+                begin = start + offsets[row]
+                string = textcols.span_hashes(data, begin, begin + length).view(np.int64)
+                ids = rows.column("doc_id").take(pa.array(row))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(string), ids, pa.array(start.astype(np.int32))], ["string", "doc_id", "start"]
+                )
+
+    strings = stored(texts.mapInArrow(listed, "string long, doc_id long, start int"), "strings")
+    again = strings.groupBy("string").count().where("count > 1").select("string")
+    span = F.struct("start", (F.col("start") + length).alias("end"))
+    return strings.join(again, "string").select("doc_id", F.array(span).alias("spans"))
+
+
 def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     """(doc_id, starts, ends): maximal byte ranges covered by strings that occur again.
 
@@ -113,13 +141,17 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     again = found.groupBy("anchor").agg(
         F.count("*").alias("places"), (F.min("piece") < F.max("piece")).alias("varied")
     )
-    found = stored(found.join(again.where("places > 1").drop("places"), "anchor"), "anchors")
+    again = again.where("places > 1").select("anchor", "varied", (F.col("places") > CROWD).alias("crowded"))
+    found = stored(found.join(again, "anchor"), "anchors")
     # Around an anchor that looks the same everywhere, all is repeated and there is nothing to sort.
     same = found.where("not varied").select(
         "doc_id", F.array(F.struct(F.col("first").alias("start"), F.expr(f"first + count + {length - 1}").alias("end")))
         .alias("spans")
     )
-    varied = found.where("varied")
+    crowded = found.where("varied and crowded").select("anchor").distinct().toArrow()["anchor"].to_numpy()
+    if len(crowded):
+        same = same.union(crowded_spans(texts, crowded, length))
+    varied = found.where("varied and not crowded")
     distinct = varied.groupBy("anchor", "piece").agg(
         F.min(F.struct("doc_id", "first", "count")).alias("at"), F.count("*").alias("copies")
     )

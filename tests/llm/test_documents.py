@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lotbook.llm import mixing, near_duplicates, packing, quality
+from lotbook.llm import mixing, near_duplicates, packing, quality, repeated_spans
 from lotbook.llm.language import identify_languages
 from lotbook.llm.language_model import score_texts
 from lotbook.llm.mixing import mix_sources
@@ -80,6 +80,22 @@ def test_repeated_strings_equal_a_count_of_all(spark, rows):
         assert row.text == left.decode("utf-8", "ignore")
 
 
+def test_strings_around_a_crowded_anchor(spark, monkeypatch):
+    rng = random.Random(8)
+    line = " ".join(words(rng, 15))
+    texts = [" ".join([*words(rng, 40), line, *words(rng, 40)]) for _ in range(12)]
+    texts += [texts[0][100:] + "!", texts[1][:400] + "?", texts[2]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sorts = remove_repeated_spans(docs, 120).orderBy("doc_id").collect()
+    monkeypatch.setattr(repeated_spans, "CROWD", 5)
+    counted = []
+    count = repeated_spans.crowded_spans
+    monkeypatch.setattr(repeated_spans, "crowded_spans", lambda *given: counted.append(given[1]) or count(*given))
+    assert remove_repeated_spans(docs, 120).orderBy("doc_id").collect() == sorts
+    assert len(counted[0]) > 0
+    assert sum(r.n_removed > 0 for r in sorts) == 6
+
+
 def test_quality_counts_and_verdicts(spark):
     good = [(i, " ".join(words(random.Random(i), 150)) + ".") for i in range(60)]
     noisy = [(100 + i, " ".join(w + "***" for w in words(random.Random(i), 150))) for i in range(15)]
