@@ -9,6 +9,7 @@ runs through a loser tree.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -100,9 +101,15 @@ def url_key(url: str) -> str:
 
 
 def _capture(header: bytes, block: bytes) -> tuple:
+    """Index row of a record; a response whose payload is not what its headers say is an error."""
     fields = dict(line.split(": ", 1) for line in header.decode("utf-8", "replace").split("\r\n")[1:] if ": " in line)
-    http = block.partition(BREAK.encode())[0].decode("ascii", "replace")
-    length = int(http.rpartition("Content-Length: ")[2])
+    http, _, payload = block.partition(BREAK.encode())
+    length = int(http.rpartition(b"Content-Length: ")[2])
+    digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
+    if fields["WARC-Type"] == "response":
+        found = len(payload), hashlib.sha256(payload).hexdigest()
+        if found != (length, digest):
+            raise ValueError(f"damaged payload in record {fields.get('WARC-Record-ID')}")
 
     def page(name: str) -> int | None:
         number = fields.get(name, "").removeprefix("<urn:page:").removesuffix(">")
@@ -113,7 +120,7 @@ def _capture(header: bytes, block: bytes) -> tuple:
         fields["WARC-Date"],
         page("WARC-Record-ID"),
         fields["WARC-Type"],
-        fields["WARC-Payload-Digest"].removeprefix("sha256:"),
+        digest,
         length,
         page("WARC-Refers-To"),
     )

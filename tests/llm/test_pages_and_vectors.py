@@ -75,6 +75,17 @@ def test_archives_give_back_every_page(spark):
         assert (row.record_type, row.refers_to) == (("revisit", first[data]) if again else ("response", None))
 
 
+def test_damaged_payloads_are_found():
+    # A made-up record, damaged on purpose.
+    digest = hashlib.sha256(b"page").hexdigest()
+    header = f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Date: t\r\nWARC-Payload-Digest: sha256:{digest}".encode()
+    http = b"HTTP/1.1 200 OK\r\nContent-Length: 4\r\n\r\n"
+    assert warc._capture(header, http + b"page")[4:6] == (digest, 4)
+    for payload in (b"pagf", b"pag", b""):
+        with pytest.raises(ValueError, match="damaged"):
+            warc._capture(header, http + payload)
+
+
 @pytest.mark.parametrize("runs", [0, 1, 2, 3, 7])
 def test_loser_tree_merges_runs(runs):
     rng = random.Random(runs)
