@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotbook.llm import textcols
-from lotbook.llm.induced_sort import suffix_order
+from lotbook.llm.induced_sort import CAP, suffix_order
 from lotbook.llm.storage import stored
 
 ANCHOR_BYTES = 48
@@ -115,8 +115,11 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
 
     ``docs`` has (doc_id, text), doc_id unique and not null.  A string counts if
     the same ``length`` bytes start anywhere else, in the same document too.
-    Documents without such strings, null and short texts have no row.
+    Documents without such strings, null and short texts have no row.  The sort
+    compares up to CAP bytes, so a greater ``length`` is an error.
     """
+    if length > CAP:
+        raise ValueError(f"length is {length}, but can be {CAP} at most")
     texts = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -96,6 +96,11 @@ def test_strings_around_a_crowded_anchor(spark, monkeypatch):
     assert sum(r.n_removed > 0 for r in sorts) == 6
 
 
+def test_lengths_beyond_the_sort_are_refused(spark, rows):
+    with pytest.raises(ValueError, match="254 at most"):
+        remove_repeated_spans(spark.createDataFrame(rows, SCHEMA), 255)
+
+
 def test_quality_counts_and_verdicts(spark):
     good = [(i, " ".join(words(random.Random(i), 150)) + ".") for i in range(60)]
     noisy = [(100 + i, " ".join(w + "***" for w in words(random.Random(i), 150))) for i in range(15)]
