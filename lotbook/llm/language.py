@@ -164,14 +164,23 @@ def train(texts: list[bytes], languages: list[str], rounds: int = 120, rows: int
 
 
 def labelled_sample(docs: DataFrame, per_language: int, sample_bytes: int) -> tuple[list[bytes], list[str]]:
-    """About ``per_language`` texts of each language, chosen by a hash of doc_id, at most ``sample_bytes`` of each."""
+    """About ``per_language`` texts of each language, chosen by a hash of doc_id, at most ``sample_bytes`` of each.
+
+    Longer texts give windows spread over their whole length, placed by a hash of doc_id.
+    """
     known = docs.where("lang is not null and text is not null and length(text) > 0")
     counts = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
     if not counts:
         return [], []
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
     pairs = [x for lang, n in counts.items() for x in (F.lit(lang), F.lit(per_language / n))]
-    part = F.substring(F.encode("text", "UTF-8"), 1, sample_bytes).alias("part")
+    whole, size = F.encode("text", "UTF-8"), F.octet_length("text")
+    count = max(sample_bytes // WINDOW, 1)
+    windows = []
+    for k in range(count):
+        place = (k + F.pmod(F.xxhash64("doc_id", F.lit(k)), F.lit(1024)) / 1024) / count
+        windows.append(F.substr(whole, (F.floor((size - WINDOW) * place) + 1).cast("int"), F.lit(WINDOW)))
+    part = F.when(size <= sample_bytes, whole).otherwise(F.concat(*windows)).alias("part")
     rows = known.where(share < F.create_map(*pairs)[F.col("lang")]).select("doc_id", "lang", part).collect()
     rows.sort(key=lambda row: (row["doc_id"] is None, row["doc_id"], bytes(row["part"])))
     return [bytes(row["part"]) for row in rows], [row["lang"] for row in rows]

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotbook.llm import mixing, near_duplicates, packing, quality, repeated_spans
-from lotbook.llm.language import identify_languages
+from lotbook.llm.language import identify_languages, labelled_sample
 from lotbook.llm.language_model import score_texts
 from lotbook.llm.mixing import mix_sources
 from lotbook.llm.repeated_spans import remove_repeated_spans
@@ -181,6 +181,15 @@ def test_held_out_languages(spark):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_training_windows_come_from_whole_texts(spark):
+    texts = ["h" * 3000 + "b" * 27000, "short"]
+    docs = spark.createDataFrame([(i, t, "aa") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    (long, short), _ = labelled_sample(docs, 2, 2000)
+    assert short == b"short"
+    assert 1900 < len(long) <= 2000
+    assert 0.8 < long.count(b"b") / len(long) < 1
+
+
 def test_scores_back_off_to_single_words(spark):
     texts = {1: "a b a b", 2: "a c", 3: "", 4: None}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
