@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lotbook.llm.language import identify_languages
 from lotbook.llm.language_model import score_texts
+from lotbook.llm.licenses import scan_licenses
+from lotbook.llm.middle import fill_in_middle
 from lotbook.llm.mixing import mix_sources
 from lotbook.llm.near_duplicates import near_duplicates
 from lotbook.llm.nearest import top_inner_products
@@ -15,6 +17,7 @@ from lotbook.llm.quality import rate_quality
 from lotbook.llm.repeated_spans import remove_repeated_spans
 from lotbook.llm.site_text import extract_main_text
 from lotbook.llm.warc import archive_pages
+from lotbook.llm.whitening import whiten
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -69,3 +72,32 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score of every document under a word-pair model of all documents."""
     return score_texts(spark.read.parquet(f"{root}/documents.parquet"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """First eight whitened coordinates of every embedding, one row each.
+
+    ``deviation`` is null where it exceeds a long; ``exact_deviation`` always has it.
+    """
+    rows = whiten(spark.read.parquet(f"{root}/embeddings.parquet").select("vec_id", "embedding"))
+    component = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "of")
+    return rows.select("*", component).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        "n",
+        F.expr("try_cast(deviation as long)").alias("deviation"),
+        F.col("of.whitened").alias("whitened"),
+        F.col("of.explained").alias("explained"),
+        "identity_error",
+        F.col("deviation").alias("exact_deviation"),
+    )
+
+
+def middle_filling_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Cuts, form and checksums of every document's fill-in-the-middle text."""
+    return fill_in_middle(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")).drop("text", "output")
+
+
+def license_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Licenses that every document names or grants."""
+    return scan_licenses(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")).drop("text")

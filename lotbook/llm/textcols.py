@@ -86,9 +86,11 @@ def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return total[offsets[1:]] - total[offsets[:-1]]
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(starts, ends, word offsets per row) of runs of bytes other than ASCII white space."""
-    inside = ~SPACE[data]
+def words(
+    data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(starts, ends, word offsets per row) of runs of bytes other than those ``apart`` (ASCII white space)."""
+    inside = ~apart[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     edges = offsets[:-1][offsets[:-1] < len(data)]
