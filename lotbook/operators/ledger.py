@@ -31,8 +31,10 @@ LOT_KEY = ("username", "scrip_name")
 TRADE_ORDER = ("datetime", "exchange", "segment", "symbol", "side", "amount", "quantity",
                "price", "expiry_date")
 DEFAULT_AS_OF = "2025-12-31 23:59:59"
-# Width, in units, of one bucket of the quantity axis in the matching sweep.
+# Least width, in units, of one bucket of the quantity axis in the matching sweep,
+# and most buckets of a lot key: keys that trade more have wider ones.
 QUANTITY_BUCKET = 10_000
+MOST_BUCKETS = 4096
 
 
 def as_of_ts(as_of: str) -> Column:
@@ -57,7 +59,7 @@ def sequence(trades: DataFrame, lot_key: Sequence[str] = LOT_KEY,
     """Number each key's trades (``seq``) and give each its unit interval.
 
     Adds ``q`` (decimal quantity), ``seq``, ``lo``/``hi`` on its own side's
-    axis, the key totals ``bought``/``sold``/``n_trades`` and the first
+    axis, ``held`` (signed position after the trade), the key totals ``bought``/``sold``/``n_trades`` and the first
     trade's ``first_symbol``, ``first_exchange``, ``first_segment`` and
     ``first_expiry``.  ``order`` replaces the replay order; it must follow time.
     """
@@ -74,6 +76,7 @@ def sequence(trades: DataFrame, lot_key: Sequence[str] = LOT_KEY,
                       "first_segment": F.col("segment"), "first_expiry": F.col("expiry_date")})
     hi = F.when(buy, F.col("cum_buy")).otherwise(F.col("cum_sell"))
     return (out.withColumn("hi", hi).withColumn("lo", hi - F.col("q"))
+            .withColumn("held", F.col("cum_buy") - F.col("cum_sell"))
             .withColumnRenamed("cum_buy_total", "bought")
             .withColumnRenamed("cum_sell_total", "sold")
             .withColumnRenamed("seq_total", "n_trades")
@@ -126,12 +129,12 @@ def expiry_trades(seq: DataFrame, lot_key: Sequence[str], as_of: str = DEFAULT_A
         F.lit(0).cast("decimal(18,4)").alias("price_d"),
         F.col("first_exchange").alias("exchange"),
         F.col("first_segment").alias("segment"),
-        lo.alias("lo"), (lo + q).alias("hi"))
+        lo.alias("lo"), (lo + q).alias("hi"), "bought", "sold")
 
 
 def _events(seq: DataFrame, lot_key: Sequence[str], expiries: DataFrame | None) -> DataFrame:
     cols = [*lot_key, "seq", "datetime", "match_side", "side", "q", "price_d",
-            *_other_names(lot_key), "exchange", "segment", "lo", "hi"]
+            *_other_names(lot_key), "exchange", "segment", "lo", "hi", "bought", "sold"]
     ev = seq.withColumn("price_d", qty("price")).select(*cols)
     if expiries is not None:
         ev = ev.unionByName(expiries.select(*cols))
@@ -144,14 +147,15 @@ def match_slices(events: DataFrame, lot_key: Sequence[str],
 
     The sweep orders both sides by ``(lo, side)`` and carries the latest buy
     and sell forward; a row starts a slice when both carried intervals extend
-    past its ``lo``.  Buckets of ``quantity_bucket`` units split a long key
-    into independent tasks.
+    past its ``lo``.  Buckets of ``quantity_bucket`` units, or of the key's
+    total by MOST_BUCKETS if that is more, split a long key into independent tasks.
     """
     leg = F.struct("seq", "hi", "datetime", "side", "price_d", "scrip_name", "symbol", "exchange",
                    "segment")
     buy = F.col("match_side") == "BUY"
+    width = F.greatest(F.lit(float(quantity_bucket)), F.greatest("bought", "sold").cast("double") / MOST_BUCKETS)
     swept = carry_last(
-        events, list(lot_key), F.floor(F.col("lo") / F.lit(quantity_bucket)),
+        events, list(lot_key), F.floor(F.col("lo").cast("double") / width),
         [F.col("lo"), F.col("match_side")],
         {"b": F.when(buy, leg), "s": F.when(~buy, leg)})
     hit = swept.filter(F.col("b").isNotNull() & F.col("s").isNotNull()
@@ -247,15 +251,14 @@ class Ledger:
         zero = F.lit(0).cast("decimal(28,8)")
         run = running_totals(
             s, self.lot_key, F.to_date("datetime"), [F.col("seq")],
-            sums={"hq": F.col("q") * sign,
-                  "cost": (F.col("q") * qty("price") * sign).cast("decimal(28,8)")
+            sums={"cost": (F.col("q") * qty("price") * sign).cast("decimal(28,8)")
                   + F.coalesce(F.col("pnl_at"), zero)})
-        avg = F.when(F.col("hq") == 0, F.lit(0.0)).otherwise(ratio2(F.col("cost"), F.col("hq")))
+        avg = F.when(F.col("held") == 0, F.lit(0.0)).otherwise(ratio2(F.col("cost"), F.col("held")))
         symbol = [] if "symbol" in self.lot_key else [F.col("first_symbol").alias("symbol")]
         return run.select(
             *self.lot_key, "seq", *symbol,
             F.col("first_exchange").alias("exchange"), F.col("first_segment").alias("segment"),
-            "datetime", round2("hq").alias("holding_quantity"), avg.alias("avg_price"),
+            "datetime", round2("held").alias("holding_quantity"), avg.alias("avg_price"),
             round2("cost").alias("holding_amount"))
 
     def expired_slices(self) -> DataFrame:

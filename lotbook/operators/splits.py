@@ -34,6 +34,7 @@ def stock_splits(bars: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
 def restate(trades: DataFrame, splits: DataFrame) -> DataFrame:
     """``trades`` with quantities in today's shares; ``factor`` also divides their prices.
 
+    ``written`` keeps the quantity as traded, since a fraction of a share may have no end.
     The price keeps its old value, since the quotient may have no end.  Only
     equities split.  A trade on the day of a split is in new shares already.
     """
@@ -42,15 +43,16 @@ def restate(trades: DataFrame, splits: DataFrame) -> DataFrame:
     later = F.filter("splits", lambda s: s["day"] > F.to_date("datetime"))
     factor = F.aggregate(later, F.lit(1.0), lambda product, s: product * s["shares"])
     return (joined.withColumn("factor", F.coalesce(factor, F.lit(1.0)).cast(FACTOR_TYPE))
-            .withColumn("quantity", qty(qty("quantity") * F.col("factor"))).drop("_symbol", "splits"))
+            .withColumn("written", qty("quantity")).withColumn("quantity", qty(qty("quantity") * F.col("factor"))).drop("_symbol", "splits"))
 
 
 def split_adjusted_lots(trades: DataFrame, splits: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Open lots in today's shares and prices; ``seq`` numbers the trades as written."""
     numbered = sequence_trades(ledger_trades(trades, as_of=as_of))
     lots = unmatched(sequence(restate(numbered, splits), order=[F.col("seq")]))
-    cost = F.col("keep") * qty("price")
+    share = (F.col("keep") * qty("price")).cast("decimal(28,8)")
+    whole = round2(F.col("written") * qty("price"))
     return lots.filter(F.col("keep") >= LEAST_REMAINDER).select(
         "username", "scrip_name", "seq", "symbol", "exchange", "segment", "datetime", "side",
         round2("keep").alias("quantity"), ratio2(qty("price"), F.col("factor")).alias("price"),
-        ratio2(cost, F.col("factor")).alias("amount"))
+        F.when(F.col("keep") == F.col("q"), whole).otherwise(ratio2(share, F.col("factor"))).alias("amount"))

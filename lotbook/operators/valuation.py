@@ -67,7 +67,7 @@ def daily_positions(spans: DataFrame) -> DataFrame:
     return days.select(*keys, "date", *POSITION_COLUMNS)
 
 
-def _by_month(spans: DataFrame) -> DataFrame:
+def by_month(spans: DataFrame) -> DataFrame:
     """``spans`` cut at the ends of months, with the first day of each as ``month``."""
     months = F.sequence(F.trunc("start", "month"), F.trunc("end", "month"), F.expr("INTERVAL 1 MONTH"))
     return (spans.withColumn("month", F.explode(months))
@@ -95,7 +95,7 @@ def value_holdings(spans: DataFrame, prices: DataFrame, as_of: str = DEFAULT_AS_
     Spans meet prices by symbol and month and become days afterwards, so a
     month of an unchanged position crosses the network as one row.
     """
-    joined = _by_month(spans).join(bar_months(prices, as_of), ["symbol", "month"], "left")
+    joined = by_month(spans).join(bar_months(prices, as_of), ["symbol", "month"], "left")
     days = joined.withColumn("date", F.explode(F.sequence("start", "end")))
     days = days.withColumn("_bar", F.try_element_at("bars", F.dayofmonth("date")))
     days = days.withColumns({c + "_price": F.col("_bar." + c) for c in OHLC})
@@ -123,7 +123,7 @@ def dividend_income(spans: DataFrame, events: DataFrame) -> DataFrame:
     """
     divs = events.filter(F.col("event") == "DIVIDENDS").select(
         "symbol", "date", "value", F.trunc("date", "month").alias("month"))
-    joined = _by_month(spans).join(divs, ["symbol", "month"]).filter(
+    joined = by_month(spans).join(divs, ["symbol", "month"]).filter(
         F.col("date").between(F.col("start"), F.col("end")))
     amount = cents_product("value", "holding_quantity")
     return (joined.select("username", financial_year("date").alias("financial_year"), "date",

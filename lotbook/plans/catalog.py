@@ -13,13 +13,15 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotbook.operators import (charges, cleaning, conform, forecast, ledger, market, ranges, reconcile,
-                               reports, returns, splits, valuation)
+from lotbook.operators import (charges, cleaning, conform, distribution, forecast, ledger, lifo, market,
+                               performance, periods, ranges, reconcile, reports, restate, returns, splits,
+                               suggest, valuation)
 from lotbook.operators.ledger import realized_columns
 from lotbook.operators.scan import join_keys
 from lotbook.plans import jobs, layers
 from lotbook.plans.context import ALL_SEGMENTS, Inputs, checkpointed, new_run_dir, output_root
 from lotbook.sources import landing, symbol_files, workbooks
+from lotbook.sources.bucketed import BucketedTables
 
 
 def _kept(spark: SparkSession, table: str, df: DataFrame, sort: list[str] | None = None) -> DataFrame:
@@ -68,6 +70,14 @@ def resolve_symbols(spark: SparkSession, root: str) -> DataFrame:
     return r
 
 
+def suggest_symbols(spark: SparkSession, root: str, min_score: float = suggest.MIN_SCORE) -> DataFrame:
+    """Instruments that may be meant by companies whose fills found no symbol."""
+    i = Inputs(spark, root)
+    valid, _ = cleaning.split_valid(cleaning.normalize_trades(cleaning.rename_companies(i.fills, i.table("name_changes"))))
+    unresolved = cleaning.resolve_symbols(valid, i.symbols).filter(~F.col("resolved"))
+    return suggest.suggest_symbols(checkpointed(unresolved.select("company")), i.symbols, min_score)
+
+
 def consolidate_fills(spark: SparkSession, root: str) -> DataFrame:
     """Partial fills merged into one trade per account, second, instrument, side and price."""
     return Inputs(spark, root).trades.select(
@@ -158,6 +168,14 @@ def realized_pnl_by_symbol_key(spark: SparkSession, root: str) -> DataFrame:
                     "pnl_amount", "pnl_percentage")
 
 
+def realized_pnl_lifo(spark: SparkSession, root: str) -> DataFrame:
+    """Realised P&L when each trade closes the newest lots first; the lots left open are written."""
+    trades = Inputs(spark, root).default_ledger.sequenced
+    matched = checkpointed(lifo.lifo_match(trades))
+    _kept(spark, "open_lots_lifo", lifo.open_lots_lifo(matched, trades))
+    return lifo.realized_pnl_lifo(matched, trades)
+
+
 def holdings_by_symbol_key(spark: SparkSession, root: str) -> DataFrame:
     """Open lots keyed by account and symbol, with the key's position after its last trade.
 
@@ -291,7 +309,7 @@ def daily_positions(spark: SparkSession, root: str) -> DataFrame:
 
 def value_holdings(spark: SparkSession, root: str) -> DataFrame:
     """Daily positions valued at the latest bar on or before each day."""
-    return _kept(spark, "daily_holdings", _valued(Inputs(spark, root)), ["username", "date"])
+    return _kept(spark, "daily_holdings", _valued(Inputs(spark, root)))
 
 
 def unrealized_pnl(spark: SparkSession, root: str) -> DataFrame:
@@ -325,6 +343,53 @@ def portfolio_trend(spark: SparkSession, root: str) -> DataFrame:
     return valuation.portfolio_trend(_valued(Inputs(spark, root)))
 
 
+def performance_history(spark: SparkSession, root: str) -> DataFrame:
+    """Daily time-weighted return, growth and fall from the peak of every account."""
+    i = Inputs(spark, root)
+    first = i.default_ledger.sequenced.groupBy("username").agg(F.to_date(F.min("datetime")).alias("date"))
+    return performance.performance_history(first, _spans(i), i.prices, i.as_of)
+
+
+def gain_distribution_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Quartiles of daily unrealised gain per account and financial year, from stored monthly summaries."""
+    stored = _kept(spark, "monthly_gains", distribution.monthly_summaries(portfolio_trend(spark, root)))
+    return distribution.gain_distribution_by_year(stored)
+
+
+def restate_portfolio_trend(spark: SparkSession, root: str, cutoff: str = "2025-09-30 23:59:59") -> DataFrame:
+    """Account days on which rows landed after ``cutoff`` change the trend stored until then.
+
+    The stored trend is updated: accounts that late rows touch are valued anew,
+    all others keep their rows.
+    """
+    i = Inputs(spark, root)
+    bars, present = i.table("price_bars"), restate.landed_by(cutoff)
+    masters = i.table("instruments"), i.table("name_changes")
+
+    def spans_of(fills: DataFrame) -> DataFrame:
+        own = Inputs(spark, root, i.as_of)
+        own.trades = checkpointed(cleaning.build_trades(fills, *masters))
+        return checkpointed(_spans(own))
+
+    def trend(spans: DataFrame, rows: DataFrame) -> DataFrame:
+        return valuation.portfolio_trend(valuation.value_holdings(spans, market.load_price_bars(rows), i.as_of))
+
+    store = BucketedTables(spark, new_run_dir(spark, "restated_trend"), {"portfolio_trend": ("username",)})
+    early = spans_of(i.fills.filter(present))
+    change = store.change("trend", 0)
+    change.replace("portfolio_trend", early.select("username").distinct(), trend(early, bars.filter(present)))
+    change.commit()
+
+    touched = checkpointed(restate.touched_accounts(i.fills.filter(~present), bars.filter(~present), early))
+    change = store.change("trend", 1)
+    before = change.rows_of("portfolio_trend", touched)
+    late = spans_of(i.fills.join(touched, "username", "left_semi"))
+    change.replace("portfolio_trend", touched, trend(late, bars))
+    after = change.rows_of("portfolio_trend", touched)
+    change.commit()
+    return restate.changed_days(before, after)
+
+
 def build_dividend_income(spark: SparkSession, root: str) -> DataFrame:
     """The dividend job: writes and returns dividends from end-of-day holdings."""
     i = Inputs(spark, root)
@@ -375,6 +440,24 @@ def refresh_price_plan(spark: SparkSession, root: str) -> DataFrame:
     return ranges.refresh_price_plan(merged, files, i.table("ticker_overrides"), i.as_of)
 
 
+def holding_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Unbroken periods of holding per instrument; the download plan for their months is written."""
+    i = Inputs(spark, root)
+    spans, prior = checkpointed(_spans(i)), i.table("prior_ranges")
+    merged = ranges.merge_ranges(prior, ranges.attach_isin(ranges.holding_ranges(spans), i.symbols))
+    found = _kept(spark, "holding_periods", periods.holding_periods(spans, prior, merged))
+    files = market.path_columns(i.table("price_bars"), i.fills)
+    _kept(spark, "download_plan", ranges.refresh_price_plan(found, files, i.table("ticker_overrides"), i.as_of))
+    return found
+
+
+def find_incomplete_price_months(spark: SparkSession, root: str) -> DataFrame:
+    """Stored months of prices that lack trading days on which the share was held."""
+    i = Inputs(spark, root)
+    files = market.path_columns(i.table("price_bars"), i.fills)
+    return periods.incomplete_price_months(_spans(i), i.prices, files, i.as_of)
+
+
 # ---------------------------------------------------------------- reports
 
 def holdings_report(spark: SparkSession, root: str) -> DataFrame:
@@ -430,6 +513,12 @@ def realized_pnl_by_year(spark: SparkSession, root: str) -> DataFrame:
     return reports.realized_pnl_by_year(gold_slices(Inputs(spark, root)))
 
 
+def realized_pnl_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Realised P&L net of charges per account, closing year and product."""
+    priced = checkpointed(Inputs(spark, root).ledger(segments=ALL_SEGMENTS, expire=True).priced_slices())
+    return reports.realized_pnl_by_product(priced, charges.charges_by_product(priced))
+
+
 def charges_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per-account totals of each charge component."""
     return reports.charges_summary(
