@@ -31,17 +31,18 @@ CROWD = 10_000
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """(hash, first, count, row): windows first .. first + count - 1 share this anchor.
+    """(hash, first, count, row, place): windows first .. first + count - 1 share this anchor.
 
     Windows are the strings of ``length`` bytes within a row; ``first`` counts
-    from the row's start.  Of equal hashes in a window the first is its anchor.
+    from the row's start and the anchor's ``place`` from ``first``.  Of equal hashes
+    in a window the first is its anchor.
     """
     size = min(ANCHOR_BYTES, length)
     span = length - size + 1
     n = len(data) - length + 1
     empty = np.zeros(0, np.int64)
     if n <= 0:
-        return empty.astype(np.uint64), empty, empty, empty
+        return empty.astype(np.uint64), empty, empty, empty, empty
     starts = np.arange(len(data) - size + 1)
     hashes = textcols.span_hashes(data, starts, starts + size)
     best, where = hashes, starts  # smallest hash from each position on, over a doubling width
@@ -59,30 +60,81 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     counts = np.diff(np.concatenate((cut, [n])))
     real = where[cut] >= 0
     cut, counts = cut[real], counts[real]
-    return hashes[where[cut]], cut - offsets[rows[cut]], counts, rows[cut]
+    return hashes[where[cut]], cut - offsets[rows[cut]], counts, rows[cut], where[cut] - cut
 
 
-def repeated_windows(pieces: list[np.ndarray], counts: np.ndarray, copies: np.ndarray, length: int) -> list[np.ndarray]:
-    """Per piece, whether each of its first ``counts`` windows also starts elsewhere.
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """start, start + 1, ... for ``size`` numbers each, one range after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
-    ``copies`` says how often each piece occurs in the corpus.
-    """
-    sizes = np.array([len(p) + 1 for p in pieces])
+
+def sorted_repeats(data: np.ndarray, starts: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
+    """Whether each of ``counts`` windows from each of ``starts`` has an equal among all of them."""
+    sizes = counts + length
     text = np.ones(int(sizes.sum()), np.uint16)  # pieces end with 1, bytes are 2 to 257
-    starts = np.concatenate(([0], np.cumsum(sizes)))
-    for start, piece in zip(starts, pieces):
-        text[start : start + len(piece)] = piece.astype(np.uint16) + 2
+    at = np.cumsum(sizes) - sizes
+    text[_ranges(at, sizes - 1)] = data[_ranges(starts, sizes - 1)].astype(np.uint16) + 2
     order, common = suffix_order(text, 258)
     long = common >= length
     long[:-1] |= long[1:]
     repeated = np.zeros(len(text), bool)
     repeated[order[long]] = True
-    return [repeated[s : s + c] | (k > 1) for s, c, k in zip(starts, counts, copies)]
+    return repeated[_ranges(at, counts)]
+
 
+def repeated_windows(
+    data: np.ndarray, offsets: np.ndarray, counts: np.ndarray, places: np.ndarray, copies: np.ndarray, length: int
+) -> np.ndarray:
+    """Whether each of the pieces' first ``counts`` windows also starts elsewhere, one piece after the other.
 
-def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    edges = np.flatnonzero(np.diff(np.concatenate(([0], flags.astype(np.int8), [0]))))
-    return edges[::2], edges[1::2]
+    ``copies`` says how often each piece occurs in the corpus, ``places`` where its anchor stands.
+
+    Windows are told apart by where they hold the anchor, in their first or second half.
+    All windows of a half share a core of more than half their length, and equal windows have equal cores.
+    Only pieces with equal cores and different text around them need to be sorted.
+    """
+    span = length - min(ANCHOR_BYTES, length) + 1
+    windows = np.cumsum(counts) - counts
+    repeated = np.zeros(int(counts.sum()), bool)
+    halves = []
+    for low, high in ((0, span // 2), (span // 2, span)):  # the anchor's place in the window
+        first = np.maximum(places - high + 1, 0)
+        n = np.minimum(places - low, counts - 1) - first + 1
+        own = np.flatnonzero(n > 0)
+        anchor = offsets[own] + places[own]
+        core = textcols.span_hashes(data, anchor - low, anchor - high + 1 + length) ^ np.uint64(low)
+        halves.append((own, first[own], n[own], core))
+    own, first, n, core = (np.concatenate(parts) for parts in zip(*halves))
+    if not len(own):
+        return repeated
+    start = offsets[own] + first
+    text = textcols.span_hashes(data, start, start + n + length - 1)
+    turn = np.lexsort((text, core))
+    own, first, n, core, start, text = (x[turn] for x in (own, first, n, core, start, text))
+
+    new_core = np.concatenate(([True], core[1:] != core[:-1]))
+    new_text = new_core | np.concatenate(([True], text[1:] != text[:-1]))
+    which, one = np.cumsum(new_text) - 1, np.flatnonzero(new_text)
+    often = np.bincount(which, copies[own]) > 1
+    group = np.cumsum(new_core)[one]
+    wanted = (np.bincount(group)[group] > 1) & (np.bincount(group, ~often)[group] > 0)
+    found = np.repeat(often, n[one])
+    if wanted.any():
+        found[np.repeat(wanted, n[one])] |= sorted_repeats(data, start[one[wanted]], n[one[wanted]], length)
+    repeated[_ranges(windows[own] + first, n)] = found[_ranges((np.cumsum(n[one]) - n[one])[which], n)]
+    return repeated
+
+
+def _runs(flags: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(starts, ends, offsets per piece) of runs of true flags within each piece's ``counts`` flags."""
+    spaced = np.zeros(len(flags) + len(counts) + 1, np.int8)  # a gap before each piece and one at the end
+    begin = np.cumsum(counts + 1) - counts
+    spaced[_ranges(begin, counts)] = flags
+    edges = np.flatnonzero(np.diff(spaced))
+    starts, ends = edges[::2] + 1, edges[1::2] + 1
+    piece = np.searchsorted(begin, starts, "right") - 1
+    offsets = np.searchsorted(piece, np.arange(len(counts) + 1))
+    return starts - begin[piece], ends - begin[piece], offsets
 
 
 def crowded_spans(texts: DataFrame, crowded: np.ndarray, length: int) -> DataFrame:
@@ -92,7 +144,7 @@ def crowded_spans(texts: DataFrame, crowded: np.ndarray, length: int) -> DataFra
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in textcols.blocks(batch, "text"):
-                hashes, first, count, row = anchors(data, offsets, length)
+                hashes, first, count, row, _ = anchors(data, offsets, length)
                 at = np.flatnonzero(np.isin(hashes.view(np.int64), shared.value))
                 first, count, row = first[at], count[at], row[at]
                 start = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
@@ -125,7 +177,7 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in textcols.blocks(batch, "text"):
-                hashes, first, count, row = anchors(data, offsets, length)
+                hashes, first, count, row, place = anchors(data, offsets, length)
                 begin = first + offsets[row]
                 piece = textcols.span_hashes(data, begin, begin + count + length - 1)
                 yield pa.RecordBatch.from_arrays(
@@ -135,11 +187,12 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
                         rows.column("doc_id").take(pa.array(row)),
                         pa.array(first.astype(np.int32)),
                         pa.array(count.astype(np.int32)),
+                        pa.array(place.astype(np.int32)),
                     ],
-                    ["anchor", "piece", "doc_id", "first", "count"],
+                    ["anchor", "piece", "doc_id", "first", "count", "place"],
                 )
 
-    schema = "anchor long, piece long, doc_id long, first int, count int"
+    schema = "anchor long, piece long, doc_id long, first int, count int, place int"
     found = texts.mapInArrow(find, schema)
     again = found.groupBy("anchor").agg(
         F.count("*").alias("places"), (F.min("piece") < F.max("piece")).alias("varied")
@@ -156,32 +209,28 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
         same = same.union(crowded_spans(texts, crowded, length))
     varied = found.where("varied and not crowded")
     distinct = varied.groupBy("anchor", "piece").agg(
-        F.min(F.struct("doc_id", "first", "count")).alias("at"), F.count("*").alias("copies")
+        F.min(F.struct("doc_id", "first", "count", "place")).alias("at"), F.count("*").alias("copies")
     )
     wanted = distinct.groupBy("at.doc_id").agg(
-        F.collect_list(F.struct("anchor", "piece", "at.first", "at.count", "copies")).alias("pieces")
+        F.collect_list(F.struct("anchor", "piece", "at.first", "at.count", "at.place", "copies")).alias("pieces")
     )
     cut = F.expr(f"substring(text, piece.first + 1, piece.count + {length - 1})")
     pieces = (
         texts.join(wanted.hint("shuffle_hash"), "doc_id")
         .select("text", F.explode("pieces").alias("piece"))
-        .select("piece.anchor", "piece.piece", "piece.count", "piece.copies", cut.alias("text"))
+        .select("piece.anchor", "piece.piece", "piece.count", "piece.place", "piece.copies", cut.alias("text"))
     )
     shards = max(1, distinct.count() * 3 * length // 2 // SHARD_BYTES)
 
     def sort_shard(shard: pa.Table) -> pa.Table:
         data, offsets = textcols.flat(shard["text"].combine_chunks())
-        texts = [data[a:b] for a, b in zip(offsets, offsets[1:])]
-        flags = repeated_windows(texts, shard["count"].to_numpy(), shard["copies"].to_numpy(), length)
-        runs = [_runs(f) for f in flags]
-        return pa.table(
-            {
-                "anchor": shard["anchor"],
-                "piece": shard["piece"],
-                "starts": pa.array([r[0].astype(np.int32) for r in runs], pa.list_(pa.int32())),
-                "ends": pa.array([(r[1] + length - 1).astype(np.int32) for r in runs], pa.list_(pa.int32())),
-            }
-        )
+        count, place, copies = (shard[c].to_numpy().astype(np.int64) for c in ("count", "place", "copies"))
+        starts, ends, cuts = _runs(repeated_windows(data, offsets, count, place, copies, length), count)
+        lists = [
+            pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(x.astype(np.int32)))
+            for x in (starts, ends + length - 1)
+        ]
+        return pa.table([shard["anchor"], shard["piece"], *lists], ["anchor", "piece", "starts", "ends"])
 
     spans = (
         pieces.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lotbook.llm import induced_sort, textcols
+from lotbook.llm import induced_sort, repeated_spans, textcols
 from lotbook.llm.tokens import WordEncoder, vocabulary
 
 ODD_TEXTS = ["", None, " \t\n", "a", "a b", "é\x85é b\x0bc", "b\n\nb", "x" * 3000, "A a a A"]
@@ -68,3 +69,28 @@ def test_word_ids_equal_those_of_whole_texts(monkeypatch, remembered):
         ids, cuts = encoder.encode(*textcols.flat(pa.array(texts)))
         for text, a, b in zip(texts, cuts, cuts[1:]):
             assert ids[a:b].tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("length", [60, 90, 200])
+def test_windows_around_an_anchor_repeat_as_counted(length):
+    rng = np.random.default_rng(length)
+    anchor = rng.integers(97, 101, 48)
+    sides = [rng.integers(97, 99, length) for _ in range(4)]  # texts that differ late or early
+    span = length - 48 + 1
+    pieces, counts, places = [], [], []
+    for k in range(60):
+        before, after = (sides[rng.integers(4)].copy() for _ in range(2))
+        before[: rng.integers(length)] = 97 + k % 7
+        after[rng.integers(length) :] = 97 + k % 5
+        place = int(rng.integers(0, span))
+        first = int(rng.integers(0, min(place, 5) + 1))  # some windows belong to other anchors
+        count = place - first + 1 if k % 3 else min(place + 1, 3)
+        pieces.append(np.concatenate((before[length - place :], anchor, after))[: count + length - 1].astype(np.uint8))
+        counts.append(count)
+        places.append(place)
+    data, offsets = np.concatenate(pieces), np.concatenate(([0], np.cumsum([len(p) for p in pieces])))
+    copies = rng.integers(1, 3, len(pieces))
+    found = repeated_spans.repeated_windows(data, offsets, np.array(counts), np.array(places), copies, length)
+    windows = [[(p[i : i + length].tobytes(), place - i) for i in range(n)] for p, n, place in zip(pieces, counts, places)]
+    seen = Counter(w for own, k in zip(windows, copies) for w in own for _ in range(k))
+    assert found.tolist() == [seen[w] > 1 for own in windows for w in own]
