@@ -106,12 +106,13 @@ def _induce(
     size: int,
     wanted: np.ndarray,
     run: np.ndarray,
+    lead: np.ndarray,
     seeds: np.ndarray,
     seed_common: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Order of the ``wanted`` suffixes, each not smaller than its successor, from sorted seeds.
 
-    ``run`` is the number of equal characters that start at each position.
+    ``run`` is the number of equal characters that start at each position, ``lead`` that of those before it.
     Returns positions and common prefixes with the wanted suffix before.
     """
     before = np.flatnonzero(wanted[:-1] & (text[:-1] != text[1:]))
@@ -126,12 +127,10 @@ def _induce(
         own = slice(seed_cut[k], seed_cut[k + 1])
         if not len(items) and own.start == own.stop:
             continue
-        # Runs of one character: the suffix with r more of them comes in round r.
+        # Of runs of one character, the suffix with more of them comes later.
         items = items.astype(np.int64)
-        back = items - 1
-        more = (back >= 0) & (text[back] == text[items]) if len(items) else np.zeros(0, bool)
-        if more.any():
-            items, common = _with_runs(text, items, common, more, run)
+        if lead[items].any():
+            items, common = _with_runs(text, items, common, lead)
         order[done : done + len(items)], order_common[done : done + len(items)] = items, common
         done += len(items)
         placed = np.concatenate((items, seeds[own]))
@@ -164,27 +163,20 @@ def _induce(
 
 
 def _with_runs(
-    text: np.ndarray, items: np.ndarray, common: np.ndarray, more: np.ndarray, run: np.ndarray
+    text: np.ndarray, items: np.ndarray, common: np.ndarray, lead: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Add the suffixes that only put more of the same character in front of ``items``."""
-    chars = text[items].astype(np.int64)
-    parts = [(chars, np.zeros(len(items), np.int64), items, common)]
-    source = np.arange(len(items))
-    rounds = 0
-    while more.any():
-        rounds += 1
-        source, previous = source[more], source
-        own = items[source] - rounds
-        shared = np.full(len(source), min(rounds, CAP), np.uint8)
-        alike = np.flatnonzero(chars[source[1:]] == chars[source[:-1]]) + 1
-        shared[alike] = longer(range_minima(common, source[alike - 1], source[alike]), rounds)
-        parts.append((chars[source], np.full(len(source), rounds), own, shared))
-        more = (own >= 1) & (text[own - 1] == text[own])
-    key, level, items, common = (np.concatenate(x) for x in zip(*parts))
-    if chars[0] == chars[-1]:
-        return items, common
-    turn = np.lexsort((level, key))
-    return items[turn], common[turn]
+    sizes = lead[items].astype(np.int64) + 1
+    source = np.repeat(np.arange(len(items)), sizes)
+    more = np.arange(len(source)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    chars = text[items].astype(np.int64)[source]
+    turn = np.lexsort((more, chars))  # stable, so items stay in order
+    source, more, chars = source[turn], more[turn], chars[turn]
+    shared = np.minimum(more, CAP).astype(np.uint8)
+    shared[more == 0] = common[source[more == 0]]
+    alike = np.flatnonzero((chars[1:] == chars[:-1]) & (more[1:] == more[:-1]) & (more[1:] > 0)) + 1
+    shared[alike] = longer(range_minima(common, source[alike - 1], source[alike]), more[alike])
+    return items[source] - more, shared
 
 
 def suffix_order(text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -208,17 +200,18 @@ def _sorted_suffixes(text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarra
     lengths = np.diff(np.concatenate(([-1], change, [n - 1])))
     ends = np.repeat(np.concatenate((change, [n - 1])), lengths).astype(np.int32)
     run = ends - np.arange(n, dtype=np.int32) + 1
+    lead = np.repeat(lengths, lengths).astype(np.int32) - run
     rising = np.repeat(np.concatenate((text[change] < text[change + 1], [True])), lengths)
     falling = ~rising
     low = np.flatnonzero(rising[1:] & falling[:-1]).astype(np.int32) + 1
 
     def induced(seeds: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, ...]:
-        down, down_common = _induce(text, size, falling, run, seeds, common)
+        down, down_common = _induce(text, size, falling, run, lead, seeds, common)
         mirrored = (size - 1 - text.astype(np.int64)).astype(text.dtype)
         above = np.concatenate(([0], down_common[:0:-1])).astype(np.uint8)
         inner = rising.copy()
         inner[-1] = False
-        up, up_common = _induce(mirrored, size, inner, run, down[::-1], above)
+        up, up_common = _induce(mirrored, size, inner, run, lead, down[::-1], above)
         return down, down_common, up[::-1], np.concatenate(([0], up_common[:0:-1])).astype(np.uint8)
 
     # Name the pieces between low points by their order; equal pieces share a name.

@@ -6,7 +6,8 @@ around anchors that occur once cannot repeat and is never moved.  What lies
 around the others is dealt out by anchor and its suffixes are sorted by
 external induced sorting; neighbours with a common prefix of ``length`` bytes
 are the repeated strings.  An anchor in very many places would make one sort
-grow with the corpus; the strings around it are dealt out and counted one by one.
+grow with the corpus.  The strings around it are told apart by where they hold it:
+those of one range share a longer core, by which they are dealt out instead.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,8 +28,11 @@ from lotbook.llm.storage import stored
 
 ANCHOR_BYTES = 48
 SHARD_BYTES = 4 << 20
-#: Places of an anchor beyond which what lies around it is not sorted in one task.
+#: Places of an anchor beyond which its strings are dealt out by CORES longer cores,
+#: or more in a large corpus, so that at most MOST_CROWDED anchors are treated so.
 CROWD = 10_000
+CORES = 8
+MOST_CROWDED = 1_000_000
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -82,6 +87,27 @@ def sorted_repeats(data: np.ndarray, starts: np.ndarray, counts: np.ndarray, len
     return repeated[_ranges(at, counts)]
 
 
+def by_core(
+    data: np.ndarray, starts: np.ndarray, counts: np.ndarray, places: np.ndarray, length: int, parts: int
+) -> tuple[np.ndarray, ...]:
+    """(piece, first, count, core): windows of each piece by where they hold the anchor, in ``parts`` ranges.
+
+    Pieces have ``counts`` windows from ``starts`` on and their anchor ``places`` after that.  All
+    windows of a range hold the same bytes around the anchor; ``core`` is their hash.
+    Equal windows hold the anchor in the same place and have equal cores.
+    """
+    cuts = np.linspace(0, length - min(ANCHOR_BYTES, length) + 1, parts + 1).astype(int)
+    ranges = []
+    for low, high in zip(cuts, cuts[1:]):
+        first = np.maximum(places - high + 1, 0)
+        n = np.minimum(places - low, counts - 1) - first + 1
+        own = np.flatnonzero((n > 0) & (high > low))
+        anchor = starts[own] + places[own]
+        core = textcols.span_hashes(data, anchor - low, anchor - high + 1 + length)
+        ranges.append((own, first[own], n[own], textcols.mix(core ^ np.uint64(low + 1))))
+    return tuple(np.concatenate(column) for column in zip(*ranges))
+
+
 def repeated_windows(
     data: np.ndarray, offsets: np.ndarray, counts: np.ndarray, places: np.ndarray, copies: np.ndarray, length: int
 ) -> np.ndarray:
@@ -89,22 +115,11 @@ def repeated_windows(
 
     ``copies`` says how often each piece occurs in the corpus, ``places`` where its anchor stands.
 
-    Windows are told apart by where they hold the anchor, in their first or second half.
-    All windows of a half share a core of more than half their length, and equal windows have equal cores.
-    Only pieces with equal cores and different text around them need to be sorted.
+    Only windows with equal cores and different text around them need to be sorted.
     """
-    span = length - min(ANCHOR_BYTES, length) + 1
     windows = np.cumsum(counts) - counts
     repeated = np.zeros(int(counts.sum()), bool)
-    halves = []
-    for low, high in ((0, span // 2), (span // 2, span)):  # the anchor's place in the window
-        first = np.maximum(places - high + 1, 0)
-        n = np.minimum(places - low, counts - 1) - first + 1
-        own = np.flatnonzero(n > 0)
-        anchor = offsets[own] + places[own]
-        core = textcols.span_hashes(data, anchor - low, anchor - high + 1 + length) ^ np.uint64(low)
-        halves.append((own, first[own], n[own], core))
-    own, first, n, core = (np.concatenate(parts) for parts in zip(*halves))
+    own, first, n, core = by_core(data, offsets[:-1], counts, places, length, 2)
     if not len(own):
         return repeated
     start = offsets[own] + first
@@ -137,31 +152,6 @@ def _runs(flags: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts - begin[piece], ends - begin[piece], offsets
 
 
-def crowded_spans(texts: DataFrame, crowded: np.ndarray, length: int) -> DataFrame:
-    """(doc_id, spans): each string of ``length`` bytes with one of the ``crowded`` anchors that occurs again."""
-    shared = texts.sparkSession.sparkContext.broadcast(crowded)
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, data, offsets in textcols.blocks(batch, "text"):
-                hashes, first, count, row, _ = anchors(data, offsets, length)
-                at = np.flatnonzero(np.isin(hashes.view(np.int64), shared.value))
-                first, count, row = first[at], count[at], row[at]
-                start = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-                row = np.repeat(row, count)
-                begin = start + offsets[row]
-                string = textcols.span_hashes(data, begin, begin + length).view(np.int64)
-                ids = rows.column("doc_id").take(pa.array(row))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(string), ids, pa.array(start.astype(np.int32))], ["string", "doc_id", "start"]
-                )
-
-    strings = stored(texts.mapInArrow(listed, "string long, doc_id long, start int"), "strings")
-    again = strings.groupBy("string").count().where("count > 1").select("string")
-    span = F.struct("start", (F.col("start") + length).alias("end"))
-    return strings.join(again, "string").select("doc_id", F.array(span).alias("spans"))
-
-
 def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     """(doc_id, starts, ends): maximal byte ranges covered by strings that occur again.
 
@@ -174,40 +164,45 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
         raise ValueError(f"length is {length}, but can be {CAP} at most")
     texts = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, data, offsets in textcols.blocks(batch, "text"):
-                hashes, first, count, row, place = anchors(data, offsets, length)
-                begin = first + offsets[row]
-                piece = textcols.span_hashes(data, begin, begin + count + length - 1)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(hashes.view(np.int64)),
-                        pa.array(piece.view(np.int64)),
-                        rows.column("doc_id").take(pa.array(row)),
-                        pa.array(first.astype(np.int32)),
-                        pa.array(count.astype(np.int32)),
-                        pa.array(place.astype(np.int32)),
-                    ],
-                    ["anchor", "piece", "doc_id", "first", "count", "place"],
-                )
-
-    schema = "anchor long, piece long, doc_id long, first int, count int, place int"
-    found = texts.mapInArrow(find, schema)
-    again = found.groupBy("anchor").agg(
-        F.count("*").alias("places"), (F.min("piece") < F.max("piece")).alias("varied")
-    )
-    again = again.where("places > 1").select("anchor", "varied", (F.col("places") > CROWD).alias("crowded"))
-    found = stored(found.join(again, "anchor"), "anchors")
+    def pieces_of(crowded: Broadcast | None) -> DataFrame:
+        """Pieces around every anchor, or with longer cores around the ``crowded`` ones alone."""
+
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for rows, data, offsets in textcols.blocks(batch, "text"):
+                    hashes, first, count, row, place = anchors(data, offsets, length)
+                    if crowded is not None:
+                        at = np.flatnonzero(np.isin(hashes.view(np.int64), crowded.value))
+                        first, count, row, place = (x[at] for x in (first, count, row, place))
+                        own, skipped, count, hashes = by_core(data, first + offsets[row], count, place, length, CORES)
+                        first, row, place = first[own] + skipped, row[own], place[own] - skipped
+                    begin = first + offsets[row]
+                    piece = textcols.span_hashes(data, begin, begin + count + length - 1)
+                    ids = rows.column("doc_id").take(pa.array(row))
+                    small = (pa.array(x.astype(np.int32)) for x in (first, count, place))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(hashes.view(np.int64)), pa.array(piece.view(np.int64)), ids, *small],
+                        ["anchor", "piece", "doc_id", "first", "count", "place"],
+                    )
+
+        found = texts.mapInArrow(find, "anchor long, piece long, doc_id long, first int, count int, place int")
+        again = found.groupBy("anchor").agg(
+            F.count("*").alias("places"), (F.min("piece") < F.max("piece")).alias("varied")
+        )
+        return stored(found.join(again.where("places > 1"), "anchor"), "anchors")
+
+    found = pieces_of(None)
+    crowded = F.col("varied") & (F.col("places") > max(CROWD, found.count() // MOST_CROWDED))
+    anchors_to_split = found.where(crowded).select("anchor").distinct().toArrow()["anchor"].to_numpy()
+    if len(anchors_to_split):
+        finer = pieces_of(docs.sparkSession.sparkContext.broadcast(anchors_to_split))
+        found = found.where(~crowded).union(finer)
     # Around an anchor that looks the same everywhere, all is repeated and there is nothing to sort.
     same = found.where("not varied").select(
         "doc_id", F.array(F.struct(F.col("first").alias("start"), F.expr(f"first + count + {length - 1}").alias("end")))
         .alias("spans")
     )
-    crowded = found.where("varied and crowded").select("anchor").distinct().toArrow()["anchor"].to_numpy()
-    if len(crowded):
-        same = same.union(crowded_spans(texts, crowded, length))
-    varied = found.where("varied and not crowded")
+    varied = found.where("varied")
     distinct = varied.groupBy("anchor", "piece").agg(
         F.min(F.struct("doc_id", "first", "count", "place")).alias("at"), F.count("*").alias("copies")
     )

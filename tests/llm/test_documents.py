@@ -61,7 +61,9 @@ def test_near_duplicates_equal_all_pairs(spark, rows, monkeypatch):
         }
 
 
-def test_repeated_strings_equal_a_count_of_all(spark, rows):
+@pytest.mark.parametrize("crowd", [repeated_spans.CROWD, 2])
+def test_repeated_strings_equal_a_count_of_all(spark, rows, monkeypatch, crowd):
+    monkeypatch.setattr(repeated_spans, "CROWD", crowd)
     length = 100
     texts = {r[0]: (r[1] or "").encode() for r in rows}
     seen = Counter(t[i : i + length] for t in texts.values() for i in range(len(t) - length + 1))
@@ -88,11 +90,7 @@ def test_strings_around_a_crowded_anchor(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     sorts = remove_repeated_spans(docs, 120).orderBy("doc_id").collect()
     monkeypatch.setattr(repeated_spans, "CROWD", 5)
-    counted = []
-    count = repeated_spans.crowded_spans
-    monkeypatch.setattr(repeated_spans, "crowded_spans", lambda *given: counted.append(given[1]) or count(*given))
     assert remove_repeated_spans(docs, 120).orderBy("doc_id").collect() == sorts
-    assert len(counted[0]) > 0
     assert sum(r.n_removed > 0 for r in sorts) == 6
 
 
