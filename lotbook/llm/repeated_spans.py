@@ -186,6 +186,8 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
                     )
 
         found = texts.mapInArrow(find, "anchor long, piece long, doc_id long, first int, count int, place int")
+        if crowded is not None:
+            found = stored(found, "cores")  # few rows, so reading them again is cheaper than finding them again
         again = found.groupBy("anchor").agg(
             F.count("*").alias("places"), (F.min("piece") < F.max("piece")).alias("varied")
         )
