@@ -668,6 +668,7 @@ def export_user_reports(spark: SparkSession, root: str) -> DataFrame:
         "profit_and_loss": gold_slices(i),
         "dividends": _dividends(i),
     }
+    datasets = {name: checkpointed(df) for name, df in datasets.items()}  # counted first, then exported
     stamp = datetime.datetime.now().strftime("%Y-%m-%d %H:%M:%S")
     return jobs.export_user_reports(datasets, new_run_dir(spark, "api"), stamp)
 
