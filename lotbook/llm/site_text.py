@@ -2,7 +2,11 @@
 
 Every element's subtree outside articles gets a hash.  Spark counts on how many
 different pages of a host each subtree occurs; those on a large share of them
-are the site's template and are deleted.  Elements that are never article text, by tag, role or class, go too.
+are the site's template and are deleted.  Where a page marks its article, the
+hash of what surrounds it leaves words out, so that a menu or footer is the
+same subtree on every page, whatever it lists; on other pages, where words may
+be the text, it has them.  Elements that are never article text, by tag, role
+or class, go too, which matters for hosts with few pages.
 """
 
 from __future__ import annotations
@@ -52,6 +56,8 @@ ENDS = {
     "th": {"td", "th"},
     "option": {"option"},
 }
+ARTICLES = frozenset(("article", "main"))
+NO_DIGITS = str.maketrans("", "", "0123456789")
 #: End tags of these, when stray, do not reach beyond the enclosing article or page.
 SMALL = INLINE | {"p", "li"}
 
@@ -62,10 +68,10 @@ class Element:
     ``named`` says that it is an aside by its names alone, so not if it holds an article.
     """
 
-    __slots__ = ("tag", "aside", "named", "parts")
+    __slots__ = ("tag", "names", "aside", "named", "parts")
 
-    def __init__(self, tag: str, aside: bool, named: bool = False):
-        self.tag, self.aside, self.named, self.parts = tag, aside or named, named, []
+    def __init__(self, tag: str, names: set[str], aside: bool, named: bool = False):
+        self.tag, self.names, self.aside, self.named, self.parts = tag, names, aside or named, named, []
 
 
 def _names(rest: str) -> set[str]:
@@ -73,9 +79,12 @@ def _names(rest: str) -> set[str]:
     return {name for label in LABEL.findall(rest) for name in label.strip("\"'").lower().split()}
 
 
-def parse(html: str) -> Element:
-    """Tree of a page; unclosed and misnested elements end where their parent does."""
-    root = Element("", False)
+def parse(html: str, hints: bool = True) -> Element:
+    """Tree of a page; unclosed and misnested elements end where their parent does.
+
+    Without ``hints``, no element is an aside by its tag or names.
+    """
+    root = Element("", set(), False)
     stack = [root]
     at = 0
     articles = False
@@ -105,12 +114,12 @@ def parse(html: str) -> Element:
                 break
             if stack[depth].tag not in INLINE and stack[depth].tag != "p":
                 break
-        site_header = tag == "header" and not any(e.tag in ("article", "main") for e in stack)
+        site_header = tag == "header" and not any(e.tag in ARTICLES for e in stack)
         names = set() if tag in TEXT_TAGS else _names(mark["rest"])
         comments = articles and not names.isdisjoint(COMMENT_NAMES)
         named = not comments and not names.isdisjoint(ALL_NAMES)
-        element = Element(tag, site_header or tag in ASIDE_TAGS or comments, named)
-        if tag in ("article", "main"):
+        element = Element(tag, names, hints and (site_header or tag in ASIDE_TAGS or comments), hints and named)
+        if tag in ARTICLES:
             for holder in stack:
                 if holder.named:
                     holder.aside = holder.tag in ASIDE_TAGS
@@ -121,40 +130,55 @@ def parse(html: str) -> Element:
     return root
 
 
-def subtree_hashes(root: Element) -> tuple[int, dict[int, Element]]:
-    """Hash of the page's content, and of tag and content of every block element that may be template.
+def subtree_hashes(root: Element) -> tuple[int, dict[int, list[Element]]]:
+    """Hash of the page's content, and the block elements that may be template by the hash of their subtree.
 
     What is in an article is its text, on however many pages it is, and has
-    none; nor has anything that holds an article.
+    none; nor has anything that holds an article.  On a page with an article, a
+    subtree is its tags and names without digits, equal neighbours taken once;
+    on any other page it is tags and words.
     """
-    found: dict[int, Element] = {}
     order: list[tuple[Element, bool]] = []
     stack = [(root, False)]
     while stack:
         element, article = stack.pop()
         order.append((element, article))
-        article = article or element.tag in ("article", "main")
-        stack += [(p, article) for p in element.parts if isinstance(p, Element) and not element.aside]
-    hashes: dict[int, tuple[int, bool]] = {}
+        article = article or element.tag in ARTICLES
+        stack += [(p, article) for p in element.parts if isinstance(p, Element)]
+    marked = any(element.tag in ARTICLES for element, _ in order)
+    found: dict[int, list[Element]] = {}
+    hashes: dict[int, tuple[int, int, bool]] = {}
     for element, article in reversed(order):
-        state = xxhash.xxh64(element.tag)
-        holds = element.tag in ("article", "main", "body", "html", "")
+        content = xxhash.xxh64(element.tag)
+        holds = element.tag in ARTICLES or element.tag in ("body", "html", "")
+        inner: list[int] = []
         for part in element.parts:
             if isinstance(part, str):
-                state.update(" ".join(part.split()))
-            elif id(part) in hashes:
-                own, inner = hashes[id(part)]
-                state.update(own.to_bytes(8, "little"))
-                holds = holds or inner
-        hashes[id(element)] = state.intdigest(), holds
-        if not (holds or article or element.aside or element.tag in INLINE):
-            found[state.intdigest() - (1 << 63)] = element
+                content.update(" ".join(part.split()))
+                continue
+            own, shape, held = hashes[id(part)]
+            holds = holds or held
+            if not part.aside:
+                content.update(own.to_bytes(8, "little"))
+            if part.tag not in INLINE and shape not in inner[-1:]:
+                inner.append(shape)
+        shape = 0
+        if marked and not article:
+            names = sorted(name.translate(NO_DIGITS) for name in element.names)
+            shape = xxhash.xxh64_intdigest(repr((element.tag, names, inner)))
+        hashes[id(element)] = content.intdigest(), shape, holds
+        if not (holds or article or element.tag in INLINE) and (marked or not element.aside):
+            found.setdefault((shape if marked else content.intdigest()) - (1 << 63), []).append(element)
     return hashes[id(root)][0] - (1 << 63), found
 
 
-def main_text(root: Element, template: set[int]) -> str:
-    """Blocks of text, one per line; of a page with articles, only what is in them."""
-    dropped = {id(e) for h, e in subtree_hashes(root)[1].items() if h in template} if template else set()
+def main_text(root: Element, template: set[int], hints: bool = True) -> str:
+    """Blocks of text outside the template, one per line; of a page with articles, only what is in them.
+
+    Without ``hints``, what surrounds articles stays unless it is template.
+    """
+    found = subtree_hashes(root)[1] if template else {}
+    dropped = {id(element) for key in found.keys() & template for element in found[key]}
     blocks: list[tuple[bool, list[str]]] = [(False, [])]
     stack: list[tuple[object, bool]] = [(root, False)]
     while stack:
@@ -164,13 +188,13 @@ def main_text(root: Element, template: set[int]) -> str:
         elif part is None:
             blocks.append((article, []))
         elif not part.aside and id(part) not in dropped:
-            inside = article or part.tag in ("article", "main")
+            inside = article or part.tag in ARTICLES
             inline = part.tag in INLINE
             stack += [] if inline else [(None, article)]
             stack += [(p, inside) for p in reversed(part.parts)]
             stack += [] if inline else [(None, inside)]
     texts = [(article, " ".join(unescape("".join(parts)).split())) for article, parts in blocks]
-    articles = any(article and text for article, text in texts)
+    articles = hints and any(article and text for article, text in texts)
     return "\n".join(text for article, text in texts if text and (article or not articles))
 
 
@@ -182,12 +206,16 @@ def host_of(url: str | None) -> str:
         return ""
 
 
-def extract_main_text(pages: DataFrame, least_share: float = 0.5, least_pages: int = 3) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, least_share: float = 0.5, least_pages: int = 3, hints: bool = True
+) -> DataFrame:
     """(page_id, url, text, n_chars) for every row of ``pages`` (page_id, url, html).
 
     A subtree outside articles is template if it is on ``least_share`` of its
     host's pages and on ``least_pages`` of them at least, where pages with equal
-    content count as one.  White
+    content count as one.  ``hints`` also removes asides by tag and name and, on
+    a page with articles, all that surrounds them; without it, the template
+    alone decides.  White
     space inside a block becomes one space, character references are decoded,
     blocks are joined by line feeds.  A null, empty or text-free page has an
     empty text.  Rows that share a page_id share their template parts; other
@@ -199,7 +227,7 @@ def extract_main_text(pages: DataFrame, least_share: float = 0.5, least_pages: i
         for batch in batches:
             ids, hosts, contents, hashes = [], [], [], []
             for page, url, html in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "html"))):
-                content, found = subtree_hashes(parse(html or ""))
+                content, found = subtree_hashes(parse(html or "", hints))
                 own = [None, *found]  # None stands for the page itself
                 ids += [page] * len(own)
                 hosts += [host_of(url)] * len(own)
@@ -234,7 +262,7 @@ def extract_main_text(pages: DataFrame, least_share: float = 0.5, least_pages: i
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [
-                main_text(parse(html or ""), set(template or ()))
+                main_text(parse(html or "", hints), set(template or ()), hints)
                 for html, template in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist())
             ]
             sizes = pa.array([len(t) for t in texts], pa.int64())

@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotbook.llm import nearest, warc
 from lotbook.llm.site_text import extract_main_text, main_text, parse
@@ -55,6 +56,29 @@ def test_only_what_most_pages_of_a_host_share_is_template(spark):
     assert texts([f"<div>Box</div><div>Own {i}</div>" for i in range(4)]) == [f"Own {i}" for i in range(4)]
 
 
+def test_template_alone_leaves_the_articles(spark, data_dir):
+    pages = spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet")
+    common = pages.groupBy(site_host()).count().where("count >= 3").select("host")
+    pages = pages.withColumn("host", site_host()).join(common, "host", "left_semi")
+    whole = {r.page_id: r.text for r in extract_main_text(pages).collect()}
+    alone = {r.page_id: r.text for r in extract_main_text(pages, hints=False).collect()}
+    assert len(whole) > 100
+    assert alone == whole
+
+
+def site_host():
+    return F.expr("lower(parse_url(url, 'HOST'))").alias("host")
+
+
+def test_menus_of_any_length_and_repeated_boxes_are_template(spark):
+    menus = ["".join(f'<li><a href="/{i}{j}">Item {i}{j}</a></li>' for j in range(i + 1)) for i in range(5)]
+    htmls = [f'<div class="m{i}"><ul>{m}</ul></div><article><ul><li>Own {i}</li></ul></article>' for i, m in enumerate(menus)]
+    htmls += [f"<div><div>Box</div><div>Text {i}</div><div>Box</div></div>" for i in range(5)]
+    pages = [(i, f"http://h{i // 5}.example/", html) for i, html in enumerate(htmls)]
+    found = extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string"), hints=False)
+    assert [r.text for r in sorted(found.collect())] == [f"{w} {i}" for w in ("Own", "Text") for i in range(5)]
+
+
 def test_archives_give_back_every_page(spark):
     rng = random.Random(3)
     long = "x\r\n\r\ny\r\n" * 30
