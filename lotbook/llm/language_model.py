@@ -1,9 +1,12 @@
 """Stupid-backoff scores of texts under an n-gram model of the whole corpus.
 
-The model has words and word pairs.  A pair that the corpus holds often enough
-scores its count over that of its first word; any other falls back to ``backoff``
+The model has words and word pairs.  A pair that other texts hold scores its
+count there over that of its first word; any other falls back to ``backoff``
 times the share of its second word.  Pair counts are a table partitioned by the
 hash of the pair, joined to the pairs of each document and summed per document.
+Pairs of the ``TOP_WORDS`` most frequent words, at most the square of that
+number, are counted ahead and scored where the texts are read.  Any other pair
+has a word outside them, so none is more than one in ``TOP_WORDS`` of all.
 
 Every word has its own count.  Those with a share of the corpus of at least
 ``least_share``, at most 1 / ``least_share`` words, are a table that every task
@@ -24,6 +27,8 @@ from pyspark.sql import functions as F
 from lotbook.llm import textcols
 from lotbook.llm.storage import stored
 
+TOP_WORDS = 1024
+
 
 def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(hash of each word with A-Z in lower case, word offsets per row)."""
@@ -43,7 +48,9 @@ class Vocabulary:
     """Frequent words in the order of their hashes, numbered from 1.
 
     0 is every other word.  Its count is the total, a share whose logarithm is
-    0: such words are scored where they are counted.
+    0: such words are scored where they are counted.  ``top`` numbers the most
+    frequent words from 0 and is -1 for all others; ``top_pairs`` has the count
+    of each pair of them.
     """
 
     def __init__(self, hashes: np.ndarray, counts: np.ndarray, total: int):
@@ -51,6 +58,10 @@ class Vocabulary:
         self.hashes = hashes[turn]
         self.counts = np.concatenate(([max(total, 1)], counts[turn]))
         self.total = max(total, 1)
+        self.top = np.full(len(self.counts), -1)
+        most = np.argsort(-self.counts[1:], kind="stable")[:TOP_WORDS] + 1
+        self.top[most] = np.arange(len(most))
+        self.top_pairs = np.zeros(TOP_WORDS * TOP_WORDS, np.int64)
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
         if not len(self.hashes):
@@ -59,6 +70,13 @@ class Vocabulary:
         return np.where(self.hashes[at] == hashes, at + 1, 0)
 
 
+    def top_places(self, number: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(position of the first word, pair) wherever two of the most frequent words are neighbours in a row."""
+        top = self.top[number]
+        at = np.flatnonzero((row[1:] == row[:-1]) & (top[1:] >= 0) & (top[:-1] >= 0))
+        return at, top[at] * TOP_WORDS + top[at + 1]
+
+
 def _sharing(*keys: np.ndarray) -> np.ndarray:
     """For each entry, how many have the same keys."""
     turn = np.lexsort(keys)
@@ -71,23 +89,31 @@ def _sharing(*keys: np.ndarray) -> np.ndarray:
 
 
 def rare_scores(
-    vocabulary: Vocabulary, word: np.ndarray, before: np.ndarray, after: np.ndarray, backoff: float, least_count: int
+    vocabulary: Vocabulary,
+    word: np.ndarray,
+    before: np.ndarray,
+    after: np.ndarray,
+    own_before: np.ndarray,
+    own_after: np.ndarray,
+    backoff: float,
 ) -> np.ndarray:
     """What each occurrence of a rare word adds to its text's score, given all occurrences of these words.
 
     ``before`` and ``after`` are the neighbours: numbers of frequent words,
-    hashes of rare ones, 0 for none.  That is the logarithm of the word's share,
-    and for each repeated pair what it gains over backing off.  Of a pair of
-    rare words, the first word's group adds only that word's count.
+    hashes of rare ones, 0 for none; ``own_before`` and ``own_after`` say how
+    often the text itself has that pair.  The score is the logarithm of the
+    word's share, and for each pair that other texts have what it gains over
+    backing off.  Of a pair of rare words, the first word's group adds only
+    that word's count.
     """
-    own = np.log(_sharing(word))
-    score = own - np.log(vocabulary.total)
-    for other, leads in ((before, True), (after, False)):
-        pair = _sharing(other, word)
+    count = np.log(_sharing(word))
+    score = count - np.log(vocabulary.total)
+    for other, own, leads in ((before, own_before, True), (after, own_after, False)):
+        elsewhere = _sharing(other, word) - own
         frequent = (other > 0) & (other < len(vocabulary.counts))
         others = np.log(vocabulary.counts[np.where(frequent, other, 0)]) * frequent
-        gain = np.log(pair) - others + np.log(vocabulary.total / backoff)
-        score += np.where((other != 0) & (pair >= least_count), np.where(frequent | leads, gain, 0) - own, 0)
+        gain = np.log(np.maximum(elsewhere, 1)) - others + np.log(vocabulary.total / backoff)
+        score += np.where((other != 0) & (elsewhere > 0), np.where(frequent | leads, gain, 0) - count, 0)
     return score
 
 
@@ -107,23 +133,42 @@ def corpus_vocabulary(texts: DataFrame, least_share: float) -> Vocabulary:
     return Vocabulary(frequent["word"].to_numpy(), frequent["n"].to_numpy(), total)
 
 
-def score_texts(
-    docs: DataFrame, backoff: float = 0.4, least_share: float = 1e-6, least_count: int = 2
-) -> DataFrame:
+def count_top_pairs(texts: DataFrame, vocabulary: Vocabulary) -> None:
+    """Fill in how often each pair of the most frequent words comes in all texts."""
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(TOP_WORDS * TOP_WORDS, np.int64)
+        for batch in batches:
+            for rows, data, offsets in textcols.blocks(batch, "text"):
+                hashes, cuts = _word_hashes(data, offsets)
+                row = np.repeat(np.arange(rows.num_rows), np.diff(cuts))
+                pairs, n = _tally(shared.value.top_places(shared.value.numbers(hashes), row)[1])
+                seen[pairs] += n
+        pairs = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(seen[pairs])], ["pair", "n"])
+
+    counts = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    vocabulary.top_pairs[counts["pair"].to_numpy()] = counts["n"].to_numpy()
+
+
+def score_texts(docs: DataFrame, backoff: float = 0.4, least_share: float = 1e-6) -> DataFrame:
     """(doc_id, n_words, log_score, mean_score) for every row of ``docs`` (doc_id, text).
 
     ``log_score`` sums the natural logarithms of all words' scores, the first by
     its share alone, and ``mean_score`` is that per word.  Counts come from all
-    texts.  A pair that comes fewer than ``least_count`` times backs off: seen
-    once, it is known from the scored text alone, and unique words in a row
-    would each be certain.  ``least_share`` does not change the scores.  Null, empty and blank texts have 0 words, log_score 0 and no mean.
-    Rows that share a doc_id are scored as one document and returned once;
-    other columns are ignored.
+    texts, but those of pairs leave the scored text out: a text that repeats
+    itself is no likelier for it, and a pair that no other text has backs off.
+    ``least_share`` does not change the scores.  Null, empty and blank texts have 0 words, log_score 0 and no mean.
+    Rows that share a doc_id are scored as texts of their own and returned once,
+    with their sum; other columns are ignored.
     """
     texts = docs.select("doc_id", "text")
     vocabulary = corpus_vocabulary(texts.select("text"), least_share)
+    count_top_pairs(texts.select("text"), vocabulary)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     shift = np.int64(32)
+    occurrence = ["word", "before", "after", "own_before", "own_after"]
 
     def fallback(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = shared.value
@@ -131,7 +176,13 @@ def score_texts(
         for batch in batches:
             for rows, data, offsets in textcols.blocks(batch, "text"):
                 hashes, cuts = _word_hashes(data, offsets)
-                score = share[words.numbers(hashes)] + np.log(backoff)
+                number = words.numbers(hashes)
+                score = share[number] + np.log(backoff)
+                row = np.repeat(np.arange(rows.num_rows), np.diff(cuts))
+                at, pair = words.top_places(number, row)
+                elsewhere = words.top_pairs[pair] - _sharing(row[at] * len(words.top_pairs) + pair)
+                at, elsewhere = at[elsewhere > 0], elsewhere[elsewhere > 0]
+                score[at + 1] = np.log(elsewhere / words.counts[number[at]])
                 sums = np.concatenate(([0.0], np.cumsum(score)))
                 sums = sums[cuts[1:]] - sums[cuts[:-1]] - np.log(backoff) * (np.diff(cuts) > 0)
                 yield pa.RecordBatch.from_arrays(
@@ -146,6 +197,7 @@ def score_texts(
                 number = words.numbers(hashes)
                 row = np.repeat(np.arange(rows.num_rows), np.diff(cuts))
                 real = (row[1:] == row[:-1]) & (number[1:] > 0) & (number[:-1] > 0)
+                real[words.top_places(number, row)[0]] = False
                 pair, row = ((number[:-1] << shift) | number[1:])[real], row[1:][real]
                 turn = np.lexsort((pair, row))
                 pair, row = pair[turn], row[turn]
@@ -156,13 +208,13 @@ def score_texts(
                 ids = rows.column("doc_id").take(pa.array(row[first]))
                 yield pa.RecordBatch.from_arrays([ids, pa.array(pair[first]), pa.array(n)], ["doc_id", "pair", "n"])
 
-    def gain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def backed_off(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = shared.value
         for batch in batches:
-            pair, n = batch.column("pair").to_numpy(), batch.column("n").to_numpy()
-            first, second = pair >> shift, pair & np.int64((1 << 32) - 1)
-            better = np.log(n / words.counts[first]) - np.log(backoff * words.counts[second] / words.total)
-            yield pa.RecordBatch.from_arrays([batch.column("pair"), pa.array(better)], ["pair", "gain"])
+            pair = batch.column("pair").to_numpy()
+            first, second = words.counts[pair >> shift], words.counts[pair & np.int64((1 << 32) - 1)]
+            less = np.log(first) + np.log(backoff * second / words.total)
+            yield pa.RecordBatch.from_arrays([batch.column("pair"), batch.column("total"), pa.array(less)], ["pair", "total", "less"])
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = shared.value
@@ -177,14 +229,13 @@ def score_texts(
                 after = np.concatenate((np.where(joined, key[1:], 0), [0]))
                 at = np.flatnonzero(number == 0)
                 ids = rows.column("doc_id").take(pa.array(row[at]))
-                yield pa.RecordBatch.from_arrays(
-                    [ids, *(pa.array(c[at]) for c in (key, before, after))], ["doc_id", "word", "before", "after"]
-                )
+                columns = [c[at] for c in (key, before, after)]
+                columns += [_sharing(row[at], columns[0], other).astype(np.int32) for other in columns[1:]]
+                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], ["doc_id", *occurrence])
 
     def score_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def scored(part: pa.Table) -> Iterator[pa.RecordBatch]:
-            columns = (part[c].to_numpy() for c in ("word", "before", "after"))
-            score = rare_scores(shared.value, *columns, backoff, least_count)
+            score = rare_scores(shared.value, *(part[c].to_numpy() for c in occurrence), backoff)
             yield from pa.table({"doc_id": part["doc_id"], "score": pa.array(score)}).to_batches()
 
         waiting: list[pa.RecordBatch] = []  # from the start of a word whose end is not here yet
@@ -200,12 +251,18 @@ def score_texts(
         if waiting:
             yield from scored(pa.Table.from_batches(waiting))
 
-    exploded = texts.mapInArrow(pairs, "doc_id long, pair long, n int")
-    counts = exploded.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
-    gains = counts.mapInArrow(gain, "pair long, gain double")
-    raised = exploded.join(gains, "pair").groupBy("doc_id").agg(F.sum(F.col("n") * F.col("gain")).alias("score"))
+    # Counting reads every column, so that both sides of the join share one shuffle.
+    exploded = texts.mapInArrow(pairs, "doc_id long, pair long, n int").repartition("pair")
+    counts = exploded.groupBy("pair").agg(
+        F.sum("n").alias("total"), F.count("doc_id").alias("texts"), F.max(F.isnull("doc_id")).alias("unnamed")
+    )
+    counts = counts.where("texts > 1 or unnamed").select("pair", "total")
+    found = exploded.join(counts.mapInArrow(backed_off, "pair long, total long, less double"), "pair").where("total > n")
+    gain = F.col("n") * (F.log(F.col("total") - F.col("n")) - F.col("less"))
+    raised = found.groupBy("doc_id").agg(F.sum(gain).alias("score"))
     base = texts.mapInArrow(fallback, "doc_id long, n_words long, score double")
-    by_word = texts.mapInArrow(rare, "doc_id long, word long, before long, after long").repartition("word")
+    by_word = texts.mapInArrow(rare, "doc_id long, word long, before long, after long, own_before int, own_after int")
+    by_word = by_word.repartition("word")
     rest = by_word.sortWithinPartitions("word").mapInArrow(score_rare, "doc_id long, score double")
     added = raised.unionByName(rest).withColumn("n_words", F.lit(0).cast("long"))
     return (

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lotbook.llm import mixing, near_duplicates, packing, quality, repeated_spans
+from lotbook.llm import language_model, mixing, near_duplicates, packing, quality, repeated_spans
 from lotbook.llm.language import identify_languages, labelled_sample
 from lotbook.llm.language_model import score_texts
 from lotbook.llm.mixing import mix_sources
@@ -189,18 +189,27 @@ def test_training_windows_come_from_whole_texts(spark):
 
 
 def test_scores_back_off_to_single_words(spark):
-    texts = {1: "a b a b", 2: "a c", 3: "", 4: None}
+    texts = {1: "a b a b", 2: "a c", 3: "", 4: None, 5: "x x A b"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = {r.doc_id: r for r in score_texts(docs).collect()}
-    # Six words: a 3, b 2, c 1; only the pair "a b" comes twice.
-    first = np.log(3 / 6) + np.log(2 / 3) + np.log(0.4 * 3 / 6) + np.log(2 / 3)
+    # Ten words: a 4, b 3, c 1, x 2; the pair "a b" comes twice in text 1 and once elsewhere.
+    first = np.log(4 / 10) + np.log(1 / 4) + np.log(0.4 * 4 / 10) + np.log(1 / 4)
     assert found[1].log_score == pytest.approx(first)
-    assert found[2].log_score == pytest.approx(np.log(3 / 6) + np.log(0.4 * 1 / 6))
+    assert found[2].log_score == pytest.approx(np.log(4 / 10) + np.log(0.4 * 1 / 10))
     assert (found[3].n_words, found[4].n_words, found[3].mean_score) == (0, 0, None)
 
 
 @pytest.mark.parametrize("least_share", [1e-6, 0.02, 0.1, 1.0])
-def test_every_word_is_scored_by_its_own_count(spark, least_share):
+@pytest.mark.parametrize("every_word_is_top", [True, False])
+def test_every_word_is_scored_by_its_own_count(spark, monkeypatch, least_share, every_word_is_top):
+    if not every_word_is_top:
+        full = language_model.Vocabulary.__init__
+
+        def few_top_words(self, *counts):
+            full(self, *counts)
+            self.top[self.top > 2] = -1
+
+        monkeypatch.setattr(language_model.Vocabulary, "__init__", few_top_words)
     rng = random.Random(6)
     texts = [rng.choices("abcdefghijklmnopqrst", [2.0**-k for k in range(20)], k=rng.randrange(30)) for _ in range(40)]
     texts += [["x", "x", "x", "y"], ["y", "x", "x"], ["once"]]
@@ -212,11 +221,20 @@ def test_every_word_is_scored_by_its_own_count(spark, least_share):
     for i, text in enumerate(texts):
         score = np.log(single[text[0]] / total) if text else 0
         for pair in zip(text, text[1:]):
-            seen = double[pair]
-            score += np.log(seen / single[pair[0]] if seen > 1 else 0.4 * single[pair[1]] / total)
+            seen = double[pair] - list(zip(text, text[1:])).count(pair)
+            score += np.log(seen / single[pair[0]] if seen else 0.4 * single[pair[1]] / total)
         assert found[i] == pytest.approx(score)
 
 
+def test_repeating_oneself_does_not_raise_a_score(spark):
+    rng = random.Random(9)
+    common = words(rng, 12)
+    texts = [" ".join(rng.choices(common, k=60)) for _ in range(30)] + ["zq xv " * 50]  # made-up junk words
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.mean_score for r in score_texts(docs).collect()}
+    assert min(found[i] for i in range(30)) > found[30]
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for operator in (
