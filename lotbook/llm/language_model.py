@@ -2,8 +2,8 @@
 
 The model has words and word pairs.  A pair that other texts hold scores its
 count there over that of its first word; any other falls back to ``backoff``
-times the share of its second word.  Pair counts are a table partitioned by the
-hash of the pair, joined to the pairs of each document and summed per document.
+times the share of its second word.  The pairs of all documents are partitioned
+by hash, counted there, given their counts and summed per document.
 Pairs of the ``TOP_WORDS`` most frequent words, at most the square of that
 number, are counted ahead and scored where the texts are read.  Any other pair
 has a word outside them, so none is more than one in ``TOP_WORDS`` of all.
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotbook.llm import textcols
@@ -208,13 +208,13 @@ def score_texts(docs: DataFrame, backoff: float = 0.4, least_share: float = 1e-6
                 ids = rows.column("doc_id").take(pa.array(row[first]))
                 yield pa.RecordBatch.from_arrays([ids, pa.array(pair[first]), pa.array(n)], ["doc_id", "pair", "n"])
 
-    def backed_off(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = shared.value
         for batch in batches:
-            pair = batch.column("pair").to_numpy()
+            pair, n, elsewhere = (batch.column(c).to_numpy() for c in ("pair", "n", "elsewhere"))
             first, second = words.counts[pair >> shift], words.counts[pair & np.int64((1 << 32) - 1)]
-            less = np.log(first) + np.log(backoff * second / words.total)
-            yield pa.RecordBatch.from_arrays([batch.column("pair"), batch.column("total"), pa.array(less)], ["pair", "total", "less"])
+            better = np.log(elsewhere / first) - np.log(backoff * second / words.total)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n * better)], ["doc_id", "gain"])
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = shared.value
@@ -251,15 +251,12 @@ def score_texts(docs: DataFrame, backoff: float = 0.4, least_share: float = 1e-6
         if waiting:
             yield from scored(pa.Table.from_batches(waiting))
 
-    # Counting reads every column, so that both sides of the join share one shuffle.
-    exploded = texts.mapInArrow(pairs, "doc_id long, pair long, n int").repartition("pair")
-    counts = exploded.groupBy("pair").agg(
-        F.sum("n").alias("total"), F.count("doc_id").alias("texts"), F.max(F.isnull("doc_id")).alias("unnamed")
-    )
-    counts = counts.where("texts > 1 or unnamed").select("pair", "total")
-    found = exploded.join(counts.mapInArrow(backed_off, "pair long, total long, less double"), "pair").where("total > n")
-    gain = F.col("n") * (F.log(F.col("total") - F.col("n")) - F.col("less"))
-    raised = found.groupBy("doc_id").agg(F.sum(gain).alias("score"))
+    # Dealt out by pair, the texts' pairs are counted and meet their counts in one shuffle.
+    exploded = texts.mapInArrow(pairs, "doc_id long, pair long, n int")
+    elsewhere = F.sum("n").over(Window.partitionBy("pair")) - F.col("n")
+    found = exploded.withColumn("elsewhere", elsewhere).where("elsewhere > 0")
+    gains = found.mapInArrow(gain, "doc_id long, gain double")
+    raised = gains.groupBy("doc_id").agg(F.sum("gain").alias("score"))
     base = texts.mapInArrow(fallback, "doc_id long, n_words long, score double")
     by_word = texts.mapInArrow(rare, "doc_id long, word long, before long, after long, own_before int, own_after int")
     by_word = by_word.repartition("word")
