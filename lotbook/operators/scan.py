@@ -5,8 +5,9 @@ so one account holding a third of all trades would serialise the job.  Here the
 rows of a key are cut into ordered buckets (a trade day, a range of the
 quantity axis): windows run per ``(key, bucket)``, a small table of per-bucket
 totals gives each bucket its offset, and one join on ``(key, bucket)`` adds
-it back.  Only the per-bucket totals, whose size is bounded by buckets per key,
-are ordered per key.  Key and bucket travel as one struct: a null in it equals
+it back.  The per-bucket totals are ordered per key; where a key may have very many
+buckets, wider buckets around them split that table in the same way, level by
+level.  Key and bucket travel as one struct: a null in it equals
 another null, and the join reuses the partitioning of the windows.
 """
 
@@ -18,6 +19,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 _UNBOUNDED = Window.unboundedPreceding
 
@@ -43,10 +45,19 @@ def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     return left.join(right.withColumnsRenamed(names), same, how).drop(*names.values())
 
 
+def _plus(df: DataFrame, offset: str, own: str) -> Column:
+    """``offset + own`` with every decimal place of ``own``."""
+    kind = df.schema[own].dataType
+    if not isinstance(kind, DecimalType):
+        return F.col(offset) + F.col(own)
+    wide = DecimalType(37, kind.scale)
+    return F.col(offset).cast(wide) + F.col(own).cast(wide)
+
+
 def running_totals(
     df: DataFrame,
     keys: Sequence[str],
-    bucket: Column,
+    bucket: Column | Sequence[Column],
     order: Sequence[Column | str],
     sums: Mapping[str, Column],
     count_as: str | None = None,
@@ -56,7 +67,10 @@ def running_totals(
     """Add inclusive running sums per key in ``order``.
 
     ``order`` lists value expressions, sorted ascending with nulls last.
-    ``bucket`` must never decrease along ``order`` within a key.  For every
+    ``bucket`` must never decrease along ``order`` within a key.  It may be a
+    list of buckets, the widest first, each of which holds the next ones whole:
+    then no task orders more than the rows of one narrowest bucket or the
+    buckets within one wider one.  For every
     name in ``sums`` the result holds the running sum under that name; with
     ``key_totals`` also the key's grand total as ``<name>_total``.
     ``count_as`` adds the 1-based position in the key's order (and its total
@@ -67,6 +81,7 @@ def running_totals(
     """
     keys = list(keys)
     first_of_key = dict(first_of_key or {})
+    *wider, bucket = [bucket] if isinstance(bucket, Column) else bucket
     b = df.withColumn("_bk", bucket).withColumn("_at", F.struct(*keys, "_bk"))
     for name, expr in sums.items():
         b = b.withColumn("_v_" + name, expr)
@@ -83,23 +98,26 @@ def running_totals(
         cols.append(F.first(first_row).over(w_run).alias("_b_first"))
     b = b.select("*", *cols)
 
+    counted = ["n", *sums]
     per_bucket = b.filter(F.col("_r_n") == 1).select(
-        *keys, "_bk", "_at", "_b_n", *["_b_" + n for n in sums], *(["_b_first"] if first_of_key else []))
-    w_key = Window.partitionBy(*keys).orderBy("_bk")
-    w_prev = w_key.rowsBetween(_UNBOUNDED, -1)
-    w_key_all = w_key.rowsBetween(_UNBOUNDED, Window.unboundedFollowing)
-    offs = [F.coalesce(F.sum("_b_" + n).over(w_prev), F.lit(0)).alias("_o_" + n) for n in sums]
-    offs.append(F.coalesce(F.sum("_b_n").over(w_prev), F.lit(0)).alias("_o_n"))
-    if key_totals:
-        offs += [F.sum("_b_" + n).over(w_key_all).alias("_k_" + n) for n in sums]
-        offs.append(F.sum("_b_n").over(w_key_all).alias("_k_n"))
-    if first_of_key:
-        offs.append(F.first("_b_first").over(w_key_all).alias("_first"))
-    offsets = per_bucket.select("_at", *offs)
+        *keys, "_bk", "_at", *["_b_" + n for n in counted], *(["_b_first"] if first_of_key else []),
+        *[w.alias(f"_wide_{i}") for i, w in enumerate(wider)])
+    if wider:
+        offsets = _nested_offsets(per_bucket, keys, len(wider), counted, key_totals, bool(first_of_key))
+    else:
+        w_key = Window.partitionBy(*keys).orderBy("_bk")
+        w_prev = w_key.rowsBetween(_UNBOUNDED, -1)
+        w_key_all = w_key.rowsBetween(_UNBOUNDED, Window.unboundedFollowing)
+        offs = [F.coalesce(F.sum("_b_" + n).over(w_prev), F.lit(0)).alias("_o_" + n) for n in counted]
+        if key_totals:
+            offs += [F.sum("_b_" + n).over(w_key_all).alias("_k_" + n) for n in counted]
+        if first_of_key:
+            offs.append(F.first("_b_first").over(w_key_all).alias("_first"))
+        offsets = per_bucket.select("_at", *offs)
 
     out = b.drop("_b_first").join(offsets, "_at")
     for name in sums:
-        out = out.withColumn(name, F.col("_o_" + name) + F.col("_r_" + name))
+        out = out.withColumn(name, _plus(out, "_o_" + name, "_r_" + name))
         if key_totals:
             out = out.withColumn(name + "_total", F.col("_k_" + name))
     if count_as:
@@ -112,6 +130,25 @@ def running_totals(
     return out.drop("_bk", "_at", "_first", *helper)
 
 
+def _nested_offsets(per_bucket: DataFrame, keys: Sequence[str], levels: int, counted: Sequence[str],
+                    key_totals: bool, first: bool) -> DataFrame:
+    """What comes before each bucket, from running totals of the bucket table within wider buckets."""
+    table = per_bucket.select(
+        *keys, F.col("_bk").alias("narrow"), F.col("_at").alias("place"),
+        *[F.col("_b_" + n).alias("own_" + n) for n in counted],
+        *([F.col("_b_first").alias("head")] if first else []),
+        *[F.col(f"_wide_{i}").alias(f"wide_{i}") for i in range(levels)])
+    run = running_totals(
+        table, keys, [F.col(f"wide_{i}") for i in range(levels)], ["narrow"],
+        sums={"upto_" + n: F.col("own_" + n) for n in counted}, key_totals=key_totals,
+        first_of_key={"head": F.col("head")} if first else None)
+    return run.select(
+        F.col("place").alias("_at"),
+        *[(F.col("upto_" + n) - F.col("own_" + n)).alias("_o_" + n) for n in counted],
+        *([F.col(f"upto_{n}_total").alias("_k_" + n) for n in counted] if key_totals else []),
+        *([F.col("head").alias("_first")] if first else []))
+
+
 def carry_last(
     df: DataFrame,
     keys: Sequence[str],
