@@ -8,7 +8,7 @@ overlap of a buy interval with a sell interval is one closed slice.  The
 earlier of the two trades is its opening leg.
 
 Running quantities come from :func:`lotbook.operators.scan.running_totals`
-(bucketed by trade day) and the overlap sweep from
+(bucketed by trade hour) and the overlap sweep from
 :func:`lotbook.operators.scan.carry_last` (bucketed along the quantity axis),
 so no step sorts a whole lot key in one task and nothing loops per trade.
 """
@@ -35,6 +35,9 @@ DEFAULT_AS_OF = "2025-12-31 23:59:59"
 # and most buckets of a lot key: keys that trade more have wider ones.
 QUANTITY_BUCKET = 10_000
 MOST_BUCKETS = 4096
+# Spans of time whose trades of one lot key are summed in one task.  A key has few enough hours for
+# one task to order their totals; ("month", "minute") suits keys with many millions of trades an hour.
+TIME_BUCKETS = ("hour",)
 
 
 def as_of_ts(as_of: str) -> Column:
@@ -54,20 +57,28 @@ def _order(lot_key: Sequence[str]) -> list[Column]:
     return [F.col(c) for c in (*TRADE_ORDER, *(c for c in ("scrip_name",) if c not in lot_key))]
 
 
+def _time_buckets(units: Sequence[str]) -> list[Column]:
+    day = F.to_date("datetime")
+    spans = {"month": F.trunc(day, "month"), "day": day, "hour": F.struct(day, F.hour("datetime")),
+             "minute": F.struct(day, F.hour("datetime"), F.minute("datetime"))}
+    return [spans[unit] for unit in units]
+
+
 def sequence(trades: DataFrame, lot_key: Sequence[str] = LOT_KEY,
-             order: Sequence[Column] | None = None) -> DataFrame:
+             order: Sequence[Column] | None = None, time_buckets: Sequence[str] = TIME_BUCKETS) -> DataFrame:
     """Number each key's trades (``seq``) and give each its unit interval.
 
     Adds ``q`` (decimal quantity), ``seq``, ``lo``/``hi`` on its own side's
     axis, ``held`` (signed position after the trade), the key totals ``bought``/``sold``/``n_trades`` and the first
     trade's ``first_symbol``, ``first_exchange``, ``first_segment`` and
     ``first_expiry``.  ``order`` replaces the replay order; it must follow time.
+    ``time_buckets`` names nested spans, the widest first: month, day, hour or minute.
     """
     t = trades.withColumn("q", qty("quantity"))
     buy = F.col("side") == "BUY"
     zero = F.lit(0).cast("decimal(18,4)")
     out = running_totals(
-        t, list(lot_key), F.to_date("datetime"), order or _order(lot_key),
+        t, list(lot_key), _time_buckets(time_buckets), order or _order(lot_key),
         sums={"cum_buy": F.when(buy, F.col("q")).otherwise(zero),
               "cum_sell": F.when(~buy, F.col("q")).otherwise(zero)},
         count_as="seq", key_totals=True,
@@ -180,13 +191,15 @@ class Ledger:
     def __init__(self, trades: DataFrame, lot_key: Sequence[str] = LOT_KEY,
                  expire: bool = False, as_of: str = DEFAULT_AS_OF,
                  quantity_bucket: float = QUANTITY_BUCKET,
-                 store: Callable[[DataFrame], DataFrame] | None = None):
+                 store: Callable[[DataFrame], DataFrame] | None = None,
+                 time_buckets: Sequence[str] = TIME_BUCKETS):
         """``store`` materialises the sequenced trades (for example
         ``DataFrame.checkpoint``); slices, lots and positions all read them,
         so storing them once keeps each output from replaying the sequence."""
         self.lot_key = list(lot_key)
         self.as_of = as_of
-        seq = sequence(trades, self.lot_key)
+        self.time_buckets = time_buckets
+        seq = sequence(trades, self.lot_key, time_buckets=time_buckets)
         self.sequenced = store(seq) if store else seq
         self.expiries = expiry_trades(self.sequenced, self.lot_key, as_of) if expire else None
         self.slices = match_slices(_events(self.sequenced, self.lot_key, self.expiries),
@@ -250,7 +263,7 @@ class Ledger:
         sign = F.when(F.col("side") == "BUY", F.lit(1)).otherwise(F.lit(-1))
         zero = F.lit(0).cast("decimal(28,8)")
         run = running_totals(
-            s, self.lot_key, F.to_date("datetime"), [F.col("seq")],
+            s, self.lot_key, _time_buckets(self.time_buckets), [F.col("seq")],
             sums={"cost": (F.col("q") * qty("price") * sign).cast("decimal(28,8)")
                   + F.coalesce(F.col("pnl_at"), zero)})
         avg = F.when(F.col("held") == 0, F.lit(0.0)).otherwise(ratio2(F.col("cost"), F.col("held")))

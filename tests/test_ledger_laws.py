@@ -50,6 +50,17 @@ def test_matches_queue_model(spark, seed):
     assert got_lots == want_lots
 
 
+def test_time_buckets_do_not_change_the_ledger(spark):
+    """Three trades a minute across a month's end, so that every kind of bucket holds several."""
+    rnd = random.Random(8)
+    start = dt.datetime(2024, 1, 31, 23, 30)
+    timed = [(rnd.choice(["BUY", "SELL"]), rnd.randint(1, 9), rnd.randint(1, 50) / 7, start + dt.timedelta(seconds=i * 20))
+             for i in range(200)]
+    plain, split = (Ledger(trades(spark, timed), time_buckets=units) for units in (["day"], ["month", "hour", "minute"]))
+    for table in ("fifo_match", "open_lots", "position_history"):
+        assert sorted(getattr(plain, table)().collect()) == sorted(getattr(split, table)().collect())
+
+
 def test_every_key_reconciles(spark, data_dir):
     rec = catalog.ledger_reconciliation(spark, os.path.join(data_dir, "odd"))
     assert rec.count() > 0
