@@ -4,11 +4,15 @@ Candidates are dealt into shards; each shard is one ball tree.  A query visits
 the nodes with the highest upper bound on the inner product first and stops at
 the first bound below its k-th best score so far.  It searches its own shard
 first and takes that score along to the others, where most nodes then fall away.
+
+A task holds one shard's tree and lets the queries stream past it, so its memory
+does not depend on their number.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,8 +23,11 @@ from pyspark.sql import functions as F
 from lotbook.llm.storage import stored
 
 SHARD_ROWS = 16_384
-BLOCK_QUERIES = 4_096
+# Queries that one task answers; each further block of them reads the shards once more.
+BLOCK_QUERIES = 1 << 20
 LEAF_ROWS = 128
+# No inner product of vectors below this squared length leaves the range of a long.
+SQUARED_LENGTH = 2.0**62
 
 
 @dataclass
@@ -57,8 +64,8 @@ def search(
     norm = float(np.sqrt((query.astype(float) ** 2).sum()))
 
     def bound(node: Node) -> float:
-        top = float(query @ node.center) + norm * node.radius
-        return top + 1e-9 * abs(top) + 1e-3
+        slack = 1e-9 * (float(np.abs(node.center).max(initial=0)) * len(query) + node.radius)
+        return float(query @ node.center) + norm * (node.radius + slack) + 1e-3
 
     best_ids, best = np.zeros(0, np.int64), np.zeros(0, np.int64)
     least = -np.inf if floor is None else floor
@@ -83,22 +90,50 @@ def search(
     return best_ids, best
 
 
-def _search_shard(k: int):
-    def run(group: pa.Table) -> pa.Table:
-        vectors = group["vector"].to_pylist()
-        width = max(map(len, vectors))
-        matrix = np.array([v + [0] * (width - len(v)) for v in vectors], np.int64).reshape(len(vectors), width)
-        asks = group["asks"].to_numpy()
-        ids, floors = group["vec_id"].to_numpy(), group["floor"].to_pylist()
-        known, known_ids = matrix[~asks], ids[~asks]
-        found = []
-        if len(known):
-            tree = ball_tree(known)
-            for row in np.flatnonzero(asks):
-                near, scores = search(tree, known, known_ids, matrix[row], ids[row], k, floors[row])
-                found.append((np.full(len(near), ids[row]), near, scores))
-        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 3
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
+def matrix(vectors: pa.ListArray, width: int | None = None) -> np.ndarray:
+    """One row per vector, cut or filled up with zeros to ``width``, by default that of the longest."""
+    lengths = vectors.value_lengths().to_numpy(zero_copy_only=False)
+    longest = int(lengths.max(initial=0))
+    rows = np.zeros((len(vectors), longest), np.int64)
+    rows[np.arange(longest) < lengths[:, None]] = vectors.flatten().to_numpy(zero_copy_only=False)
+    if (rows.astype(float) ** 2).sum(1).max(initial=0) >= SQUARED_LENGTH:
+        raise ValueError("a vector is too long for exact inner products; scale the embeddings down")
+    if width is None or width == longest:
+        return rows
+    return np.pad(rows[:, :width], ((0, 0), (0, max(0, width - longest))))
+
+
+def _search_shards(k: int):
+    """Answer queries from rows sorted so that each shard's candidates come before its queries."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, parts, tree = None, [], None
+        for batch in batches:
+            places = np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in ("shard", "block", "asks")], 1)
+            cuts = np.flatnonzero((places[1:] != places[:-1]).any(1)) + 1
+            for start, end in zip([0, *cuts], [*cuts, len(places)]):
+                if start == end:
+                    continue
+                rows = batch.slice(start, end - start)
+                if place != tuple(places[start, :2]):
+                    place, parts, tree = tuple(places[start, :2]), [], None
+                if not places[start, 2]:
+                    parts.append(rows.select(["vec_id", "vector"]))
+                    continue
+                if not parts:
+                    continue
+                if tree is None:
+                    known = pa.Table.from_batches(parts).combine_chunks()
+                    vectors, ids = matrix(known["vector"].combine_chunks()), known["vec_id"].to_numpy()
+                    tree = ball_tree(vectors)
+                asked = matrix(rows.column("vector"), vectors.shape[1])
+                floors = rows.column("floor").to_pylist()
+                found = []
+                for query, own, floor in zip(asked, rows.column("vec_id").to_pylist(), floors):
+                    near, scores = search(tree, vectors, ids, query, own, k, floor)
+                    found.append((np.full(len(near), own), near, scores))
+                columns = [pa.array(np.concatenate(c)) for c in zip(*found)]
+                yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
 
     return run
 
@@ -111,7 +146,8 @@ def top_inner_products(vectors: DataFrame, k: int = 10, every: int = 100, scale:
     rows whose vec_id is divisible by ``every``, candidates all rows but the
     query's own.  Vectors that are null or hold null, NaN or infinite components
     take no part, nor do rows without vec_id; rows that repeat id and vector
-    count once; a shorter vector is filled up with zeros.
+    count once; a shorter vector is filled up with zeros.  Whole vectors must be
+    shorter than 2**31, beyond which scores may not fit a long: that is an error.
     """
     finite = (
         "embedding is not null and vec_id is not null and "
@@ -135,7 +171,8 @@ def top_inner_products(vectors: DataFrame, k: int = 10, every: int = 100, scale:
     result = "query_id long, vec_id long, score long"
 
     def searched(asked: DataFrame) -> DataFrame:
-        return known.union(asked).groupBy("shard", "block").applyInArrow(_search_shard(k), result)
+        dealt = known.union(asked).repartition(shards * blocks, "shard", "block")
+        return dealt.sortWithinPartitions("shard", "block", "asks").mapInArrow(_search_shards(k), result)
 
     found = searched(queries)
     if shards > 1:

@@ -133,3 +133,14 @@ def test_nearest_vectors_equal_all_products(spark, monkeypatch):
         scores = [(-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q]
         expected += [(q, rank + 1, i, -s) for rank, (s, i) in enumerate(sorted(scores)[:5])]
     assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_vectors_of_several_lengths_and_one_that_is_too_long(spark):
+    schema = "vec_id long, embedding array<double>, score string"
+    rows = [(0, [1.0, 2.0, 4.0], "x"), (1, [1.0], "x"), (2, [], None), (3, [0.0, 1.0], "x")]
+    found = nearest.top_inner_products(spark.createDataFrame(rows, schema), k=2, every=3, scale=1)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 3, 2), (0, 2, 1, 1), (3, 1, 0, 2), (3, 2, 1, 0)]
+    assert nearest.top_inner_products(spark.createDataFrame([], schema)).count() == 0
+    huge = spark.createDataFrame([(0, [1e12], ""), (100, [1.0], "")], schema)
+    with pytest.raises(Exception, match="too long for exact inner products"):
+        nearest.top_inner_products(huge).collect()
