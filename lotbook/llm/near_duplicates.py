@@ -6,11 +6,15 @@ similar; families of classes joined by shared keys are then verified where
 their full sets lie together: signatures are compared batch by batch, a pair is
 dropped as soon as the posterior probability of its reaching the threshold
 falls below ``miss``, and what survives is confirmed on the full sets.
+
+Text that many pages share can join a large part of a corpus into one family.
+Such a family is first taken apart: only the signatures of classes that share a
+key are compared, and what their surviving pairs join is a family of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from math import lgamma
 
@@ -37,6 +41,14 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (low >> np.uint64(32)).astype(np.uint32)
 
 
+def band_keys(marks: np.ndarray) -> np.ndarray:
+    """One hash per band of a signature; similar sets share at least one."""
+    key = np.arange(BANDS, dtype=np.uint64)
+    for column in marks.reshape(BANDS, ROWS).astype(np.uint64).T:
+        key = textcols.mix(key * np.uint64(0x100000001B3) + column)
+    return key.view(np.int64)
+
+
 def shingle_sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     """Rows with the sorted distinct shingle hashes of each; empty without words."""
     for rows, data, offsets in textcols.blocks(batch, "text"):
@@ -67,16 +79,21 @@ def least_matches(threshold: float, miss: float) -> tuple[int, ...]:
     return tuple(bounds)
 
 
-def linked(sets: list[np.ndarray], percent: int, miss: float, split: int | None = None) -> np.ndarray:
-    """Root position of each set after joining all pairs of similarity >= percent / 100.
+def joined(
+    marks: np.ndarray,
+    sizes: np.ndarray,
+    percent: int,
+    miss: float,
+    split: int | None = None,
+    confirm: Callable[[int, int], bool] = lambda x, y: True,
+) -> np.ndarray:
+    """Root position of each set after joining all pairs whose signatures survive and that ``confirm`` accepts.
 
     A pair already joined through others is not compared.  With ``split``, only
     pairs of one set before that position and one after it count.
     """
-    n = len(sets)
+    n = len(sizes)
     root = np.arange(n)
-    sizes = np.array([len(s) for s in sets])
-    marks = np.array([signature(s) for s in sets])
     bounds = least_matches(percent / 100, miss)
     for x in range(1 if split is None else split, n):
         others = np.flatnonzero(root[: x if split is None else split] != root[x])
@@ -90,15 +107,23 @@ def linked(sets: list[np.ndarray], percent: int, miss: float, split: int | None
             matches += (marks[others, part] == marks[x, part]).sum(1)
             others, matches = others[matches >= least], matches[matches >= least]
         for y in others[np.argsort(-matches, kind="stable")]:
-            if root[y] == root[x]:
-                continue
-            at = np.searchsorted(sets[y], sets[x])
-            shared = int((sets[y][np.minimum(at, sizes[y] - 1)] == sets[x]).sum())
-            if 100 * shared >= percent * (int(sizes[x] + sizes[y]) - shared):
+            if root[y] != root[x] and confirm(x, y):
                 root[root == max(root[x], root[y])] = min(root[x], root[y])
     return root
 
 
+def linked(sets: list[np.ndarray], percent: int, miss: float, split: int | None = None) -> np.ndarray:
+    """Root position of each set after joining all pairs of similarity >= percent / 100; see :func:`joined`."""
+    sizes = np.array([len(s) for s in sets])
+
+    def similar(x: int, y: int) -> bool:
+        at = np.searchsorted(sets[y], sets[x])
+        shared = int((sets[y][np.minimum(at, sizes[y] - 1)] == sets[x]).sum())
+        return 100 * shared >= percent * (int(sizes[x] + sizes[y]) - shared)
+
+    return joined(np.array([signature(s) for s in sets]), sizes, percent, miss, split, similar)
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, miss: float = 1e-4
 ) -> DataFrame:
@@ -122,16 +147,7 @@ def near_duplicates(
             for rows, sets in shingle_sets(batch, shingle_words):
                 sums = [int(s.sum(dtype=np.uint64)) if len(s) else 0 for s in sets]
                 mixed = [int(textcols.mix(s).sum(dtype=np.uint64)) if len(s) else 0 for s in sets]
-                keys = []
-                for s in sets:
-                    bands = signature(s).reshape(BANDS, ROWS).astype(np.uint64) if len(s) else None
-                    if bands is None:
-                        keys.append(np.zeros(0, np.int64))
-                        continue
-                    key = np.arange(BANDS, dtype=np.uint64)
-                    for column in bands.T:
-                        key = textcols.mix(key * np.uint64(0x100000001B3) + column)
-                    keys.append(key.view(np.int64))
+                keys = [band_keys(signature(s)) if len(s) else np.zeros(0, np.int64) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [
                         rows.column("doc_id"),
@@ -160,6 +176,7 @@ def near_duplicates(
         connected_components(proposed.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))),
         "families",
     )
+    families = _taken_apart(texts, families, shingle_words, percent, miss)
     links = _verified(texts, families, shingle_words, percent, miss)
     components = connected_components(links)
     named = classes.join(
@@ -174,44 +191,96 @@ def near_duplicates(
     ).withColumn("kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)))
 
 
-def _verified(
-    texts: DataFrame, families: DataFrame, shingle_words: int, percent: int, miss: float
-) -> DataFrame:
-    """Confirmed links (a, b) that join each family's similar classes.
+def _dealt(members: DataFrame, group: str) -> DataFrame:
+    """``members`` of each ``group`` dealt into tasks (group, low, high) that cover all its pairs.
 
-    A family of more than FAMILY_ROWS classes is dealt over blocks of that
-    size, and every pair of blocks is a task of its own, so no task holds more
-    than two blocks however large the family is.
+    A group of more than FAMILY_ROWS members is dealt over blocks of that size,
+    and every pair of blocks is a task of its own, so no task holds more than
+    two blocks however large the group is.  ``second`` marks the higher block.
     """
-    sized = families.groupBy("component").agg(F.ceil(F.count("*") / FAMILY_ROWS).alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    dealt = (
-        families.join(sized, "component")
-        .select("component", F.col("node").alias("doc_id"), block, "blocks")
-        .select("*", other)
+    sized = members.groupBy(group).agg(F.ceil(F.count("*") / FAMILY_ROWS).alias("blocks"))
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return (
+        members.join(sized, group)
+        .withColumn("block", block)
+        .withColumn("other", other)
         .select(
-            "component",
-            "doc_id",
+            *members.columns,
             F.least("block", "other").alias("low"),
             F.greatest("block", "other").alias("high"),
             (F.col("block") > F.col("other")).alias("second"),
         )
     )
+
+
+def _split(group: pa.Table) -> int | None:
+    """Where the second block of a sorted task starts, if it has two."""
+    if group["low"][0].as_py() == group["high"][0].as_py():
+        return None
+    return group.num_rows - int(group["second"].to_numpy().sum())
+
+
+def _links(ids: np.ndarray, root: np.ndarray) -> pa.Table:
+    found = np.flatnonzero(root != np.arange(len(root)))
+    return pa.table({"a": ids[found], "b": ids[root[found]]})
+
+
+TASK_ORDER = [("second", "ascending"), ("doc_id", "ascending")]
+
+
+def _taken_apart(
+    texts: DataFrame, families: DataFrame, shingle_words: int, percent: int, miss: float
+) -> DataFrame:
+    """``families`` with those of more than FAMILY_ROWS classes split where no banded pair survives.
+
+    Verification drops the same pairs by the same signatures, so no link is lost.
+    """
+    sizes = families.groupBy("component").agg(F.count("*").alias("classes"))
+    sized = families.join(sizes, "component")
+    large = sized.where(F.col("classes") > FAMILY_ROWS).select(F.col("node").alias("doc_id"))
+    if large.isEmpty():
+        return families
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, sets in shingle_sets(batch, shingle_words):
+                marks = [signature(s) for s in sets]
+                columns = [
+                    rows.column("doc_id"),
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([m.tobytes() for m in marks], pa.binary()),
+                    pa.array([band_keys(m) for m in marks], pa.list_(pa.int64())),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "marks", "keys"])
+
+    def survive(group: pa.Table) -> pa.Table:
+        group = group.sort_by(TASK_ORDER)
+        marks = np.frombuffer(b"".join(group["marks"].to_pylist()), np.uint32).reshape(group.num_rows, -1)
+        root = joined(marks, group["size"].to_numpy(), percent, miss, _split(group))
+        return _links(group["doc_id"].to_numpy(), root)
+
+    members = texts.join(large, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    signed = stored(members.mapInArrow(sign, "doc_id long, size long, marks binary, keys array<long>"), "signatures")
+    banded = signed.select("doc_id", "size", "marks", F.explode("keys").alias("key"))
+    pairs = _dealt(banded, "key").groupBy("key", "low", "high").applyInArrow(survive, "a long, b long")
+    small = sized.where(F.col("classes") <= FAMILY_ROWS).select("node", "component")
+    return stored(small.unionByName(connected_components(pairs).select("node", "component")), "families")
+
+
+def _verified(
+    texts: DataFrame, families: DataFrame, shingle_words: int, percent: int, miss: float
+) -> DataFrame:
+    """Confirmed links (a, b) that join each family's similar classes."""
+    dealt = _dealt(families.select("component", F.col("node").alias("doc_id")), "component")
     tasks = F.struct("component", "low", "high", "second")
     members = dealt.groupBy("doc_id").agg(F.collect_list(tasks).alias("tasks"))
     members = texts.join(members, "doc_id").dropDuplicates(["doc_id"])
     members = members.select("doc_id", "text", F.explode("tasks").alias("task")).select("doc_id", "text", "task.*")
 
     def verify(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("second", "ascending"), ("doc_id", "ascending")])
-        ids = group["doc_id"].to_numpy()
+        group = group.sort_by(TASK_ORDER)
         sets = [s for batch in group.to_batches() for _, part in shingle_sets(batch, shingle_words) for s in part]
-        split = None
-        if group["low"][0].as_py() != group["high"][0].as_py():
-            split = len(ids) - int(group["second"].to_numpy().sum())
-        root = linked(sets, percent, miss, split)
-        found = np.flatnonzero(root != np.arange(len(root)))
-        return pa.table({"a": ids[found], "b": ids[root[found]]})
+        return _links(group["doc_id"].to_numpy(), linked(sets, percent, miss, _split(group)))
 
     return members.groupBy("component", "low", "high").applyInArrow(verify, "a long, b long")
