@@ -9,13 +9,14 @@ have been joined by symbol and month.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotbook.functions import financial_year
 from lotbook.functions.money import cents, cents_product, sum_cents
-from lotbook.operators.ledger import DEFAULT_AS_OF, LOT_KEY
+from lotbook.operators.ledger import DEFAULT_AS_OF, LOT_KEY, Ledger
 from lotbook.operators.market import EXTRACT_CORPORATE_EVENTS_SQL, daily_bars
 
 POSITION_COLUMNS = ("symbol", "exchange", "segment", "holding_quantity", "avg_price",
@@ -48,6 +49,12 @@ def held_spans(eod: DataFrame, lot_key: Sequence[str] = LOT_KEY, as_of: str = DE
             .filter((F.col("holding_quantity") != 0) & (F.col("end") >= F.col("start"))))
 
 
+def ledger_spans(ledger: Ledger) -> DataFrame:
+    """Spans of unchanged positions of all lot keys of ``ledger``."""
+    return reduce(DataFrame.unionByName, (held_spans(end_of_day(part, ledger.lot_key), ledger.lot_key, ledger.as_of)
+                                          for part in ledger.position_parts()))
+
+
 def since(spans: DataFrame, day: Column) -> DataFrame:
     """What is left of ``spans`` from ``day`` on."""
     return spans.filter(F.col("end") >= day).withColumn("start", F.greatest("start", day))

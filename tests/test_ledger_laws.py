@@ -61,6 +61,21 @@ def test_time_buckets_do_not_change_the_ledger(spark):
         assert sorted(getattr(plain, table)().collect()) == sorted(getattr(split, table)().collect())
 
 
+@pytest.mark.parametrize("expire", [False, True])
+def test_whole_keys_give_the_ledger_of_split_keys(spark, expire):
+    """One key is long enough to be split, the others are ordered whole; trades of no quantity change nothing."""
+    rnd = random.Random(5)
+    start = dt.datetime(2024, 1, 31, 9)
+    tables = [trades(spark, [(rnd.choice(["BUY", "SELL"]), rnd.choice([0, 1, 2.5, 7, 12.25]), rnd.randint(1, 5000) / 7,
+                              start + dt.timedelta(minutes=i * 50)) for i in range(count)],
+                     name=name, expiry=dt.date(2024, 3, 28)) for name, count in (("LONG", 120), ("SHORT", 40), ("ONE", 1))]
+    t = tables[0].union(tables[1]).union(tables[2])
+    split, mixed = Ledger(t, expire=expire), Ledger(t, expire=expire, whole_key=50)
+    assert split.long is None and mixed.long.trades.select("scrip_name").distinct().collect() == [("LONG",)]
+    for table in ("fifo_match", "realized_pnl", "open_lots", "position_history", "reconciliation"):
+        assert sorted(getattr(split, table)().collect()) == sorted(getattr(mixed, table)().collect()), table
+
+
 def test_every_key_reconciles(spark, data_dir):
     rec = catalog.ledger_reconciliation(spark, os.path.join(data_dir, "odd"))
     assert rec.count() > 0
