@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from lotbook.operators import market, valuation
 from lotbook.operators.ledger import Ledger
@@ -50,6 +51,31 @@ def test_two_closing_fills_in_one_second_leave_zero(spark):
     assert {r.date.day: r.holding_quantity for r in eod} == {1: 10.0, 2: 0.0}
 
 
+def exchanges(df) -> list[str]:
+    return re.findall(r"Exchange (\w+)", df._jdf.queryExecution().executedPlan().toString())
+
+
+def test_spans_take_one_shuffle_of_the_trades(spark):
+    t = trades(spark, [("BUY", 10, 10), ("SELL", 4, 11)])
+    assert exchanges(valuation.ledger_spans(Ledger(t, whole_key=100))) == ["hashpartitioning"]
+
+
+def test_days_are_summed_where_they_are_valued(spark):
+    """The trend moves no more than the valued days do, and gives the sums of all positions."""
+    day = dt.datetime(2024, 1, 30, 10)
+    t = trades(spark, [("BUY", 5, 9, day)]).union(trades(spark, [("SELL", 2, 7, day)], name="NO PRICE")).union(
+        trades(spark, [("BUY", 1, 8, day)], user="u2"))
+    spans = valuation.ledger_spans(Ledger(t, as_of="2024-02-02", whole_key=100))
+    prices = market.load_price_bars(bars(spark, [("2024-01-30", 10.0, 0.0), ("2024-02-01", 12.0, 0.0)]))
+    valued = valuation.value_holdings(spans, prices, "2024-02-02", placed=True)
+    trend = valuation.portfolio_trend(valued)
+    assert len(exchanges(trend)) == len(exchanges(valued))
+    got = {(r.username, r.date.isoformat()): (r.holding, r.close) for r in trend.collect()}
+    days = ("2024-01-30", "2024-01-31", "2024-02-01", "2024-02-02")
+    assert got == {("u1", d): (31.0, 60.0 if d > "2024-02" else 50.0) for d in days} | {
+        ("u2", d): (8.0, 12.0 if d > "2024-02" else 10.0) for d in days}
+
+
 def test_dividend_uses_end_of_day_position(spark):
     t = trades(spark, [("BUY", 10, 100, dt.datetime(2024, 11, 20, 10))])
     spans = valuation.held_spans(valuation.end_of_day(Ledger(t).position_history()), as_of="2024-12-01")
