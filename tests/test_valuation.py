@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+from pyspark.sql import functions as F
+
 from lotbook.operators import market, valuation
 from lotbook.operators.ledger import Ledger
+from lotbook.plans import jobs
 from tests.helpers import trades
 
 BAR_SCHEMA = ("source_file string, date string, open double, high double, low double, close double, "
@@ -82,3 +85,21 @@ def test_dividend_uses_end_of_day_position(spark):
     events = market.extract_corporate_events(bars(spark, [("2024-11-27", 100.0, 2.5), ("2024-11-28", 100.0, 0.004)]))
     (row,) = valuation.dividend_income(spans, events).collect()
     assert (row.financial_year, row.dividend_amount, row.date) == ("FY2024-25", 25.0, dt.date(2024, 11, 27))
+
+
+def test_gold_job_stores_an_accounts_month_in_one_file(spark, scratch_dir):
+    day = dt.datetime(2024, 1, 30, 10)
+    t = trades(spark, [("BUY", 5, 9, day), ("SELL", 2, 7, day + dt.timedelta(days=1))])
+    for user in ("u2", "u3"):
+        t = t.union(trades(spark, [("BUY", 1, 8, day)], user=user))
+    prices = market.load_price_bars(bars(spark, [("2024-01-30", 10.0, 0.0)]))
+    symbols = spark.createDataFrame([], "instrument_type string, symbol string, scrip_name string, scrip_code string, "
+                                        "isin string, isin_reinvestment string, exchange string, segment string")
+    ledger = Ledger(t, as_of="2024-03-05", whole_key=100)
+    jobs.build_portfolio_gold(ledger, prices, symbols, scratch_dir)
+    stored, spans = (spark.read.parquet(f"{scratch_dir}/{name}") for name in ("daily_holdings", "held_spans"))
+    assert sorted(stored.collect()) == sorted(valuation.value_holdings(spans, prices, "2024-03-05").collect())
+    assert stored.count() == 3 * 36
+    places = stored.select("username", F.trunc("date", "month").alias("month"), F.input_file_name().alias("file"))
+    files = places.groupBy("username", "month").agg(F.count_distinct("file").alias("n"))
+    assert files.filter("n > 1").isEmpty()
