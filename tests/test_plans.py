@@ -30,3 +30,8 @@ def test_fill_scan_reads_only_needed_columns(spark, data_dir):
     text = plan_text(catalog.scan_landing_files(spark, root))
     scan = [line for line in text.splitlines() if "FileScan parquet" in line][0]
     assert "company" not in scan and "source_file" in scan and "file_modified" in scan
+
+
+def test_gain_series_are_read_from_stored_sums(spark, data_dir):
+    text = plan_text(catalog.unrealized_series(spark, os.path.join(data_dir, "sf0.001")))
+    assert "Generate" not in text and "Window" not in text
