@@ -24,12 +24,28 @@ def character_runs(name: Column) -> Column:
 
 
 def _rarest(names: DataFrame, counts: DataFrame, least: float) -> DataFrame:
-    """One row per name and each of its rarest runs; any likeness of ``least`` needs one of them."""
+    """Each name with its ``runs``, the rarest first, and as ``first`` those of which any likeness of ``least`` needs one."""
     runs = names.select("name", F.explode("runs").alias("run")).join(counts, "run")
     ordered = F.transform(F.array_sort(F.collect_list(F.struct("n", "run"))), lambda r: r["run"])
-    needed = F.ceil(F.size("ordered") * F.lit(least) - 1e-9)
-    first = F.slice("ordered", F.lit(1), F.greatest(F.size("ordered") - needed + 1, F.lit(0)).cast("int"))
-    return runs.groupBy("name").agg(ordered.alias("ordered")).select("name", F.explode(first).alias("run"))
+    needed = F.ceil(F.size("runs") * F.lit(least) - 1e-9)
+    first = F.slice("runs", F.lit(1), F.greatest(F.size("runs") - needed + 1, F.lit(0)).cast("int"))
+    return runs.groupBy("name").agg(ordered.alias("runs")).withColumn("first", first)
+
+
+def near_pairs(wanted: DataFrame, offered: DataFrame, counts: DataFrame, least: float) -> DataFrame:
+    """Pairs of names that may be alike by ``least``, with the runs of both.
+
+    A pair meets at every rare run that both have and is kept at the first of
+    them, so that no task has to remember which pairs it has seen.
+    """
+    near = _rarest(offered, counts, least).select(*[F.col(c).alias("other_" + c) for c in ("name", "runs", "first")],
+                                                  F.explode("first").alias("run"))
+    # Names are few bytes but meet very often, so runs are dealt to a fixed number of tasks, not by size.
+    tasks = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    own = _rarest(wanted, counts, least).withColumn("run", F.explode("first")).repartition(tasks, "run")
+    met = own.join(near, "run")
+    return met.filter(F.array_intersect("first", "other_first")[0] == F.col("run")).select(
+        "name", F.col("other_name").alias("other"), "runs", "other_runs")
 
 
 def suggest_symbols(unresolved: DataFrame, master: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -48,10 +64,7 @@ def suggest_symbols(unresolved: DataFrame, master: DataFrame, min_score: float =
     offered = listed.select("name").distinct().withColumn("runs", character_runs(F.col("name")))
     counts = (wanted.select("runs").union(offered.select("runs")).select(F.explode("runs").alias("run"))
               .groupBy("run").agg(F.count(F.lit(1)).alias("n")))
-    near = _rarest(offered, counts, min_score).withColumnRenamed("name", "other")
-    pairs = _rarest(wanted, counts, min_score).join(near, "run").select("name", "other").distinct()
-    both = pairs.join(wanted, "name").join(
-        offered.select(F.col("name").alias("other"), F.col("runs").alias("other_runs")), "other")
+    both = near_pairs(wanted, offered, counts, min_score)
     common = F.size(F.array_intersect("runs", "other_runs"))
     scored = both.withColumn("score", common / (F.size("runs") + F.size("other_runs") - common))
     best = (scored.filter(F.col("score") >= min_score)

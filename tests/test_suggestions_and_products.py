@@ -6,10 +6,12 @@ import random
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from lotbook.operators import charges, reports
 from lotbook.operators.ledger import Ledger
 from lotbook.operators.splits import split_adjusted_lots
-from lotbook.operators.suggest import suggest_symbols
+from lotbook.operators.suggest import character_runs, near_pairs, suggest_symbols
 from tests.helpers import trades
 
 MASTER = "instrument_type string, isin string, symbol string, scrip_name string, scrip_code string"
@@ -60,3 +62,13 @@ def test_fractional_splits_keep_the_amount(spark):
     splits = spark.sql("select 'ACME' symbol, array(struct(date'2025-01-01' as day, 0.333333D as shares)) splits")
     (lot,) = split_adjusted_lots(trades(spark, [("BUY", 7, 1000)]), splits).collect()
     assert (lot.quantity, lot.amount) == (2.33, 7000.0)
+
+
+def test_names_meet_once_without_a_table_of_pairs(spark):
+    names = spark.createDataFrame([(n,) for n in ("acme_steel", "acme_power", "steel_power")], "name string")
+    names = names.withColumn("runs", character_runs(F.col("name")))
+    counts = names.select(F.explode("runs").alias("run")).groupBy("run").agg(F.count("*").alias("n"))
+    pairs = near_pairs(names, names, counts, 0.1)
+    assert len(pairs.select("name", "other").collect()) == pairs.select("name", "other").distinct().count() == 9
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join Inner") < plan.index("Aggregate")
