@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lotbook.operators.ledger import DEFAULT_AS_OF
 from lotbook.operators.ranges import RANGE_KEY
 from lotbook.operators.scan import join_keys
-from lotbook.operators.valuation import by_month
+from lotbook.operators.valuation import cut_by
 
 
 def unbroken(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -54,7 +54,7 @@ def incomplete_price_months(spans: DataFrame, prices: DataFrame, bar_files: Data
     stored = bar_files.filter("kind = 'bars'").select(
         "symbol", F.make_date("year", "month", F.lit(1)).alias("month")).distinct()
     stored = stored.filter(F.col("month") < F.trunc(F.lit(as_of[:10]).cast("date"), "month"))
-    periods = by_month(unbroken(spans.filter(F.col("symbol").isNotNull()), ["symbol"]))
+    periods = cut_by("month", unbroken(spans.filter(F.col("symbol").isNotNull()), ["symbol"]))
     held = periods.join(calendar, "month").select(
         "symbol", "month", F.explode(F.filter("trading", lambda d: d.between(F.col("start"), F.col("end")))).alias("day"))
     days = held.groupBy("symbol", "month").agg(F.collect_set("day").alias("held"))

@@ -79,6 +79,21 @@ def test_days_are_summed_where_they_are_valued(spark):
         ("u2", d): (8.0, 12.0 if d > "2024-02" else 10.0) for d in days}
 
 
+def test_an_unchanged_position_meets_its_prices_once_a_quarter(spark):
+    end, day = "2024-05-03", dt.date(2024, 3, 5)
+    spans = valuation.ledger_spans(Ledger(trades(spark, [("BUY", 5, 9, dt.datetime(2024, 2, 10, 10))]), as_of=end, whole_key=100))
+    prices = market.load_price_bars(bars(spark, [("2024-02-20", 10.0, 0.0), ("2024-04-02", 12.0, 0.0), ("2024-05-02", 8.0, 0.0)]))
+    assert valuation.with_quarterly(spans, valuation.quarterly_bars(prices, end), "close").count() == 2
+    closes = {r.date: r.close_price for r in valuation.value_holdings(spans, prices, end).collect()}
+    assert len(closes) == 84
+    for date, close in closes.items():
+        m = (date.month, date.day)
+        assert close == (None if m < (2, 20) else 10.0 if m < (4, 2) else 12.0 if m < (5, 2) else 8.0)
+    first = F.lit(day)
+    late = valuation.value_holdings(valuation.since(spans, first), prices, end, first=first)
+    assert {r.date: r.close_price for r in late.collect()} == {d: c for d, c in closes.items() if d >= day}
+
+
 def test_dividend_uses_end_of_day_position(spark):
     t = trades(spark, [("BUY", 10, 100, dt.datetime(2024, 11, 20, 10))])
     spans = valuation.held_spans(valuation.end_of_day(Ledger(t).position_history()), as_of="2024-12-01")
