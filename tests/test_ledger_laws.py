@@ -76,6 +76,17 @@ def test_whole_keys_give_the_ledger_of_split_keys(spark, expire):
         assert sorted(getattr(split, table)().collect()) == sorted(getattr(mixed, table)().collect()), table
 
 
+def test_many_whole_keys_are_dealt_to_tasks_by_their_number_of_trades(spark):
+    few = 2 * spark.sparkContext.defaultParallelism
+    one = trades(spark, [("BUY", 5, 9.5), ("SELL", 2, 11), ("SELL", 4, 12)])
+    t = one.drop("scrip_name").crossJoin(spark.range(few).select(F.concat(F.lit("S"), "id").alias("scrip_name")))
+    plain, dealt = Ledger(t), Ledger(t, whole_key=3)
+    for table in ("fifo_match", "open_lots", "position_history"):
+        rows = getattr(dealt, table)()
+        assert rows.rdd.getNumPartitions() == few, table
+        assert sorted(rows.collect()) == sorted(getattr(plain, table)().collect()), table
+
+
 def test_every_key_reconciles(spark, data_dir):
     rec = catalog.ledger_reconciliation(spark, os.path.join(data_dir, "odd"))
     assert rec.count() > 0
