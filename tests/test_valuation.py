@@ -94,6 +94,21 @@ def test_an_unchanged_position_meets_its_prices_once_a_quarter(spark):
     assert {r.date: r.close_price for r in late.collect()} == {d: c for d, c in closes.items() if d >= day}
 
 
+def test_many_spans_are_valued_in_more_tasks_and_groups(spark, monkeypatch):
+    t = trades(spark, [("BUY", 5, 9)])
+    for user in ("u2", "u3", "u4", "u5", "u6"):
+        t = t.union(trades(spark, [("BUY", 1, 8)], user=user))
+    spans = valuation.ledger_spans(Ledger(t, as_of="2024-06-30", whole_key=100))
+    prices = market.load_price_bars(bars(spark, [("2024-01-30", 10.0, 0.0), ("2024-05-02", 12.0, 0.0)]))
+    few = sorted(valuation.value_holdings(spans, prices, "2024-06-30").collect())
+    monkeypatch.setattr(valuation, "SMALL_SPANS", 5)
+    monkeypatch.setattr(valuation, "GROUP_SPANS", 1)
+    monkeypatch.setattr(valuation, "GROUP_TASKS", 3)
+    many = valuation.value_holdings(spans, prices, "2024-06-30")
+    assert many.rdd.getNumPartitions() == 6 * 3
+    assert sorted(many.collect()) == few
+
+
 def test_dividend_uses_end_of_day_position(spark):
     t = trades(spark, [("BUY", 10, 100, dt.datetime(2024, 11, 20, 10))])
     spans = valuation.held_spans(valuation.end_of_day(Ledger(t).position_history()), as_of="2024-12-01")
