@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from lotbook.operators import market, valuation
+from lotbook.operators import distribution, market, valuation
 from lotbook.operators.ledger import Ledger
 from lotbook.plans import jobs
 from tests.helpers import trades
@@ -109,6 +109,15 @@ def test_many_spans_are_valued_in_more_tasks_and_groups(spark, monkeypatch):
     assert sorted(many.collect()) == few
 
 
+def test_monthly_gains_are_summed_where_days_are_valued(spark):
+    spans = valuation.ledger_spans(Ledger(trades(spark, [("BUY", 5, 9)]), as_of="2024-06-30", whole_key=100))
+    prices = market.load_price_bars(bars(spark, [("2024-01-30", 10.0, 0.0), ("2024-05-02", 12.0, 0.0)]))
+    valued = valuation.value_holdings(spans, prices, "2024-06-30", placed=True)
+    placed, plain = (distribution.monthly_summaries(valuation.portfolio_trend(valued, placed=p)) for p in (True, False))
+    assert len(exchanges(placed)) == len(exchanges(valued))
+    assert sorted(placed.drop("sketch").collect()) == sorted(plain.drop("sketch").collect())
+
+
 def test_dividend_uses_end_of_day_position(spark):
     t = trades(spark, [("BUY", 10, 100, dt.datetime(2024, 11, 20, 10))])
     spans = valuation.held_spans(valuation.end_of_day(Ledger(t).position_history()), as_of="2024-12-01")
